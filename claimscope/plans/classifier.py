@@ -233,17 +233,20 @@ def validation_metrics(scored: DataFrame, auc: float) -> DataFrame:
                     ratio(tp + tn, n).alias("acc"), n.alias("n"))
     w0 = F.col("s0").cast("double") / F.col("n")
     w1 = F.col("s1").cast("double") / F.col("n")
+    def row(label, precision, recall, f1_score, support):
+        return F.struct(F.lit(label).alias("label"), precision.cast("double").alias("precision"),
+                        recall.cast("double").alias("recall"), f1_score.alias("f1"),
+                        support.alias("support"))
+
+    no_value = F.lit(None).cast("double")
     rows = base.select(F.explode(F.array(
-        F.struct(F.lit("0").alias("label"), F.col("p0").alias("precision"),
-                 F.col("r0").alias("recall"), F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"),
-                 F.col("acc"), F.col("n")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2,
-                 (F.col("r0") + F.col("r1")) / 2, (F.col("f0") + F.col("f1")) / 2, F.col("n")),
-        F.struct(F.lit("weighted avg"), F.col("p0") * w0 + F.col("p1") * w1,
-                 F.col("r0") * w0 + F.col("r1") * w1, F.col("f0") * w0 + F.col("f1") * w1,
-                 F.col("n")),
+        row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        row("1", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
+        row("accuracy", no_value, no_value, F.col("acc"), F.col("n")),
+        row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+            (F.col("f0") + F.col("f1")) / 2, F.col("n")),
+        row("weighted avg", F.col("p0") * w0 + F.col("p1") * w1, F.col("r0") * w0 + F.col("r1") * w1,
+            F.col("f0") * w0 + F.col("f1") * w1, F.col("n")),
     )).alias("m")).select("m.*")
     return rows.select("label", "precision", "recall", "f1", F.col("support").cast("long"),
                        F.lit(float(auc)).alias("roc_auc"))
