@@ -115,16 +115,17 @@ def risk_columns(valued: DataFrame, weights=(50.0, 30.0, 20.0)) -> DataFrame:
     """Add ``risk_score`` from min-max scaled loss ratio, fraud rows and frequency.
 
     The six extremes are one global aggregation (partial per task, merged on
-    one row) used as scalar subqueries; a measure whose min equals its max
-    scales to 0 for everyone.
+    one row) read as a single struct-valued scalar subquery; a measure whose
+    min equals its max scales to 0 for everyone.
     """
     measures = ("loss_ratio", "fraud_claims", "claim_frequency_per_year")
-    ext = valued.agg(*[F.min(F.col(m).cast("double")).alias(f"{m}_min") for m in measures],
-                     *[F.max(F.col(m).cast("double")).alias(f"{m}_max") for m in measures])
+    # one struct-valued scalar subquery: one aggregation, read field by field
+    ext = valued.agg(F.struct(
+        *[F.min(F.col(m).cast("double")).alias(f"{m}_min") for m in measures],
+        *[F.max(F.col(m).cast("double")).alias(f"{m}_max") for m in measures]).alias("e")).scalar()
     score = F.lit(0.0)
     for m, w in zip(measures, weights):
-        lo = ext.select(f"{m}_min").scalar()
-        hi = ext.select(f"{m}_max").scalar()
+        lo, hi = ext.getField(f"{m}_min"), ext.getField(f"{m}_max")
         scaled = F.when(hi > lo, (F.col(m).cast("double") - lo) / (hi - lo)).otherwise(F.lit(0.0))
         score = score + F.lit(w) * scaled
     return valued.withColumn("risk_score", score)
