@@ -499,7 +499,8 @@ def _source_key(data_dir: str) -> str:
         stamp = f"{st.st_size}:{st.st_mtime_ns}"
     except OSError:
         stamp = ""
-    return hashlib.sha1(f"{os.path.abspath(path)}|{stamp}|{clf.GRID}".encode()).hexdigest()[:16]
+    recipe = f"{clf.GRID}|{clf.MISSING_VALUE}|{clf.SEED}"
+    return hashlib.sha1(f"{os.path.abspath(path)}|{stamp}|{recipe}".encode()).hexdigest()[:16]
 
 
 def tuned_model(spark: SparkSession, data_dir: str) -> clf.TuningResult:

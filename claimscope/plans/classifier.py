@@ -7,8 +7,10 @@ mean ROC AUC, refit the best setting on all fit rows, evaluate on the
 validation rows and label every training and scoring row.
 
 The model's inputs are a fixed list of six features; the correlation screen
-is a report only.  Missing feature values are imputed with the fit rows'
-medians inside the pipeline, so the same medians are applied when scoring.
+is a report only.  Missing feature values get a fixed value below any real
+one inside the pipeline, so trees learn where missing rows go (as boosted
+trees with native missing-value handling do) and a feature that is missing
+everywhere cannot fail the fit.
 The folds are stratified and passed to ``CrossValidator`` as a fold column;
 its fits run in parallel driver threads, each fit a series of distributed
 jobs.
@@ -22,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, Window
@@ -107,13 +109,18 @@ def with_weights(fit_rows: DataFrame) -> DataFrame:
         "weight", F.when(F.col(LABEL) == 1, w).otherwise(F.lit(1.0)).cast("double"))
 
 
+# Missing feature values are replaced by a value below any real one, so every
+# tree can send missing rows their own way at its lowest split.
+MISSING_VALUE = -1.0e12
+
+
 def _estimator(features=CLASSIFIER_FEATURES, seed: int = SEED):
-    imputed = [f"{c}_imputed" for c in features]
-    imputer = Imputer(inputCols=list(features), outputCols=imputed, strategy="median")
-    assembler = VectorAssembler(inputCols=imputed, outputCol="features")
+    filled = ", ".join(f"coalesce(`{c}`, {MISSING_VALUE!r}) AS `{c}_filled`" for c in features)
+    fill = SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")
+    assembler = VectorAssembler(inputCols=[f"{c}_filled" for c in features], outputCol="features")
     gbt = GBTClassifier(labelCol=LABEL, featuresCol="features", weightCol="weight",
                         lossType="logistic", seed=seed)
-    return Pipeline(stages=[imputer, assembler, gbt]), gbt
+    return Pipeline(stages=[fill, assembler, gbt]), gbt
 
 
 def _param_map(gbt: GBTClassifier, setting: dict) -> dict:
