@@ -1,8 +1,9 @@
 """Table profiling: shape, types, missing values, summary statistics, correlation.
 
-Each profile is one pass over the table with partial aggregation; the wide
-aggregate rows are turned into long tables with ``stack`` so the result has
-one row per column (or column pair) however wide the table is.
+Each profile is one pass over the table with partial aggregation.  Column
+statistics are one wide aggregate turned into rows with ``stack``; pairwise
+correlation works on a long (pair, x, y) form so its plan does not grow with
+the square of the column count.
 """
 
 from __future__ import annotations
@@ -103,32 +104,51 @@ def summary_stats(df: DataFrame, columns=None) -> DataFrame:
                     F.col("max").cast("double").alias("max")))
 
 
+def _pair_moments(present: DataFrame, pairs) -> DataFrame:
+    """Co-moments of each (name_a, col_a, name_b, col_b) pair over rows where both are present.
+
+    Rows are turned into one (pair, x, y) row per present pair, then grouped by
+    pair: three aggregates whatever the number of pairs, combined map-side, so
+    the plan stays in generated code and spreads over all tasks.
+    """
+    cells = F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
+                               F.col(ca).alias("x"), F.col(cb).alias("y"))
+                      for a, ca, b, cb in pairs])
+    long = (present.select(F.inline(cells))
+            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    return long.groupBy("feature_a", "feature_b").agg(
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"))
+
+
+def _corr(diagonal):
+    sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
+    off = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    return F.when(diagonal, F.when(sxx > 0, F.lit(1.0))).otherwise(off)
+
+
 def correlation_matrix(df: DataFrame, columns=None) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both are present.
 
-    One aggregation computes the co-moments of the upper triangle (the
-    ``regr_*`` aggregates skip rows where either value is NULL); the lower
-    triangle mirrors it.  Constant columns and pairs with fewer than two rows
-    give NULL; the diagonal is 1 unless NULL.
+    Co-moments are computed once per unordered pair (upper triangle and
+    diagonal) and mirrored.  Constant columns and pairs with fewer than two
+    rows give NULL; the diagonal is 1 unless NULL.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
     present = df.select(*[present_value(df, c).alias(f"_c{i}") for i, c in enumerate(cols)])
-    aggs, pairs = [], []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            y, x = F.col(f"_c{i}"), F.col(f"_c{j}")
-            sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
-            if i == j:
-                corr = F.when(sxx > 0, F.lit(1.0))
-            else:
-                corr = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            name = f"_r{i}_{j}"
-            aggs.append(corr.alias(name))
-            pairs.append((_sql_str(cols[i]), _sql_str(cols[j]), name))
-            if i != j:
-                pairs.append((_sql_str(cols[j]), _sql_str(cols[i]), name))
-    wide = present.agg(*aggs)
-    return wide.selectExpr(_stack(pairs, ["feature_a", "feature_b", "corr"]))
+    pairs = [(cols[i], f"_c{i}", cols[j], f"_c{j}")
+             for i in range(len(cols)) for j in range(i, len(cols))]
+    names = df.sparkSession.createDataFrame(
+        [(a, b) for a, _, b, _ in pairs], "feature_a string, feature_b string")
+    moments = _pair_moments(present, pairs)
+    # pairs without any complete row still get a row, with NULL correlation
+    upper = (names.join(moments, ["feature_a", "feature_b"], "left")
+             .select("feature_a", "feature_b",
+                     _corr(F.col("feature_a") == F.col("feature_b")).alias("corr")))
+    lower = (upper.where(F.col("feature_a") != F.col("feature_b"))
+             .select(F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"),
+                     "corr"))
+    return upper.unionByName(lower)
 
 
 def target_correlation(df: DataFrame, label: str, columns=None) -> DataFrame:
@@ -139,19 +159,11 @@ def target_correlation(df: DataFrame, label: str, columns=None) -> DataFrame:
     cols = list(columns) if columns is not None else numeric_columns(df)
     present = df.select(*[present_value(df, c).alias(f"_c{i}") for i, c in enumerate(cols)],
                         present_value(df, label).alias("_y"))
-    y = F.col("_y")
-    aggs, pairs = [], []
-    for i, c in enumerate(cols):
-        x = F.col(f"_c{i}")
-        sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
-        if c == label:
-            corr = F.when(sxx > 0, F.lit(1.0))
-        else:
-            corr = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        aggs.append(corr.alias(f"_r{i}"))
-        pairs.append((_sql_str(c), f"_r{i}"))
-    wide = present.agg(*aggs)
-    return (wide.selectExpr(_stack(pairs, ["feature", "corr"]))
+    pairs = [(c, f"_c{i}", label, "_y") for i, c in enumerate(cols)]
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    moments = _pair_moments(present, pairs).withColumnRenamed("feature_a", "feature")
+    return (names.join(moments, "feature", "left")
+            .select("feature", _corr(F.col("feature") == F.lit(label)).alias("corr"))
             .orderBy(F.col("corr").desc_nulls_last(), F.col("feature").asc()))
 
 

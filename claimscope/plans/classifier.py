@@ -174,7 +174,7 @@ class TuningResult:
 
 
 def tune(weighted_fit_rows: DataFrame, grid: dict = GRID, features=CLASSIFIER_FEATURES,
-         folds: int = 3, parallelism: int = 8, seed: int = SEED) -> TuningResult:
+         folds: int = 3, parallelism: int = 16, seed: int = SEED) -> TuningResult:
     """Grid search by mean ROC AUC over the ``fold`` column, then refit the best.
 
     Ties go to the setting listed first in ``grid`` order.
