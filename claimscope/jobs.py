@@ -124,6 +124,11 @@ def customer_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.customer_age_bands(_book(spark, data_dir).customers)
 
 
+def claim_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim rows, totals, means and denied/approved shares per claim type."""
+    return rep.claim_type_summary(_book(spark, data_dir).claims)
+
+
 # ---------------------------------------------------------------- fraud
 
 def _fraud_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +188,12 @@ def approx_fraud_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFra
     return fr.approx_fraud_amount_quartiles(_fraud_rows(spark, data_dir))
 
 
+def fraud_check_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median days from claim to confirmed detection, and backdated share, per method."""
+    b = _book(spark, data_dir)
+    return fr.fraud_check_latency(b.fraud_detection, b.claims, b.policies)
+
+
 # ---------------------------------------------------------------- claim scoring
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ position ``(n - 1) * p`` between order statistics, as pandas and DuckDB's
 1. One aggregation finds each group's size and approximate values a few
    thousandths of a rank on either side of every wanted probability
    (``percentile_approx``, whose rank error is bounded by ``n / accuracy``).
-2. A second pass counts, per group, the rows below each bracket and collapses
-   the rows inside it to ``(value, count)`` pairs, so even a group that holds
-   a third of the table contributes only a few distinct values per bracket.
-3. A running count over those few pairs locates the two order statistics
-   around the wanted position, which are interpolated.
+2. A second pass tags each row as below, inside or above each bracket and
+   counts per group: rows outside collapse to one count, rows inside to
+   ``(value, count)`` pairs, so even a group that holds a third of the table
+   contributes only a few distinct values per bracket, combined map-side.
+3. A running count over those few pairs (below-count first) locates the two
+   order statistics around the wanted position, which are interpolated.
 
 Brackets that the sketch missed are recomputed with Spark's exact
 ``percentile`` for those groups alone; adaptive execution skips that branch
@@ -70,38 +71,35 @@ def exact_group_quantiles(df: DataFrame, keys, value: str, probs,
                      (h - F.floor(h)).alias(f"_f{i}")]
     brackets = sketch.select(*gkeys, "n", *pos_cols)
 
-    # 2. rows below each bracket, and the distinct values inside it
+    # 2. one pass: each row falls below, inside or above each bracket; rows
+    #    outside collapse to one count per group, rows inside to (value, count)
     bounds = brackets.select(*gkeys, *[f"_lo{i}" for i in range(m)], *[f"_hi{i}" for i in range(m)])
     joined = _join_keys(data, bounds, gkeys)
-    below = joined.groupBy(*gkeys).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(m)])
-    inside = joined.select(
-        *gkeys, "_v",
-        F.explode(F.array_compact(F.array(*[
-            F.when(F.col("_v").between(F.col(f"_lo{i}"), F.col(f"_hi{i}")), F.lit(i))
-            for i in range(m)]))).alias("_p"))
-    distinct_vals = inside.groupBy(*gkeys, "_p", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*gkeys, "_p").orderBy("_v")
-    ranked = distinct_vals.withColumn("_cum", F.sum("_c").over(w))
+    side = [F.when(F.col("_v") < F.col(f"_lo{i}"), F.lit(0))
+            .when(F.col("_v") > F.col(f"_hi{i}"), F.lit(2)).otherwise(F.lit(1)) for i in range(m)]
+    tagged = joined.select(*gkeys, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_p"), side[i].alias("_side"),
+                 F.when(side[i] == 1, F.col("_v")).alias("_w"))
+        for i in range(m)])))
+    counted = tagged.groupBy(*gkeys, "_p", "_side", "_w").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*gkeys, "_p").orderBy("_side", "_w")
+    ranked = counted.withColumn("_cum", F.sum("_c").over(w))
 
     # 3. order statistics k and k + 1 of each (group, probability)
-    stats = _join_keys(brackets.select(*gkeys, "n", *[f"_k{i}" for i in range(m)],
-                                       *[f"_f{i}" for i in range(m)]), below, gkeys)
-    long_stats = stats.select(
+    long_stats = brackets.select(
         *gkeys, "n",
         F.explode(F.array(*[F.struct(F.lit(i).alias("p"), F.col(f"_k{i}").alias("k"),
-                                     F.col(f"_f{i}").alias("f"),
-                                     F.col(f"_below{i}").alias("below"))
+                                     F.col(f"_f{i}").alias("f"))
                             for i in range(m)])).alias("_s")
     ).select(*gkeys, "n", "_s.*")
-    located = _join_keys(long_stats, ranked, gkeys,
+    located = _join_keys(long_stats, ranked.where(F.col("_side") == 1), gkeys,
                          extra=lambda left, right: left["p"] == right["_p"])
-    start = F.col("below") + F.col("_cum") - F.col("_c")   # rank of the value's first copy
-    end = F.col("below") + F.col("_cum")                   # one past its last copy
+    start = F.col("_cum") - F.col("_c")   # rank of the value's first copy
+    end = F.col("_cum")                   # one past its last copy
     k1 = F.least(F.col("k") + 1, F.col("n") - 1)
     picked = located.groupBy(*gkeys, "n", "p", "k", "f").agg(
-        F.min(F.when((start <= F.col("k")) & (F.col("k") < end), F.col("_v"))).alias("_vk"),
-        F.min(F.when((start <= k1) & (k1 < end), F.col("_v"))).alias("_vk1"))
+        F.min(F.when((start <= F.col("k")) & (F.col("k") < end), F.col("_w"))).alias("_vk"),
+        F.min(F.when((start <= k1) & (k1 < end), F.col("_w"))).alias("_vk1"))
     found = picked.where(F.col("_vk").isNotNull() & F.col("_vk1").isNotNull()).select(
         *gkeys, "n", "p",
         (F.col("_vk") + (F.col("_vk1") - F.col("_vk")) * F.col("f")).alias("q"))

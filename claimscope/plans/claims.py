@@ -16,6 +16,8 @@ reason count (``Normal`` counting as one), then risk, then claim id.
 Whole-book statistics (quartiles per policy type, claim rows per customer)
 are computed with aggregations that combine map-side, and joined back, so a
 fleet customer holding a large share of all claims never lands in one task.
+The joins back are equi-joins on the group key; adaptive execution
+broadcasts the small statistics tables once they have measured small.
 """
 
 from __future__ import annotations
@@ -35,28 +37,34 @@ NORMAL = "Normal"
 REPORT_COLUMNS = ("claim_id", "risk_score", "is_outlier", "anomaly_reasons")
 
 
-def enriched_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every claim row with its policy and customer, ready for scoring.
-
-    Left joins keep orphans (their policy and customer columns are NULL).
-    Missing amounts, coverage and premium become 0; keys and policy type stay
-    NULL.  Dates are parsed from exact ISO text, other text becomes NULL.
-    """
+def _with_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Claim rows left-joined to their policy, numeric gaps zero-filled, dates parsed."""
     pol = policies.select(
         "policy_id", "customer_id", "policy_type", "coverage_amount", "annual_premium",
         F.col("start_date").alias("_start_text"), F.col("status").alias("policy_status"))
-    cus = customers.select("customer_id", "age")
     zero = F.lit(0).cast("decimal(18,2)")
-    joined = (claims.join(pol, "policy_id", "left")
-              .join(cus, "customer_id", "left"))
-    return joined.select(
+    return claims.join(pol, "policy_id", "left").select(
         "claim_id", "policy_id", "customer_id", "policy_number", "policy_type",
         iso_date("claim_date").alias("claim_date"),
         iso_date("_start_text").alias("start_date"),
         F.coalesce("claim_amount", zero).alias("claim_amount"),
         F.coalesce("coverage_amount", zero).alias("coverage_amount"),
         F.coalesce("annual_premium", zero).alias("annual_premium"),
-        F.col("status").alias("claim_status"), "policy_status", "age")
+        F.col("status").alias("claim_status"), "policy_status")
+
+
+def enriched_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every claim row with its policy and customer, ready for scoring.
+
+    Left joins keep orphans (their policy and customer columns are NULL).
+    Missing amounts, coverage and premium become 0; keys and policy type stay
+    NULL.  Dates are parsed from exact ISO text, other text becomes NULL.
+    """
+    cus = customers.select("customer_id", "age")
+    return _with_policy(claims, policies).join(cus, "customer_id", "left").select(
+        "claim_id", "policy_id", "customer_id", "policy_number", "policy_type", "claim_date",
+        "start_date", "claim_amount", "coverage_amount", "annual_premium", "claim_status",
+        "policy_status", "age")
 
 
 def iqr_fences(enriched: DataFrame, whisker: float = 1.5, exact: bool = True,
@@ -143,10 +151,15 @@ def risk_column(scored: DataFrame, per_reason: int = 5) -> DataFrame:
          + F.col("reason_count") * per_reason).cast("double"))
 
 
-def score_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame,
+def score_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame | None = None,
                  exact_quartiles: bool = True) -> DataFrame:
-    """All per-claim scores and reasons, one row per claim row."""
-    enriched = enriched_claims(claims, policies, customers)
+    """All per-claim scores and reasons, one row per claim row.
+
+    No score reads a customer column, and customer ids are unique, so the
+    left join to customers cannot change any row: scoring works on claims
+    joined to policies alone and skips that join.
+    """
+    enriched = _with_policy(claims, policies)
     fences = iqr_fences(enriched, exact=exact_quartiles)
     scored = flag_outliers(enriched, fences)
     scored = coverage_columns(scored)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import blank_to, iso_date, rounded_ratio
+from claimscope.operators.quantiles import exact_group_quantiles
 
 DEFAULT_METHOD = "AUTOMATED_SYSTEM"
 
@@ -148,3 +149,29 @@ def approx_fraud_amount_quartiles(fraud_rows: DataFrame, accuracy: int = 10_000)
                                      [0.25, 0.5, 0.75], accuracy).alias("_q"))
             .select("detected_by", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                     F.col("_q")[2].alias("q3")))
+
+
+def fraud_check_latency(fraud: DataFrame, claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """How long confirmed fraud takes to be found, per detection method.
+
+    Over the fraud rows (confirmed check x claim row x policy): rows, rows
+    with both dates valid, the exact median of days from claim date to
+    detection date (linear interpolation), and the share of dated rows
+    detected before their claim date, rounded half-up to 2 decimals.
+    """
+    checks = fraud.where(F.col("is_fraudulent")).select(
+        "claim_id", blank_to("detected_by", DEFAULT_METHOD).alias("detected_by"),
+        iso_date("detection_date").alias("_detected"))
+    cl = claims.select("claim_id", "policy_id", iso_date("claim_date").alias("_claimed"))
+    rows = (checks.join(cl, "claim_id").join(policies.select("policy_id"), "policy_id")
+            .withColumn("days", F.datediff("_detected", "_claimed")))
+    counts = rows.groupBy("detected_by").agg(
+        F.count(F.lit(1)).alias("fraud_rows"),
+        F.count("days").alias("dated_rows"),
+        F.count_if(F.col("days") < 0).alias("_early"))
+    medians = exact_group_quantiles(rows, ["detected_by"], "days", [0.5]).select(
+        F.col("detected_by").alias("_m_method"), F.col("q0").alias("median_days"))
+    return (counts.join(medians, counts["detected_by"] == medians["_m_method"], "left")
+            .select("detected_by", "fraud_rows", "dated_rows", "median_days",
+                    rounded_ratio(F.col("_early") * 100, "dated_rows").alias("backdated_share"))
+            .orderBy(F.col("fraud_rows").desc(), F.col("detected_by").asc()))

@@ -93,3 +93,24 @@ def customer_age_bands(customers: DataFrame) -> DataFrame:
     return (customers.groupBy(age_band("age").alias("age_group"))
             .agg(F.count(F.lit(1)).alias("customers"))
             .orderBy(age_band_order("age_group")))
+
+
+def claim_type_summary(claims: DataFrame) -> DataFrame:
+    """Claim rows, total and mean amount, and denied and approved shares per claim type.
+
+    Every row counts, redelivered copies included; the NULL type is its own
+    group.  Means and shares are rounded half-up to cents / hundredths of a
+    percent.  Sorted by total amount (descending, NULL last), then type.
+    """
+    grouped = claims.groupBy("claim_type").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.sum("claim_amount").cast("decimal(38,2)").alias("total_amount"),
+        F.count("claim_amount").alias("_n"),
+        F.count_if(F.col("status") == "DENIED").alias("_denied"),
+        F.count_if(F.col("status") == "APPROVED").alias("_approved"))
+    return (grouped.select(
+        "claim_type", "claims", "total_amount",
+        rounded_ratio("total_amount", "_n").alias("avg_amount"),
+        rounded_ratio(F.col("_denied") * 100, "claims").alias("denied_share"),
+        rounded_ratio(F.col("_approved") * 100, "claims").alias("approved_share"))
+        .orderBy(F.col("total_amount").desc_nulls_last(), F.col("claim_type").asc_nulls_last()))
