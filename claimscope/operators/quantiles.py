@@ -2,7 +2,9 @@
 
 ``exact_group_quantiles`` returns the linearly interpolated quantile (the
 position ``(n - 1) * p`` between order statistics, as pandas and DuckDB's
-``quantile_cont`` define it) without gathering a group's values in one task:
+``quantile_cont`` define it).  Groups with few distinct values go through
+Spark's ``percentile``; for wider groups it avoids gathering a group's values
+in one task:
 
 1. One aggregation finds each group's size and approximate values a few
    thousandths of a rank on either side of every wanted probability
@@ -39,14 +41,51 @@ def _join_keys(left: DataFrame, right: DataFrame, gkeys, how: str = "inner",
     return left.join(renamed, on, how).drop(*[f"_r_{k}" for k in gkeys])
 
 
+# Widest group, in distinct values, for which Spark's exact ``percentile``
+# (which holds a group's distinct values in one aggregation buffer) is used.
+DIRECT_DISTINCT_LIMIT = 1_000_000
+
+
 def exact_group_quantiles(df: DataFrame, keys, value: str, probs,
-                          accuracy: int = 10_000, margin: float = 3.0) -> DataFrame:
+                          accuracy: int = 10_000, margin: float = 3.0,
+                          direct_limit: int | None = DIRECT_DISTINCT_LIMIT) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
     ``df`` rows with a NULL value are ignored.  Returns one row per group with
     the key columns, ``n`` (non-null values) and one double column ``q{i}``
     per probability in ``probs`` (in order).  NULL keys form their own group.
+
+    First one small job sketches the number of distinct values per group.
+    When the widest group stays under ``direct_limit``, Spark's exact
+    ``percentile`` runs in one aggregation; beyond it (or with
+    ``direct_limit=None``) the bracketed two-pass method below is used, whose
+    memory per task does not grow with the group.
     """
+    if direct_limit is not None:
+        widest = _widest_group(df, keys, value)
+        if widest <= direct_limit:
+            return _direct_quantiles(df, keys, value, probs)
+    return _bracketed_quantiles(df, keys, value, probs, accuracy, margin)
+
+
+def _widest_group(df: DataFrame, keys, value: str) -> int:
+    v = F.col(value).cast("double")
+    per_group = (df.where(v.isNotNull()).groupBy(*keys)
+                 .agg(F.approx_count_distinct(v, 0.05).alias("_d")))
+    return int(per_group.agg(F.coalesce(F.max("_d"), F.lit(0))).first()[0])
+
+
+def _direct_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
+    v = F.col(value).cast("double")
+    q = (df.where(v.isNotNull()).groupBy(*keys)
+         .agg(F.count(v).alias("n"),
+              F.percentile(v, F.array(*[F.lit(float(p)) for p in probs])).alias("_qs")))
+    return q.select(*keys, "n", *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))])
+
+
+def _bracketed_quantiles(df: DataFrame, keys, value: str, probs,
+                         accuracy: int, margin: float) -> DataFrame:
+    """Exact quantiles without holding any group's values in one task."""
     keys = list(keys)
     gkeys = [f"_g{j}" for j in range(len(keys))]
     probs = [float(p) for p in probs]
