@@ -104,19 +104,29 @@ def summary_stats(df: DataFrame, columns=None) -> DataFrame:
                     F.col("max").cast("double").alias("max")))
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Give a table that arrives in fewer partitions than the cluster has cores one per core.
+
+    The pair expansion multiplies rows by the number of pairs; a small table
+    read as a single file would otherwise expand inside one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _pair_moments(present: DataFrame, pairs) -> DataFrame:
-    """Co-moments of each (name_a, col_a, name_b, col_b) pair over rows where both are present.
+    """Co-moments of each (col_a, col_b) pair over rows where both are present.
 
-    Rows are turned into one (pair, x, y) row per present pair, then grouped by
-    pair: three aggregates whatever the number of pairs, combined map-side, so
-    the plan stays in generated code and spreads over all tasks.
+    Rows are turned into one (pair index, x, y) row per present pair, then
+    grouped by pair: three aggregates whatever the number of pairs, combined
+    map-side, so the plan stays in generated code and spreads over all tasks.
     """
-    cells = F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                               F.col(ca).alias("x"), F.col(cb).alias("y"))
-                      for a, ca, b, cb in pairs])
-    long = (present.select(F.inline(cells))
+    # one SQL expression for all pairs: built in a single call, however many pairs
+    cells = ", ".join(f"named_struct('pair', {k}, 'x', `{ca}`, 'y', `{cb}`)"
+                      for k, (ca, cb) in enumerate(pairs))
+    long = (_spread(present).selectExpr(f"inline(array({cells}))")
             .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    return long.groupBy("feature_a", "feature_b").agg(
+    return long.groupBy("pair").agg(
         F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
         F.regr_sxy("y", "x").alias("sxy"))
 
@@ -136,13 +146,13 @@ def correlation_matrix(df: DataFrame, columns=None) -> DataFrame:
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
     present = df.select(*[present_value(df, c).alias(f"_c{i}") for i, c in enumerate(cols)])
-    pairs = [(cols[i], f"_c{i}", cols[j], f"_c{j}")
-             for i in range(len(cols)) for j in range(i, len(cols))]
+    index = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
     names = df.sparkSession.createDataFrame(
-        [(a, b) for a, _, b, _ in pairs], "feature_a string, feature_b string")
-    moments = _pair_moments(present, pairs)
+        [(k, cols[i], cols[j]) for k, (i, j) in enumerate(index)],
+        "pair int, feature_a string, feature_b string")
+    moments = _pair_moments(present, [(f"_c{i}", f"_c{j}") for i, j in index])
     # pairs without any complete row still get a row, with NULL correlation
-    upper = (names.join(moments, ["feature_a", "feature_b"], "left")
+    upper = (names.join(moments, "pair", "left")
              .select("feature_a", "feature_b",
                      _corr(F.col("feature_a") == F.col("feature_b")).alias("corr")))
     lower = (upper.where(F.col("feature_a") != F.col("feature_b"))
@@ -159,10 +169,10 @@ def target_correlation(df: DataFrame, label: str, columns=None) -> DataFrame:
     cols = list(columns) if columns is not None else numeric_columns(df)
     present = df.select(*[present_value(df, c).alias(f"_c{i}") for i, c in enumerate(cols)],
                         present_value(df, label).alias("_y"))
-    pairs = [(c, f"_c{i}", label, "_y") for i, c in enumerate(cols)]
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
-    moments = _pair_moments(present, pairs).withColumnRenamed("feature_a", "feature")
-    return (names.join(moments, "feature", "left")
+    names = df.sparkSession.createDataFrame([(k, c) for k, c in enumerate(cols)],
+                                            "pair int, feature string")
+    moments = _pair_moments(present, [(f"_c{i}", "_y") for i in range(len(cols))])
+    return (names.join(moments, "pair", "left")
             .select("feature", _corr(F.col("feature") == F.lit(label)).alias("corr"))
             .orderBy(F.col("corr").desc_nulls_last(), F.col("feature").asc()))
 
