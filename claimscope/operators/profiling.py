@@ -128,13 +128,17 @@ def _pair_moments(present: DataFrame, pairs) -> DataFrame:
             .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     return long.groupBy("pair").agg(
         F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"))
+        F.regr_sxy("y", "x").alias("sxy"),
+        # constancy is tested exactly: merged moments of a constant column can
+        # keep a rounding residue instead of 0
+        (F.min("x") < F.max("x")).alias("x_varies"), (F.min("y") < F.max("y")).alias("y_varies"))
 
 
 def _corr(diagonal):
     sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
-    off = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    return F.when(diagonal, F.when(sxx > 0, F.lit(1.0))).otherwise(off)
+    varies = F.coalesce(F.col("x_varies"), F.lit(False)) & F.coalesce(F.col("y_varies"), F.lit(False))
+    off = F.when(varies, sxy / F.sqrt(sxx * syy))
+    return F.when(diagonal, F.when(varies, F.lit(1.0))).otherwise(off)
 
 
 def correlation_matrix(df: DataFrame, columns=None) -> DataFrame:
