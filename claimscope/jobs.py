@@ -129,6 +129,12 @@ def claim_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.claim_type_summary(_book(spark, data_dir).claims)
 
 
+def loss_ratio_by_policy_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active premium, claim totals and loss ratio per policy type and start year."""
+    b = _book(spark, data_dir)
+    return rep.loss_ratio_by_policy_type(b.claims, b.policies)
+
+
 # ---------------------------------------------------------------- fraud
 
 def _fraud_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.functions.columns import age_band, age_band_order, iso_date, rounded_ratio
+from claimscope.functions.columns import age_band, age_band_order, iso_date, rounded_ratio, safe_divide
 
 
 def claims_in_year(claims: DataFrame, year: int) -> DataFrame:
@@ -114,3 +114,27 @@ def claim_type_summary(claims: DataFrame) -> DataFrame:
         rounded_ratio(F.col("_denied") * 100, "claims").alias("denied_share"),
         rounded_ratio(F.col("_approved") * 100, "claims").alias("approved_share"))
         .orderBy(F.col("total_amount").desc_nulls_last(), F.col("claim_type").asc_nulls_last()))
+
+
+def loss_ratio_by_policy_type(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Active premium against claim totals per policy type and start year.
+
+    Claims are summed per policy first (every row, copies included), so the
+    join to policies is one row per policy.  Policies with no valid start date
+    form the NULL year.  ``loss_ratio`` is claim total over active premium as
+    double, 0 when there is no active premium.  Sorted by type (NULL last),
+    then year (NULL last).
+    """
+    per_policy = (claims.where(F.col("policy_id").isNotNull()).groupBy("policy_id")
+                  .agg(F.count(F.lit(1)).alias("_claims"), F.sum("claim_amount").alias("_amount")))
+    pol = policies.select("policy_id", "policy_type", "status", "annual_premium",
+                          F.year(iso_date("start_date")).alias("start_year"))
+    grouped = (pol.join(per_policy, "policy_id", "left")
+               .groupBy("policy_type", "start_year")
+               .agg(F.count(F.lit(1)).alias("policies"),
+                    F.coalesce(F.sum("_claims"), F.lit(0)).cast("long").alias("claims"),
+                    F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(38,2)").alias("claim_total"),
+                    F.coalesce(F.sum(F.when(F.col("status") == "ACTIVE", F.col("annual_premium"))),
+                               F.lit(0)).cast("decimal(38,2)").alias("active_premium")))
+    return (grouped.withColumn("loss_ratio", safe_divide("claim_total", "active_premium"))
+            .orderBy(F.col("policy_type").asc_nulls_last(), F.col("start_year").asc_nulls_last()))

@@ -14,7 +14,7 @@ ORDERED = {
     "repeat_fraud_customers", "monthly_fraud_trend", "fraud_summary", "claim_anomaly_report",
     "top_anomalous_claims", "segment_counts", "top_risk_customers", "customer_segmentation_report",
     "claim_status_counts", "redelivered_claims", "null_counts", "summary_stats", "preview_rows",
-    "target_correlation", "select_by_correlation", "claim_type_summary", "fraud_check_latency",
+    "target_correlation", "select_by_correlation", "claim_type_summary", "fraud_check_latency", "loss_ratio_by_policy_type",
 }
 # columns a job returns beyond those its SQL states
 PROJECT = {"preview_rows": ["Index", "F1", "C"]}
