@@ -1,6 +1,5 @@
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from claimscope.plans import claims as C
 from claimscope.sources.schemas import CLAIMS, CUSTOMERS, POLICIES

@@ -2,7 +2,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from claimscope.functions.columns import age_band, iso_date, rounded_ratio, strict_iso_date
 

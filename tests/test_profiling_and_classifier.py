@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from claimscope.operators import profiling
 from claimscope.operators.stratify import stratified_split_with_folds
