@@ -11,14 +11,16 @@ is a report only.  Missing feature values get a fixed value below any real
 one inside the pipeline, so trees learn where missing rows go (as boosted
 trees with native missing-value handling do) and a feature that is missing
 everywhere cannot fail the fit.
-The folds are stratified and passed to ``CrossValidator`` as a fold column;
-its fits run in parallel driver threads, each fit a series of distributed
-jobs.
+The folds are stratified and stored as a fold column; the search fits each
+fold's complement in parallel driver threads, each fit a series of
+distributed jobs, and scores shorter tree counts from the leading trees of
+the longest fit.
 """
 
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,7 +28,6 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,23 +174,82 @@ class TuningResult:
         return self.mean_auc[self.best_index]
 
 
+def prefix_probabilities(model: PipelineModel, rows: DataFrame, sizes) -> DataFrame:
+    """The label and the positive probability of the first ``n`` trees, as ``p<n>``.
+
+    MLlib grows tree ``m`` of a boosted model from the trees before it with
+    seed ``seed + m``, so the first ``n`` trees of a longer fit are exactly
+    the model a fit with ``n`` trees returns.  One long fit therefore scores
+    every shorter tree count of the grid.  The full length is read from the
+    model itself; shorter prefixes sum the trees' weighted outputs.
+    """
+    *prep, boosted = model.stages
+    trees, weights = boosted.trees, boosted.treeWeights
+    wanted = sorted(set(int(n) for n in sizes))
+    if wanted[-1] > len(trees):
+        raise ValueError(f"model has {len(trees)} trees, {wanted[-1]} asked for")
+    df = rows
+    for stage in prep:
+        df = stage.transform(df)
+    shorter = [n for n in wanted if n < len(trees)]
+    for i in range(max(shorter, default=0)):
+        df = trees[i].setPredictionCol(f"_tree{i}").transform(df)
+    out = [F.col(LABEL)]
+    margin = None
+    for i in range(max(shorter, default=0)):
+        term = F.col(f"_tree{i}") * F.lit(float(weights[i]))
+        margin = term if margin is None else margin + term
+        if i + 1 in shorter:
+            # logistic loss: probability = 1 / (1 + exp(-2 * margin))
+            out.append((F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))).alias(f"p{i + 1}"))
+    if wanted[-1] == len(trees):
+        df = boosted.transform(df)
+        out.append(vector_to_array("probability")[1].alias(f"p{len(trees)}"))
+    return df.select(*out)
+
+
 def tune(weighted_fit_rows: DataFrame, grid: dict = GRID, features=CLASSIFIER_FEATURES,
          folds: int = 3, parallelism: int = 8, seed: int = SEED) -> TuningResult:
     """Grid search by mean ROC AUC over the ``fold`` column, then refit the best.
 
-    Ties go to the setting listed first in ``grid`` order.
+    Settings that differ only in the number of trees share one fit per fold:
+    the longest is fitted and the shorter ones are scored from its leading
+    trees (see ``prefix_probabilities``), which halves the trees grown for
+    this grid without changing any score.  Fits run in parallel driver
+    threads, each a series of distributed jobs; held-out rows are scored and
+    ranked by Spark.  Ties go to the setting listed first in ``grid`` order.
     """
     pipeline, gbt = _estimator(features, seed)
     settings = grid_settings(grid)
-    maps = [_param_map(gbt, s) for s in settings]
-    evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="probability",
-                                              metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
-    cv_model = cv.fit(weighted_fit_rows)
-    metrics = [float(m) for m in cv_model.avgMetrics]
+    families: dict[tuple, list[int]] = {}
+    for i, s in enumerate(settings):
+        families.setdefault(tuple((k, v) for k, v in s.items() if k != "n_trees"), []).append(i)
+    # deepest and longest fits first, so the slowest ones do not start last
+    work = sorted(((fam, k) for fam in families for k in range(folds)),
+                  key=lambda t: (-dict(t[0])["max_depth"], t[1]))
+    auc: dict[tuple[int, int], float] = {}
+
+    def run(item):
+        fam, k = item
+        members = families[fam]
+        sizes = [int(settings[i]["n_trees"]) for i in members]
+        longest = settings[members[sizes.index(max(sizes))]]
+        train = weighted_fit_rows.where(F.col("fold") != k)
+        held = weighted_fit_rows.where(F.col("fold") == k)
+        model = pipeline.copy(_param_map(gbt, longest)).fit(train)
+        scored = prefix_probabilities(model, held, sizes).persist()
+        try:
+            for i, n in zip(members, sizes):
+                auc[(i, k)] = roc_auc(scored.select(LABEL, F.col(f"p{n}").alias("probability")))
+        finally:
+            scored.unpersist()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(run, work))
+    metrics = [sum(auc[(i, k)] for k in range(folds)) / folds for i in range(len(settings))]
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    return TuningResult(settings, metrics, best, cv_model.bestModel)
+    model = pipeline.copy(_param_map(gbt, settings[best])).fit(weighted_fit_rows)
+    return TuningResult(settings, metrics, best, model)
 
 
 def cv_results(spark, result: TuningResult) -> DataFrame:

@@ -84,3 +84,45 @@ def test_boosted_trees_learn_a_planted_signal(spark):
     scored = clf.positive_probability(model, df)
     assert scored.count() == 400
     assert clf.roc_auc(scored) > 0.9
+
+
+def planted_cases(spark, n=300):
+    # invented cases: the label follows F1 and F19 with some noise from F2
+    rows = [(i, float(i % 50), float(i % 13), 0.01 * (i % 5), None, float(i % 7), float(i % 10),
+             int(i % 50 + 3 * (i % 7) + (i % 13) // 6 > 40)) for i in range(n)]
+    df = spark.createDataFrame(rows, "Index long, F1 double, F2 double, F3 double, F4 double, "
+                                     "F19 double, F20 double, C int")
+    return clf.with_weights(clf.split_rows(df).where("split = 'train'"))
+
+
+def test_leading_trees_score_like_a_shorter_fit(spark):
+    fit = planted_cases(spark)
+    short = dict(clf.DEFAULT_SETTING, max_depth=3, n_trees=4)
+    long_model = clf.fit_boosted_trees(fit, dict(short, n_trees=8))
+    short_model = clf.fit_boosted_trees(fit, short)
+    both = clf.prefix_probabilities(long_model, fit.orderBy("Index"), [4, 8]).collect()
+    alone = clf.positive_probability(short_model, fit.orderBy("Index")).collect()
+    full = clf.positive_probability(long_model, fit.orderBy("Index")).collect()
+    assert len(both) == len(alone) == len(full) == fit.count()
+    for b, a, f in zip(both, alone, full):
+        assert b["p4"] == pytest.approx(a["probability"], abs=1e-12)
+        assert b["p8"] == f["probability"]
+
+
+def test_search_scores_equal_cross_validation(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator
+
+    fit = planted_cases(spark).persist()
+    grid = {"max_depth": (2, 3), "learning_rate": (0.1,), "n_trees": (3, 6),
+            "row_sample": (0.8,), "feature_sample": (0.8,)}
+    result = clf.tune(fit, grid, parallelism=2)
+    pipeline, gbt = clf._estimator()
+    maps = [clf._param_map(gbt, s) for s in clf.grid_settings(grid)]
+    ev = BinaryClassificationEvaluator(labelCol="C", rawPredictionCol="probability",
+                                       metricName="areaUnderROC", numBins=0)
+    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=ev,
+                        numFolds=3, foldCol="fold").fit(fit)
+    assert result.mean_auc == pytest.approx(list(cv.avgMetrics), abs=1e-12)
+    assert result.best_index == max(range(len(maps)), key=lambda i: (cv.avgMetrics[i], -i))
+    assert len(result.model.stages[-1].trees) == result.best_setting["n_trees"]
