@@ -10,7 +10,10 @@ Ranks come from buckets of the hash's top bits: one small aggregation counts
 rows per (class, bucket), a running sum over that small table gives each
 bucket's offset, and rows are ranked only within their (class, bucket).  No
 window ever spans a whole class, so a class holding most of the rows is still
-ranked by thousands of tasks.
+ranked by thousands of tasks.  The bucket count grows with the table (about
+the square root of its rows), so neither the running sum over buckets nor any
+single bucket holds more than a few million rows.  Buckets are the hash's top
+bits, so the ranks do not depend on how many there are.
 """
 
 from __future__ import annotations
@@ -18,12 +21,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 12
+MIN_BUCKET_BITS = 12
+MAX_BUCKET_BITS = 32
+
+
+def bucket_bits_for(rows: int) -> int:
+    """Hash bits per bucket so buckets and rows per bucket both stay near sqrt(rows)."""
+    half = (max(int(rows), 1).bit_length() + 1) // 2
+    return min(max(half, MIN_BUCKET_BITS), MAX_BUCKET_BITS)
 
 
 def class_ranks(df: DataFrame, id_col: str, label_col: str, seed: int = 42,
-                bucket_bits: int = BUCKET_BITS) -> DataFrame:
-    """Add ``_rank`` (0-based, within the label by hash order) and ``_class_n``."""
+                bucket_bits: int | None = None) -> DataFrame:
+    """Add ``_rank`` (0-based, within the label by hash order) and ``_class_n``.
+
+    ``bucket_bits`` defaults to a value sized from the row count of ``df``.
+    """
+    if bucket_bits is None:
+        bucket_bits = bucket_bits_for(df.count())
     h = F.xxhash64(F.lit(seed), F.col(id_col))
     hashed = df.withColumns({
         "_h": h,

@@ -126,3 +126,15 @@ def test_search_scores_equal_cross_validation(spark):
     assert result.mean_auc == pytest.approx(list(cv.avgMetrics), abs=1e-12)
     assert result.best_index == max(range(len(maps)), key=lambda i: (cv.avgMetrics[i], -i))
     assert len(result.model.stages[-1].trees) == result.best_setting["n_trees"]
+
+
+def test_split_does_not_depend_on_bucket_count(spark):
+    from claimscope.operators.stratify import bucket_bits_for, class_ranks
+
+    df = cases(spark, 700, 90)
+    ranks = [{r["Index"]: r["_rank"] for r in class_ranks(df, "Index", "C", bucket_bits=b).collect()}
+             for b in (1, 4, 12, 20)]
+    assert all(r == ranks[0] for r in ranks)
+    assert sorted(v for k, v in ranks[0].items() if k >= 700) == list(range(90))
+    assert bucket_bits_for(0) == 12 and bucket_bits_for(10 ** 12) == 20
+    assert bucket_bits_for(10 ** 30) == 32
