@@ -135,6 +135,11 @@ def loss_ratio_by_policy_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.loss_ratio_by_policy_type(b.claims, b.policies)
 
 
+def premium_retention_by_start_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies, premium and share of the cohort per start year and status."""
+    return rep.premium_retention_by_start_year(_book(spark, data_dir).policies)
+
+
 # ---------------------------------------------------------------- fraud
 
 def _fraud_rows(spark: SparkSession, data_dir: str) -> DataFrame:

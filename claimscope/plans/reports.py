@@ -9,7 +9,7 @@ shuffle on customer keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import age_band, age_band_order, iso_date, rounded_ratio, safe_divide
@@ -138,3 +138,24 @@ def loss_ratio_by_policy_type(claims: DataFrame, policies: DataFrame) -> DataFra
                                F.lit(0)).cast("decimal(38,2)").alias("active_premium")))
     return (grouped.withColumn("loss_ratio", safe_divide("claim_total", "active_premium"))
             .orderBy(F.col("policy_type").asc_nulls_last(), F.col("start_year").asc_nulls_last()))
+
+
+def premium_retention_by_start_year(policies: DataFrame) -> DataFrame:
+    """Policies and premium per start year and status, with the status's share of the year.
+
+    Follows how each cohort of the book ages: of the policies started in a
+    year, how many are still ACTIVE and how many EXPIRED or were CANCELLED.
+    Status text is kept as stored (NULL is its own status); policies with no
+    valid start date form the NULL year.  ``policy_share`` is the percentage
+    of the year's policies, rounded half-up to hundredths.  The year totals
+    come from a window over the small (year, status) table, never over policy
+    rows.  Sorted by year (NULL last), then status (NULL last).
+    """
+    grouped = (policies.groupBy(F.year(iso_date("start_date")).alias("start_year"), "status")
+               .agg(F.count(F.lit(1)).alias("policies"),
+                    F.coalesce(F.sum("annual_premium"), F.lit(0)).cast("decimal(38,2)")
+                    .alias("total_premium")))
+    year_total = F.sum("policies").over(Window.partitionBy("start_year"))
+    return (grouped.select("start_year", "status", F.col("policies").cast("long"), "total_premium",
+                           rounded_ratio(F.col("policies") * 100, year_total).alias("policy_share"))
+            .orderBy(F.col("start_year").asc_nulls_last(), F.col("status").asc_nulls_last()))

@@ -15,6 +15,7 @@ ORDERED = {
     "top_anomalous_claims", "segment_counts", "top_risk_customers", "customer_segmentation_report",
     "claim_status_counts", "redelivered_claims", "null_counts", "summary_stats", "preview_rows",
     "target_correlation", "select_by_correlation", "claim_type_summary", "fraud_check_latency", "loss_ratio_by_policy_type",
+    "premium_retention_by_start_year",
 }
 # columns a job returns beyond those its SQL states
 PROJECT = {"preview_rows": ["Index", "F1", "C"]}
