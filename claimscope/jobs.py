@@ -178,9 +178,13 @@ def monthly_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top detection methods with the book's fraud summaries on every row."""
-    b = _book(spark, data_dir)
-    return fr.fraud_summary(b.fraud_detection, b.claims, b.policies, YEAR)
+    """Top detection methods with the book's fraud summaries on every row.
+
+    The fraud rows (confirmed checks joined to claims and policies) are
+    checkpointed once, so the six aggregations over them read that small
+    table instead of each scanning and joining the claims again.
+    """
+    return fr.fraud_summary_from_rows(_cut(_fraud_rows(spark, data_dir)), YEAR)
 
 
 def fraud_checks_per_claim(spark: SparkSession, data_dir: str) -> DataFrame:

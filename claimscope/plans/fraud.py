@@ -103,10 +103,20 @@ def fraud_summary(fraud: DataFrame, claims: DataFrame, policies: DataFrame,
 
     The summaries are the most fraud-prone policy type, the comma-joined ids of
     customers with two or more fraud rows (NULL if none) and the ``yyyy-MM:n``
-    trend of ``year`` joined by ';'.  They are scalar subqueries: each is an
-    aggregation computed once and inlined into every row.
+    trend of ``year`` joined by ';'.
+    """
+    return fraud_summary_from_rows(fraudulent_claims(fraud, claims, policies), year)
+
+
+def fraud_summary_from_rows(rows: DataFrame, year: int = 2024) -> DataFrame:
+    """``fraud_summary`` over fraud rows as ``fraudulent_claims`` returns them.
+
+    The method statistics and the three summaries are separate aggregations
+    of ``rows``, the summaries scalar subqueries computed once and inlined
+    into every row.  Each reads different columns, so their scans and
+    shuffles cannot be shared: pass a materialised table (a checkpoint) when
+    ``rows`` comes from a join over a large book.
     """
-    rows = fraudulent_claims(fraud, claims, policies)
     stats = detection_method_stats(rows)
     top = top_detection_methods(stats)
     prone = most_fraud_prone_policy_type(rows).select("policy_type").scalar()

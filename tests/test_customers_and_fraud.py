@@ -23,7 +23,7 @@ def test_repeated_checks_multiply_claim_amount_and_fraud_rows(spark):
     assert got[1]["total_claims"] == 1
     assert got[1]["total_claim_amount"] == Decimal("200.00")
     assert got[1]["fraud_claims"] == 2
-    # the policy starts on the reference day: tenure 0, so frequency 0
+    # the policy starts on the as-of day: tenure 0, so frequency 0
     assert got[1]["policy_tenure_days"] == 0
     assert got[2]["total_claim_amount"] == Decimal("0.00") and got[2]["first_policy_start"] is None
     valued = {r["customer_id"]: r for r in cust.value_columns(
