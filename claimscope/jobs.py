@@ -254,7 +254,9 @@ def early_claim_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_history_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """5 points per further claim row of the same customer, at most 20."""
-    return claim_plans.history_columns(_enriched(spark, data_dir)).select(
+    b = _book(spark, data_dir)
+    counts = claim_plans.customer_claim_counts_by_policy(b.claims, b.policies)
+    return claim_plans.history_columns(_enriched(spark, data_dir), counts=counts).select(
         "claim_id", "customer_id", F.col("customer_claims").cast("long"), "score_history")
 
 

@@ -120,9 +120,29 @@ def customer_claim_counts(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("customer_id").agg(F.count(F.lit(1)).alias("customer_claims"))
 
 
-def history_columns(enriched: DataFrame, per_claim: int = 5, cap: int = 20) -> DataFrame:
-    """Add ``customer_claims`` and ``score_history`` = clip(5 * (n - 1), 0, 20)."""
-    counts = customer_claim_counts(enriched).withColumnRenamed("customer_id", "_cust")
+def customer_claim_counts_by_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """``customer_claims`` counted per policy first, then summed per customer id.
+
+    Gives the same counts as ``customer_claim_counts`` over claims left-joined
+    to policies (policy ids are unique; claims without a known policy form the
+    NULL customer).  Only per-policy counts, combined map-side, are shuffled
+    and joined, never a claim row, so a fleet policy is one row here.
+    """
+    per_policy = claims.groupBy("policy_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_policy.join(policies.select("policy_id", "customer_id"), "policy_id", "left")
+            .groupBy("customer_id")
+            .agg(F.sum("_n").alias("customer_claims")))
+
+
+def history_columns(enriched: DataFrame, per_claim: int = 5, cap: int = 20,
+                    counts: DataFrame | None = None) -> DataFrame:
+    """Add ``customer_claims`` and ``score_history`` = clip(5 * (n - 1), 0, 20).
+
+    ``counts`` (customer_id, customer_claims) defaults to counting ``enriched``.
+    """
+    if counts is None:
+        counts = customer_claim_counts(enriched)
+    counts = counts.withColumnRenamed("customer_id", "_cust")
     joined = enriched.join(counts, enriched["customer_id"].eqNullSafe(counts["_cust"]), "left")
     return joined.drop("_cust").withColumn(
         "score_history",
@@ -164,7 +184,7 @@ def score_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame |
     scored = flag_outliers(enriched, fences)
     scored = coverage_columns(scored)
     scored = timing_columns(scored)
-    scored = history_columns(scored)
+    scored = history_columns(scored, counts=customer_claim_counts_by_policy(claims, policies))
     scored = reason_columns(scored)
     return risk_column(scored)
 

@@ -98,3 +98,18 @@ def test_maximum_score_has_all_four_reasons(spark):
     assert top["reason_count"] == 4 and top["risk_score"] == 120.0
     assert top["anomaly_reasons"] == ("Multiple claims history, High claim-to-coverage ratio, "
                                       "Early claim after policy start, Statistical outlier in claim amount")
+
+
+def test_counts_by_policy_equal_row_counts(spark):
+    # a NULL policy, an unknown policy, a policy without holder and a repeated claim row
+    policies = [pol(10, 1, "100.00"), pol(11, 1, "100.00"), pol(12, None, "100.00"),
+                pol(13, 2, "100.00")]
+    claims = [clm(1, 10, "5.00"), clm(1, 10, "5.00"), clm(2, 11, "6.00"), clm(3, 12, "1.00"),
+              clm(4, None, "2.00"), clm(5, 99, "3.00"), clm(6, 13, None)]
+    cl, po, _ = book(spark, policies, claims, [])
+    by_rows = {r["customer_id"]: r["customer_claims"] for r in
+               C.customer_claim_counts(C.enriched_claims(cl, po, spark.createDataFrame([], CUSTOMERS)))
+               .collect()}
+    by_policy = {r["customer_id"]: r["customer_claims"] for r in
+                 C.customer_claim_counts_by_policy(cl, po).collect()}
+    assert by_policy == by_rows == {1: 3, 2: 1, None: 3}
