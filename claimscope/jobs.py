@@ -330,16 +330,22 @@ def claim_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", "claim_frequency_per_year")
 
 
+def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer features with value columns, checkpointed.
+
+    The risk score scales by whole-book extremes (a scalar subquery), which
+    would otherwise compute the features from claims and checks a second time.
+    """
+    return _cut(cust.value_columns(_features(spark, data_dir)))
+
+
 def customer_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted min-max scaled customer risk, 0 to 100."""
-    return cust.risk_columns(cust.value_columns(_features(spark, data_dir))).select(
-        "customer_id", "risk_score")
+    return cust.risk_columns(_valued(spark, data_dir)).select("customer_id", "risk_score")
 
 
 def _segmented(spark: SparkSession, data_dir: str, low: float = 40.0, high: float = 60.0):
-    b = _book(spark, data_dir)
-    return cust.segment_customers(b.customers, b.policies, b.claims, b.fraud_detection,
-                                  AS_OF, low, high)
+    return cust.segment_valued(_valued(spark, data_dir), low, high)
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,12 +368,11 @@ def customer_segmentation_report(spark: SparkSession, data_dir: str,
                                  out: str | None = None) -> DataFrame:
     """The customer report: written as headed CSV with a segment summary and top three.
 
-    The report is checkpointed once; the CSV, the summary, the top three and
-    the returned rows all read those computed rows.
+    The customer features are checkpointed before scoring and the report once
+    after; the CSV, the summary, the top three and the returned rows all read
+    those computed rows.
     """
-    b = _book(spark, data_dir)
-    report = _cut(cust.customer_segmentation_report(b.customers, b.policies, b.claims,
-                                                    b.fraud_detection, AS_OF))
+    report = _cut(cust.segmentation_report(_segmented(spark, data_dir)))
     base = out or _out(spark, data_dir, "customer_segmentation_report")
     sinks.write_csv_report(report, base)
     sinks.write_csv_report(cust.segment_counts(report), base + "_segments")

@@ -147,14 +147,28 @@ def segment_customers(customers: DataFrame, policies: DataFrame, claims: DataFra
                       low: float = 40.0, high: float = 60.0) -> DataFrame:
     """Every customer with value, loss ratio, risk score and segment."""
     features = customer_features(customers, policies, claims, fraud, as_of)
-    return segment_column(risk_columns(value_columns(features)), low, high)
+    return segment_valued(value_columns(features), low, high)
+
+
+def segment_valued(valued: DataFrame, low: float = 40.0, high: float = 60.0) -> DataFrame:
+    """Risk score and segment for customers that already carry ``value_columns``.
+
+    The risk score's extremes are a scalar subquery over ``valued``, so the
+    plan reads ``valued`` twice: pass a materialised table (a checkpoint) to
+    compute the customer features once.
+    """
+    return segment_column(risk_columns(valued), low, high)
 
 
 def customer_segmentation_report(customers: DataFrame, policies: DataFrame, claims: DataFrame,
                                  fraud: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The customer report in id order."""
-    return (segment_customers(customers, policies, claims, fraud, as_of)
-            .select(*SEGMENT_COLUMNS).orderBy("customer_id"))
+    return segmentation_report(segment_customers(customers, policies, claims, fraud, as_of))
+
+
+def segmentation_report(segmented: DataFrame) -> DataFrame:
+    """The report columns of segmented customers, in id order."""
+    return segmented.select(*SEGMENT_COLUMNS).orderBy("customer_id")
 
 
 def segment_counts(segmented: DataFrame) -> DataFrame:
