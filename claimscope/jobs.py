@@ -532,17 +532,22 @@ def _source_key(data_dir: str) -> str:
         stamp = f"{st.st_size}:{st.st_mtime_ns}"
     except OSError:
         stamp = ""
-    recipe = f"{clf.GRID}|{clf.MISSING_VALUE}|{clf.SEED}"
-    return hashlib.sha1(f"{os.path.abspath(path)}|{stamp}|{recipe}".encode()).hexdigest()[:16]
+    return hashlib.sha1(f"{os.path.abspath(path)}|{stamp}|{_RECIPE}".encode()).hexdigest()[:16]
 
 
-def tuned_model(spark: SparkSession, data_dir: str) -> clf.TuningResult:
-    """The grid-searched model for a book, tuned once and kept for scoring.
+_RECIPE = f"{clf.GRID}|{clf.MISSING_VALUE}|{clf.SEED}"
+
+
+def tuned_for(spark: SparkSession, weighted_fit_rows: DataFrame) -> clf.TuningResult:
+    """The grid search over weighted fit rows, run once per distinct content.
 
     The refitted model and the search results are saved in the shared folder
-    and reused by later jobs on the same training table.
+    under a fingerprint of the rows' content and the search recipe, so every
+    job that fits the same rows, whichever file or format they were read
+    from, reuses one search.
     """
-    key = _source_key(data_dir)
+    key = hashlib.sha1(f"{profiling.rows_fingerprint(weighted_fit_rows)}|{_RECIPE}"
+                       .encode()).hexdigest()[:16]
     with _TUNED_LOCK:
         if key in _TUNED:
             return _TUNED[key]
@@ -553,7 +558,7 @@ def tuned_model(spark: SparkSession, data_dir: str) -> clf.TuningResult:
             result = clf.TuningResult(clf.grid_settings(), [r["mean_auc"] for r in meta],
                                       int(meta[0]["best"]), model)
         except Exception:
-            result = clf.tune(_weighted_fit_rows(spark, data_dir))
+            result = clf.tune(weighted_fit_rows)
             result.model.write().overwrite().save(base + "/model")
             spark.createDataFrame(
                 [(i, a, result.best_index) for i, a in enumerate(result.mean_auc)],
@@ -562,6 +567,18 @@ def tuned_model(spark: SparkSession, data_dir: str) -> clf.TuningResult:
         return result
 
 
+def tuned_model(spark: SparkSession, data_dir: str) -> clf.TuningResult:
+    """The grid-searched model for a book, tuned once and kept for scoring."""
+    source = _source_key(data_dir)
+    with _TUNED_LOCK:
+        if source in _TUNED:
+            return _TUNED[source]
+    result = tuned_for(spark, _weighted_fit_rows(spark, data_dir))
+    with _TUNED_LOCK:
+        _TUNED[source] = result
+    return result
+
+
 def classifier_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best grid setting and its three-fold mean ROC AUC."""
     return clf.best_setting_row(spark, tuned_model(spark, data_dir))
@@ -603,7 +620,8 @@ def classifier_job(spark: SparkSession, train_path: str, score_path: str, out_di
     """The whole classifier run over two case files.
 
     Reads the training and scoring files (tab-separated with headers by
-    default; dates parsed strictly), splits, tunes, evaluates on the
+    default; dates parsed strictly), splits, tunes (reusing a saved search of
+    the same fit rows, see ``tuned_for``), evaluates on the
     validation rows, writes both prediction files and the chosen setting, and
     returns the validation metrics.
     """
@@ -614,7 +632,7 @@ def classifier_job(spark: SparkSession, train_path: str, score_path: str, out_di
     score = typed_classifier_rows(read_table(spark, score_path, SCORING_ROWS, fmt))
     split = clf.split_rows(train)
     fit = _cut(clf.with_weights(split.where(F.col("split") == "train")))
-    result = clf.tune(fit)
+    result = tuned_for(spark, fit)
     best = clf.best_setting_row(spark, result)
     sinks.write_csv_report(best, f"{out_dir}/best_setting")
     best.show(truncate=False)

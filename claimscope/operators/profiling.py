@@ -187,6 +187,20 @@ def select_by_correlation(target_corr: DataFrame, threshold: float = 0.02) -> Da
             .orderBy(F.col("corr").desc_nulls_last(), F.col("feature").asc()))
 
 
+def rows_fingerprint(df: DataFrame) -> str:
+    """A key for the content of ``df``, independent of row order and partitioning.
+
+    One aggregation: the row count, the XOR and a bounded sum of a 64-bit hash
+    of each row's values (columns in name order).  Equal tables give equal
+    keys; a changed, added or removed row changes them, barring hash
+    collisions.
+    """
+    h = F.xxhash64(*[F.col(c) for c in sorted(df.columns)])
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(h).alias("x"),
+               F.sum(F.pmod(h, F.lit(1_000_003))).alias("s")).first()
+    return f"{r['n']}:{r['x']}:{r['s']}"
+
+
 def preview_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest key, in key order (a top-n, not a sort)."""
     return df.orderBy(F.col(key).asc()).limit(n)
@@ -194,5 +208,5 @@ def preview_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
 
 __all__ = [
     "column_types", "correlation_matrix", "null_counts", "numeric_columns", "preview_rows",
-    "select_by_correlation", "summary_stats", "table_shape", "target_correlation",
+    "rows_fingerprint", "select_by_correlation", "summary_stats", "table_shape", "target_correlation",
 ]

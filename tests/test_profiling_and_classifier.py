@@ -138,3 +138,32 @@ def test_split_does_not_depend_on_bucket_count(spark):
     assert sorted(v for k, v in ranks[0].items() if k >= 700) == list(range(90))
     assert bucket_bits_for(0) == 12 and bucket_bits_for(10 ** 12) == 20
     assert bucket_bits_for(10 ** 30) == 32
+
+
+def test_fingerprint_ignores_order_but_not_content(spark):
+    rows = [(i, float(i) / 3, None if i % 4 else "x") for i in range(50)]
+    schema = "Index long, v double, t string"
+    a = profiling.rows_fingerprint(spark.createDataFrame(rows, schema))
+    b = profiling.rows_fingerprint(spark.createDataFrame(rows[::-1], schema).repartition(5))
+    changed = rows[:-1] + [(49, 49.5, None)]
+    assert a == b
+    assert a != profiling.rows_fingerprint(spark.createDataFrame(changed, schema))
+    assert a != profiling.rows_fingerprint(spark.createDataFrame(rows[:-1], schema))
+
+
+def test_fit_rows_from_text_copy_have_the_parquet_fingerprint(spark, tmp_path):
+    import os
+
+    from claimscope.sources.schemas import TRAINING_ROWS
+    from claimscope.sources.tables import Book, read_table, typed_classifier_rows
+    from conftest import book_dir
+
+    raw = Book(spark, book_dir("sf0.001")).training_rows
+    text = os.path.join(str(tmp_path), "training_rows.tsv")
+    raw.write.option("header", True).option("sep", "\t").csv(text)
+    typed = typed_classifier_rows(read_table(spark, text, TRAINING_ROWS, "tsv"))
+
+    def fit(rows):
+        return clf.with_weights(clf.split_rows(rows).where("split = 'train'"))
+
+    assert profiling.rows_fingerprint(fit(typed)) == profiling.rows_fingerprint(fit(raw))
