@@ -153,13 +153,17 @@ def fraudulent_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detection_method_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud count, mean amount and share per detection method."""
-    return fr.detection_method_stats(_fraud_rows(spark, data_dir))
+    """Fraud count, mean amount and share per detection method.
+
+    The share's denominator is a scalar subquery over the same fraud rows,
+    so the rows are checkpointed once rather than joined twice.
+    """
+    return fr.detection_method_stats(_cut(_fraud_rows(spark, data_dir)))
 
 
 def top_detection_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detection methods tied at the highest share of fraud."""
-    return fr.top_detection_methods(fr.detection_method_stats(_fraud_rows(spark, data_dir)))
+    """Detection methods tied at the highest share of fraud (fraud rows checkpointed once)."""
+    return fr.top_detection_methods(fr.detection_method_stats(_cut(_fraud_rows(spark, data_dir))))
 
 
 def most_fraud_prone_policy_type(spark: SparkSession, data_dir: str) -> DataFrame:
