@@ -162,7 +162,10 @@ def detection_method_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_detection_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detection methods tied at the highest share of fraud (fraud rows checkpointed once)."""
+    """Detection methods tied at the highest share of fraud.
+
+    The fraud rows are checkpointed once for the share and the top share.
+    """
     return fr.top_detection_methods(fr.detection_method_stats(_cut(_fraud_rows(spark, data_dir))))
 
 
