@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,3 +69,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's RDD checkpoints at ``spark.checkpoint.dir``."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "rdd"))
+
+
+_shared: dict[str, tempfile.TemporaryDirectory] = {}
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application.
+
+    Python functions run on the executors import it from there, so the package
+    need not be installed on every machine.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in _shared:
+        folder = _shared[application] = tempfile.TemporaryDirectory(prefix="claimscope-")
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = shutil.make_archive(os.path.join(folder.name, "claimscope"), "zip",
+                                      os.path.dirname(package), os.path.basename(package))
+        spark.sparkContext.addPyFile(archive)
