@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.llm.language import fit_language_profiles, with_language
+from claimscope.llm.mixing import mix_sources, tempered_weights
 from claimscope.llm.personal_data import KINDS, with_personal_data
 from claimscope.llm.quality import fit_quality_model, with_quality
+from claimscope.llm.sharding import shard_by_size
 from claimscope.llm.tokens import with_decoded_bytes, with_token_ids
 from claimscope.llm.toxicity import fit_example_index, with_toxicity
 from claimscope.session import share_package
@@ -85,3 +87,19 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return with_decoded_bytes(encoded, ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
+    """Every document's shard and slot, for shards of nearly equal bytes."""
+    sharded = shard_by_size(_table(spark, folder, "documents"), shards)
+    return sharded.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents repeated so that small sources count for more, one row per copy in random order."""
+    documents = _table(spark, folder, "documents")
+    mixed = mix_sources(documents, tempered_weights(documents))
+    return mixed.select("doc_id", "source", "copy", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"),
+                        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))

@@ -98,7 +98,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, label: str = "qua
 
     sample = labelled_sample(documents, labels, label, max_examples, **columns)
     found = sample.mapInPandas(features, f"id {dict(sample.dtypes)['id']}, label int, features array<int>")
-    found = found.toPandas().sort_values("id", ignore_index=True)
+    found = found.toArrow().to_pandas().sort_values("id", ignore_index=True)
     rows, y = [np.asarray(r, np.int64) for r in found["features"]], found["label"].to_numpy()
     if not len(rows):
         return QualityModel(np.zeros(FEATURES), 0.0, (1.0, 0.0))

@@ -116,7 +116,7 @@ class ExampleIndex:
 
 def _select_words(found: pd.DataFrame, max_words: int, min_chi_square: float) -> np.ndarray:
     """Words that occur in toxic examples more often than chance allows."""
-    words = np.concatenate([np.empty(0, np.int64), *found["words"]]).astype(np.int64).view(np.uint64)
+    words = np.concatenate(found["words"]).view(np.uint64)
     toxic = np.repeat(found["label"].to_numpy() == 1, found["words"].str.len())
     every, place = np.unique(words, return_inverse=True)
     total, bad = np.bincount(place, minlength=len(every)), np.bincount(place, toxic, minlength=len(every))
@@ -164,7 +164,7 @@ def fit_example_index(documents: DataFrame, labels: DataFrame, corpus: DataFrame
 
     sample = labelled_sample(documents, labels, label, max_examples, id_col, text_col)
     found = sample.mapInPandas(split, f"id {dict(sample.dtypes)['id']}, label int, words array<long>, counts array<int>")
-    found = found.toPandas().sort_values("id", ignore_index=True)
+    found = found.toArrow().to_pandas().sort_values("id", ignore_index=True)
     words = _select_words(found, max_words, min_chi_square) if len(found) else np.empty(0, np.uint64)
     holders, documents_in_all = _document_counts(corpus, words, text_col)
     vocabulary = Vocabulary(words, np.log((documents_in_all + 1) / (holders + 1)) + 1e-3)
