@@ -12,11 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimscope.llm.embedding_duplicates import near_duplicate_embeddings
 from claimscope.llm.language import fit_language_profiles, with_language
 from claimscope.llm.mixing import mix_sources, tempered_weights
 from claimscope.llm.personal_data import KINDS, with_personal_data
 from claimscope.llm.quality import fit_quality_model, with_quality
 from claimscope.llm.sharding import shard_by_size
+from claimscope.llm.similar_texts import similar_texts
 from claimscope.llm.tokens import with_decoded_bytes, with_token_ids
 from claimscope.llm.toxicity import fit_example_index, with_toxicity
 from claimscope.session import share_package
@@ -103,3 +105,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mix_sources(documents, tempered_weights(documents))
     return mixed.select("doc_id", "source", "copy", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"),
                         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.9 or more."""
+    return near_duplicate_embeddings(_table(spark, folder, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and link count of every document at a five-word shingle similarity of 0.8 or more."""
+    return similar_texts(_table(spark, folder, "documents"))
