@@ -91,23 +91,28 @@ class ExampleIndex:
         if not len(at) or not len(self.ids):
             return np.empty(0, np.int64), np.empty(0)
         bound = weight @ self.largest[at]
-        blocks = self.largest.shape[1]
-        best, near = np.empty(0), np.empty(0, np.int64)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == self.neighbours and bound[block] < best[-1] - 1e-12:
-                break
-            score = np.zeros(BLOCK)
-            for a, w in zip(at, weight):
-                lo, hi = self.starts[a * blocks + block], self.starts[a * blocks + block + 1]
-                score[self.postings[lo:hi] - block * BLOCK] += w * self.weights[lo:hi]
-            if but // BLOCK == block:
-                score[but % BLOCK] = 0
-            hit = np.flatnonzero(score > 0)
-            best, near = np.append(best, score[hit]), np.append(near, hit + block * BLOCK)
+        order = np.argsort(-bound, kind="stable")
+        order = order[:np.count_nonzero(bound > 0)]
+        best, near, read = np.empty(0), np.empty(0, np.int64), 0
+        while read < len(order) and (len(best) < self.neighbours or bound[order[read]] >= best[-1] - 1e-12):
+            blocks = order[read:2 * read + 4]
+            read += len(blocks)
+            hit, score = self._scores(at, weight, blocks)
+            best, near = np.append(best, score[hit != but]), np.append(near, hit[hit != but])
             keep = np.lexsort((near, -np.round(best, 12)))[:self.neighbours]
             best, near = best[keep], near[keep]
         return near, np.minimum(best, 1.0)
 
+    def _scores(self, at: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples of some blocks that share a word with the query, and their cosines."""
+        cells = (at[:, None] * self.largest.shape[1] + blocks).ravel()
+        start, length = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
+        read = np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
+        pull = np.repeat(np.repeat(weight, len(blocks)), length) * self.weights[read]
+        score = np.bincount(self.postings[read], pull, minlength=1)
+        hit = np.flatnonzero(score)
+        return hit, score[hit]
+
     def vote(self, near: np.ndarray, cosine: np.ndarray) -> float:
         """Share of toxic examples, each weighted by the square of its cosine."""
         pull = cosine ** 2
@@ -148,7 +153,7 @@ def _document_counts(documents: DataFrame, words: np.ndarray, text_col: str) ->
 
 
 def fit_example_index(documents: DataFrame, labels: DataFrame, corpus: DataFrame, label: str = "toxic",
-                      max_examples: int = 16000, max_words: int = 4000, min_chi_square: float = 10.0,
+                      max_examples: int = 16000, max_words: int = 4000, min_chi_square: float = 30.0,
                       id_col: str = "doc_id", text_col: str = "text") -> ExampleIndex:
     """Index at most ``max_examples`` labelled documents; word rarity comes from the whole ``corpus``.
 
@@ -170,9 +175,12 @@ def fit_example_index(documents: DataFrame, labels: DataFrame, corpus: DataFrame
     vocabulary = Vocabulary(words, np.log((documents_in_all + 1) / (holders + 1)) + 1e-3)
     vectors = []
     for own, count in zip(found["words"], found["counts"]):
-        own = np.asarray(own, np.int64).view(np.uint64)
-        at = np.flatnonzero(np.isin(own, words))
-        vectors.append(vocabulary.weigh(np.searchsorted(words, own[at]), np.asarray(count)[at]))
+        own, place = np.asarray(own, np.int64).view(np.uint64), np.empty(0, np.int64)
+        if len(words):
+            place = np.minimum(np.searchsorted(words, own), len(words) - 1)
+            known = words[place] == own
+            place, count = place[known], np.asarray(count)[known]
+        vectors.append(vocabulary.weigh(place, np.asarray(count)[:len(place)]))
     toxic = (found["label"] == 1).to_numpy().astype(float)
     holds = [i for i, (at, _) in enumerate(vectors) if len(at)]
     place = {i: k for k, i in enumerate(holds)}
