@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimscope.llm.embedding_duplicates import near_duplicate_embeddings
 from claimscope.llm.language import fit_language_profiles, with_language
 from claimscope.llm.mixing import mix_sources, tempered_weights
+from claimscope.llm.nearest_neighbours import nearest_neighbours
 from claimscope.llm.personal_data import KINDS, with_personal_data
 from claimscope.llm.quality import fit_quality_model, with_quality
 from claimscope.llm.sharding import shard_by_size
@@ -115,3 +116,9 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class and link count of every document at a five-word shingle similarity of 0.8 or more."""
     return similar_texts(_table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    embeddings = _table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
