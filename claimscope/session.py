@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins at run
 # time: it turns a join into a broadcast once the smaller side has measured
@@ -71,6 +71,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "rdd"))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` from a copy in the shared folder, so they are computed once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 _shared: dict[str, tempfile.TemporaryDirectory] = {}
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from claimscope import jobs
 from claimscope.plans.sql import oracle_queries
-from conftest import assert_same_rows, book_dir, duck_for
+from book_testing import assert_same_rows, book_dir, duck_for
 
 # jobs whose row order is part of the result
 ORDERED = {

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimscope import jobs
-from conftest import book_dir
+from book_testing import book_dir
 
 BOOKS = [b for b in ("sf0.001", "odd") if os.path.isdir(book_dir(b))]
 

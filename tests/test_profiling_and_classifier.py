@@ -156,7 +156,7 @@ def test_fit_rows_from_text_copy_have_the_parquet_fingerprint(spark, tmp_path):
 
     from claimscope.sources.schemas import TRAINING_ROWS
     from claimscope.sources.tables import Book, read_table, typed_classifier_rows
-    from conftest import book_dir
+    from book_testing import book_dir
 
     raw = Book(spark, book_dir("sf0.001")).training_rows
     text = os.path.join(str(tmp_path), "training_rows.tsv")

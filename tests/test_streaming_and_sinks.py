@@ -11,7 +11,7 @@ from claimscope.sources import sinks
 from claimscope.sources.schemas import CLAIMS
 from claimscope.sources.tables import Book, read_table
 from claimscope.streaming import incremental as inc
-from conftest import assert_same_rows, book_dir
+from book_testing import assert_same_rows, book_dir
 
 
 def arrive(spark, df, folder, parts):
