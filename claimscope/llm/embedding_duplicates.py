@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimscope.llm.groups import compare_within_groups, connected_components, spanning_edges
 from claimscope.llm.text import mix64
+from claimscope.session import checkpointed
 
 
 def _neighbour_steps() -> np.ndarray:
@@ -90,8 +91,8 @@ def near_duplicate_embeddings(embeddings: DataFrame, threshold: float = 0.9, tab
     """
     vector = F.col(vector_col)
     rows = embeddings.select(F.col(id_col).alias("id"), F.when(usable(vector), vector).alias("vector"))
-    distinct = (rows.where("vector IS NOT NULL").groupBy("vector")
-                .agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint())
+    distinct = checkpointed(rows.where("vector IS NOT NULL").groupBy("vector")
+                            .agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
     def cells(batches):
         for batch in batches:
@@ -115,7 +116,7 @@ def near_duplicate_embeddings(embeddings: DataFrame, threshold: float = 0.9, tab
         return spanning_edges(a, b, *np.nonzero((cosine >= threshold) & (a[:, None] != b)))
 
     edges = compare_within_groups(members, "cell", "id", link, "a long, b long")
-    components = connected_components(edges).checkpoint()
+    components = checkpointed(connected_components(edges))
 
     def count(left, right):
         cosine, a, b = cosines(left, right)

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.session import checkpointed
+
 UNIT = ["__group", "__row_block", "__column_block"]
 
 
@@ -103,7 +105,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of the longest chain.  Each round is
     written to the checkpoint folder, so a lost executor costs one round.
     """
-    now, seen = edges.where("a != b").select("a", "b").distinct().checkpoint(), None
+    now, seen = checkpointed(edges.where("a != b").select("a", "b").distinct()), None
     while True:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
@@ -114,7 +116,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smaller = (down.join(least, "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
             .select("e.a", "e.b").where("a != b").distinct())
-        now = smaller.checkpoint()
+        now = checkpointed(smaller)
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             break

@@ -14,6 +14,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
+
+from claimscope.session import checkpointed
 
 BROADCAST_SOURCES = 10_000
 
@@ -26,7 +29,7 @@ def tempered_weights(documents: DataFrame, exponent: float = 0.7, source_col: st
             .agg(F.pow(F.sum(size), F.lit(exponent)).alias("weight")))
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def poisson_steps(rates: pd.Series) -> pd.Series:
     """The cumulative Poisson probabilities of 0, 1, 2, ... for each mean, until they reach 1."""
     def steps(rate: float) -> np.ndarray:
@@ -53,7 +56,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, volume: float = 1.0, s
     held = documents.groupBy(F.col(source_col).alias("source")).agg(F.sum(size).alias("bytes"))
     wanted = weights.where(F.col("weight") > 0).groupBy("source").agg(F.sum("weight").alias("weight"))
     shares = held.alias("h").join(wanted.alias("w"), F.col("h.source").eqNullSafe(F.col("w.source")))
-    shares = shares.select("h.source", "bytes", "weight").checkpoint()
+    shares = checkpointed(shares.select("h.source", "bytes", "weight"))
     sources, all_weight = shares.agg(F.count("*"), F.sum("weight")).first()
     all_bytes = held.agg(F.sum("bytes")).first()[0] or 0
     rate = F.try_divide(F.col("weight") * float(volume * all_bytes), F.col("bytes") * float(all_weight or 1))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimscope.llm.groups import compare_within_groups, connected_components, spanning_edges
 from claimscope.llm.text import mix64, shingle_hashes
+from claimscope.session import checkpointed
 
 BANDS, BAND_ROWS = 32, 6  # a pair at 0.8 misses every band once in 17,000
 STEP = 32  # MinHash values compared at a time
@@ -113,10 +114,11 @@ def similar_texts(documents: DataFrame, threshold: float = 0.8, width: int = 5,
                 ["id", "key", "signature", "bands"]]
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = texts.mapInPandas(sketch, "id long, key binary, signature binary, bands array<long>").checkpoint()
-    distinct = (sketches.where("key IS NOT NULL").groupBy("key")
-                .agg(F.min(F.struct("id", "signature", "bands")).alias("first"), F.count("*").alias("copies"))
-                .select("key", "copies", "first.*").checkpoint())
+    sketches = checkpointed(texts.mapInPandas(sketch, "id long, key binary, signature binary, bands array<long>"))
+    distinct = checkpointed(
+        sketches.where("key IS NOT NULL").groupBy("key")
+        .agg(F.min(F.struct("id", "signature", "bands")).alias("first"), F.count("*").alias("copies"))
+        .select("key", "copies", "first.*"))
 
     banded = distinct.select("id", F.explode("bands").alias("band"))
     # bands with the same members, which similar texts have many of, are compared once
@@ -154,7 +156,8 @@ def similar_texts(documents: DataFrame, threshold: float = 0.8, width: int = 5,
             found.append(pd.DataFrame({"a": b, "b": b, "n": left["copies"].to_numpy() @ near}))
         return pd.concat(found)
 
-    verified = compare_within_groups(inside, "component", "id", verify, "a long, b long, n long", block=256).checkpoint()
+    verified = checkpointed(
+        compare_within_groups(inside, "component", "id", verify, "a long, b long, n long", block=256))
     classes = connected_components(verified.select("a", "b"))
     links = verified.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     named = (distinct.select("key", "id", "copies").join(links, "id", "left")
