@@ -21,8 +21,12 @@ def _col(c: Column | str) -> Column:
 
 
 def iso_date(c: Column | str) -> Column:
-    """Date from exact ``yyyy-MM-dd`` text naming a real day, else NULL."""
-    return F.try_to_date(_col(c), ISO_DATE_FORMAT)
+    """Date from exact ``yyyy-MM-dd`` text naming a real day, else NULL.
+
+    The parser alone would also take a sign and years of more than four digits.
+    """
+    text = _col(c)
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, ISO_DATE_FORMAT))
 
 
 def strict_iso_date(c: Column | str, name: str) -> Column:
@@ -31,7 +35,7 @@ def strict_iso_date(c: Column | str, name: str) -> Column:
     ``raise_error`` makes the failure independent of the session's ANSI mode.
     """
     text = _col(c)
-    parsed = F.try_to_date(text, ISO_DATE_FORMAT)
+    parsed = iso_date(text)
     return (F.when(text.isNotNull() & parsed.isNull(),
                    F.raise_error(F.concat(F.lit(f"unparsable date in {name}: "), text)))
             .otherwise(parsed))

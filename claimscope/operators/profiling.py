@@ -2,12 +2,14 @@
 
 Each profile is one pass over the table with partial aggregation.  Column
 statistics are one wide aggregate turned into rows with ``stack``; pairwise
-correlation works on a long (pair, x, y) form so its plan does not grow with
-the square of the column count.
+correlation sums products of whole column blocks, one small set of sums per
+Arrow batch, so no row is repeated for its pairs.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -104,34 +106,45 @@ def summary_stats(df: DataFrame, columns=None) -> DataFrame:
                     F.col("max").cast("double").alias("max")))
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give a table that arrives in fewer partitions than the cluster has cores one per core.
+def _pair_moments(present: DataFrame, left: list[str], right: list[str]) -> DataFrame:
+    """Co-moments of every pair of a ``left`` and a ``right`` column over rows where both are present.
 
-    The pair expansion multiplies rows by the number of pairs; a small table
-    read as a single file would otherwise expand inside one task.
+    Values are taken relative to their column's mean, which keeps the sums
+    exact enough for columns far from zero.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def _pair_moments(present: DataFrame, pairs) -> DataFrame:
-    """Co-moments of each (col_a, col_b) pair over rows where both are present.
-
-    Rows are turned into one (pair index, x, y) row per present pair, then
-    grouped by pair: three aggregates whatever the number of pairs, combined
-    map-side, so the plan stays in generated code and spreads over all tasks.
-    """
-    # one SQL expression for all pairs: built in a single call, however many pairs
-    cells = ", ".join(f"named_struct('pair', {k}, 'x', `{ca}`, 'y', `{cb}`)"
-                      for k, (ca, cb) in enumerate(pairs))
-    long = (_spread(present).selectExpr(f"inline(array({cells}))")
-            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    return long.groupBy("pair").agg(
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        # constancy is tested exactly: merged moments of a constant column can
-        # keep a rounding residue instead of 0
-        (F.min("x") < F.max("x")).alias("x_varies"), (F.min("y") < F.max("y")).alias("y_varies"))
+    columns = list(dict.fromkeys([*left, *right]))
+    means = present.agg(F.struct(*[F.avg(c).alias(c) for c in columns])).scalar()
+    centred = present.select(*[(F.col(c) - means[c]).alias(c) for c in columns])
+    at = [[columns.index(c) for c in side] for side in (left, right)]
+
+    def sums(batches):
+        for batch in batches:
+            values = batch.to_numpy(float, na_value=np.nan)
+            both, extremes = [], []
+            for side in at:
+                held = ~np.isnan(values[:, side])
+                both.append((np.where(held, values[:, side], 0.0), held.astype(float)))
+            (x, in_x), (y, in_y) = both
+            for own, other in ((at[0], in_y), (at[1], in_x)):
+                found = np.where(np.isnan(values[:, own]), np.inf, values[:, own]), np.where(np.isnan(values[:, own]), -np.inf, values[:, own])
+                extremes.append([(np.where(c[:, None] > 0, found[0], np.inf).min(axis=0, initial=np.inf),
+                                  np.where(c[:, None] > 0, found[1], -np.inf).max(axis=0, initial=-np.inf)) for c in other.T])
+            x_ends, y_ends = np.array(extremes[0]), np.array(extremes[1])
+            a, b = np.indices((len(at[0]), len(at[1]))).reshape(2, -1)
+            yield pd.DataFrame({
+                "a": a, "b": b, "n": (in_x.T @ in_y).ravel(), "x": (x.T @ in_y).ravel(), "y": (in_x.T @ y).ravel(),
+                "xx": ((x ** 2).T @ in_y).ravel(), "yy": (in_x.T @ y ** 2).ravel(), "xy": (x.T @ y).ravel(),
+                "x_low": x_ends[b, 0, a], "x_high": x_ends[b, 1, a], "y_low": y_ends[a, 0, b], "y_high": y_ends[a, 1, b]})
+
+    n, x, y = F.sum("n"), F.sum("x"), F.sum("y")
+    parts = centred.mapInPandas(sums, "a int, b int, n double, x double, y double, xx double, yy double, xy double, "
+                                      "x_low double, x_high double, y_low double, y_high double")
+    return parts.groupBy("a", "b").agg(
+        (F.sum("xx") - F.try_divide(x * x, n)).alias("sxx"), (F.sum("yy") - F.try_divide(y * y, n)).alias("syy"),
+        (F.sum("xy") - F.try_divide(x * y, n)).alias("sxy"),
+        # constancy is tested exactly: the moments of a constant column can keep
+        # a rounding residue instead of 0
+        (F.min("x_low") < F.max("x_high")).alias("x_varies"), (F.min("y_low") < F.max("y_high")).alias("y_varies"))
 
 
 def _corr(diagonal):
@@ -144,25 +157,18 @@ def _corr(diagonal):
 def correlation_matrix(df: DataFrame, columns=None) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both are present.
 
-    Co-moments are computed once per unordered pair (upper triangle and
-    diagonal) and mirrored.  Constant columns and pairs with fewer than two
-    rows give NULL; the diagonal is 1 unless NULL.
+    Constant columns and pairs with fewer than two rows give NULL; the diagonal
+    is 1 unless NULL.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    present = df.select(*[present_value(df, c).alias(f"_c{i}") for i, c in enumerate(cols)])
-    index = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    own = [f"_c{i}" for i in range(len(cols))]
+    present = df.select(*[present_value(df, c).alias(k) for k, c in zip(own, cols)])
     names = df.sparkSession.createDataFrame(
-        [(k, cols[i], cols[j]) for k, (i, j) in enumerate(index)],
-        "pair int, feature_a string, feature_b string")
-    moments = _pair_moments(present, [(f"_c{i}", f"_c{j}") for i, j in index])
-    # pairs without any complete row still get a row, with NULL correlation
-    upper = (names.join(moments, "pair", "left")
-             .select("feature_a", "feature_b",
-                     _corr(F.col("feature_a") == F.col("feature_b")).alias("corr")))
-    lower = (upper.where(F.col("feature_a") != F.col("feature_b"))
-             .select(F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"),
-                     "corr"))
-    return upper.unionByName(lower)
+        [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+        "a int, b int, feature_a string, feature_b string")
+    # every pair gets a row, also in an empty table
+    return (names.join(_pair_moments(present, own, own), ["a", "b"], "left")
+            .select("feature_a", "feature_b", _corr(F.col("a") == F.col("b")).alias("corr")))
 
 
 def target_correlation(df: DataFrame, label: str, columns=None) -> DataFrame:
@@ -173,10 +179,9 @@ def target_correlation(df: DataFrame, label: str, columns=None) -> DataFrame:
     cols = list(columns) if columns is not None else numeric_columns(df)
     present = df.select(*[present_value(df, c).alias(f"_c{i}") for i, c in enumerate(cols)],
                         present_value(df, label).alias("_y"))
-    names = df.sparkSession.createDataFrame([(k, c) for k, c in enumerate(cols)],
-                                            "pair int, feature string")
-    moments = _pair_moments(present, [(f"_c{i}", "_y") for i in range(len(cols))])
-    return (names.join(moments, "pair", "left")
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "a int, feature string")
+    moments = _pair_moments(present, [f"_c{i}" for i in range(len(cols))], ["_y"])
+    return (names.join(moments, "a", "left")
             .select("feature", _corr(F.col("feature") == F.lit(label)).alias("corr"))
             .orderBy(F.col("corr").desc_nulls_last(), F.col("feature").asc()))
 

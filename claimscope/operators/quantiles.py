@@ -2,23 +2,22 @@
 
 ``exact_group_quantiles`` returns the linearly interpolated quantile (the
 position ``(n - 1) * p`` between order statistics, as pandas and DuckDB's
-``quantile_cont`` define it).  Groups with few distinct values go through
-Spark's ``percentile``; for wider groups it avoids gathering a group's values
-in one task:
+``quantile_cont`` define it) without gathering a group's values in one task:
 
 1. One aggregation finds each group's size and approximate values a few
    thousandths of a rank on either side of every wanted probability
    (``percentile_approx``, whose rank error is bounded by ``n / accuracy``).
 2. A second pass tags each row as below, inside or above each bracket and
-   counts per group: rows outside collapse to one count, rows inside to
-   ``(value, count)`` pairs, so even a group that holds a third of the table
-   contributes only a few distinct values per bracket, combined map-side.
+   counts per group: rows inside collapse to ``(value, count)`` pairs, rows
+   outside to one count with the value next to the bracket, so even a group
+   that holds a third of the table contributes only a few distinct values per
+   bracket, combined map-side.
 3. A running count over those few pairs (below-count first) locates the two
    order statistics around the wanted position, which are interpolated.
 
-Brackets that the sketch missed are recomputed with Spark's exact
-``percentile`` for those groups alone; adaptive execution skips that branch
-when it is empty.  Everything is one lazy plan.
+The brackets are three times as wide as the sketch's error, so a wanted order
+statistic lies inside or, in small groups, right beside its bracket.
+Everything is one lazy plan.
 """
 
 from __future__ import annotations
@@ -41,51 +40,14 @@ def _join_keys(left: DataFrame, right: DataFrame, gkeys, how: str = "inner",
     return left.join(renamed, on, how).drop(*[f"_r_{k}" for k in gkeys])
 
 
-# Widest group, in distinct values, for which Spark's exact ``percentile``
-# (which holds a group's distinct values in one aggregation buffer) is used.
-DIRECT_DISTINCT_LIMIT = 1_000_000
-
-
 def exact_group_quantiles(df: DataFrame, keys, value: str, probs,
-                          accuracy: int = 10_000, margin: float = 3.0,
-                          direct_limit: int | None = DIRECT_DISTINCT_LIMIT) -> DataFrame:
+                          accuracy: int = 10_000, margin: float = 3.0) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
     ``df`` rows with a NULL value are ignored.  Returns one row per group with
     the key columns, ``n`` (non-null values) and one double column ``q{i}``
     per probability in ``probs`` (in order).  NULL keys form their own group.
-
-    First one small job sketches the number of distinct values per group.
-    When the widest group stays under ``direct_limit``, Spark's exact
-    ``percentile`` runs in one aggregation; beyond it (or with
-    ``direct_limit=None``) the bracketed two-pass method below is used, whose
-    memory per task does not grow with the group.
     """
-    if direct_limit is not None:
-        widest = _widest_group(df, keys, value)
-        if widest <= direct_limit:
-            return _direct_quantiles(df, keys, value, probs)
-    return _bracketed_quantiles(df, keys, value, probs, accuracy, margin)
-
-
-def _widest_group(df: DataFrame, keys, value: str) -> int:
-    v = F.col(value).cast("double")
-    per_group = (df.where(v.isNotNull()).groupBy(*keys)
-                 .agg(F.approx_count_distinct(v, 0.05).alias("_d")))
-    return int(per_group.agg(F.coalesce(F.max("_d"), F.lit(0))).first()[0])
-
-
-def _direct_quantiles(df: DataFrame, keys, value: str, probs) -> DataFrame:
-    v = F.col(value).cast("double")
-    q = (df.where(v.isNotNull()).groupBy(*keys)
-         .agg(F.count(v).alias("n"),
-              F.percentile(v, F.array(*[F.lit(float(p)) for p in probs])).alias("_qs")))
-    return q.select(*keys, "n", *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))])
-
-
-def _bracketed_quantiles(df: DataFrame, keys, value: str, probs,
-                         accuracy: int, margin: float) -> DataFrame:
-    """Exact quantiles without holding any group's values in one task."""
     keys = list(keys)
     gkeys = [f"_g{j}" for j in range(len(keys))]
     probs = [float(p) for p in probs]
@@ -111,16 +73,19 @@ def _bracketed_quantiles(df: DataFrame, keys, value: str, probs,
     brackets = sketch.select(*gkeys, "n", *pos_cols)
 
     # 2. one pass: each row falls below, inside or above each bracket; rows
-    #    outside collapse to one count per group, rows inside to (value, count)
+    #    outside collapse to one count and their value nearest to the bracket,
+    #    rows inside to (value, count)
     bounds = brackets.select(*gkeys, *[f"_lo{i}" for i in range(m)], *[f"_hi{i}" for i in range(m)])
     joined = _join_keys(data, bounds, gkeys)
     side = [F.when(F.col("_v") < F.col(f"_lo{i}"), F.lit(0))
             .when(F.col("_v") > F.col(f"_hi{i}"), F.lit(2)).otherwise(F.lit(1)) for i in range(m)]
     tagged = joined.select(*gkeys, F.inline(F.array(*[
         F.struct(F.lit(i).alias("_p"), side[i].alias("_side"),
-                 F.when(side[i] == 1, F.col("_v")).alias("_w"))
+                 F.when(side[i] == 1, F.col("_v")).alias("_inside"), F.col("_v"))
         for i in range(m)])))
-    counted = tagged.groupBy(*gkeys, "_p", "_side", "_w").agg(F.count(F.lit(1)).alias("_c"))
+    nearest = F.when(F.col("_side") == 0, F.max("_v")).otherwise(F.min("_v"))
+    counted = (tagged.groupBy(*gkeys, "_p", "_side", "_inside")
+               .agg(F.count(F.lit(1)).alias("_c"), nearest.alias("_w")))
     w = Window.partitionBy(*gkeys, "_p").orderBy("_side", "_w")
     ranked = counted.withColumn("_cum", F.sum("_c").over(w))
 
@@ -131,31 +96,23 @@ def _bracketed_quantiles(df: DataFrame, keys, value: str, probs,
                                      F.col(f"_f{i}").alias("f"))
                             for i in range(m)])).alias("_s")
     ).select(*gkeys, "n", "_s.*")
-    located = _join_keys(long_stats, ranked.where(F.col("_side") == 1), gkeys,
+    located = _join_keys(long_stats, ranked, gkeys,
                          extra=lambda left, right: left["p"] == right["_p"])
-    start = F.col("_cum") - F.col("_c")   # rank of the value's first copy
-    end = F.col("_cum")                   # one past its last copy
+    start = F.col("_cum") - F.col("_c")   # rank of the first row counted here
+    end = F.col("_cum")                   # one past the last
+
+    def holds(rank):
+        """Whether ``_w`` is the value of this rank: outside, only that of the row beside the bracket."""
+        return (F.when(F.col("_side") == 0, rank == end - 1).when(F.col("_side") == 2, rank == start)
+                .otherwise((start <= rank) & (rank < end)))
+
     k1 = F.least(F.col("k") + 1, F.col("n") - 1)
     picked = located.groupBy(*gkeys, "n", "p", "k", "f").agg(
-        F.min(F.when((start <= F.col("k")) & (F.col("k") < end), F.col("_w"))).alias("_vk"),
-        F.min(F.when((start <= k1) & (k1 < end), F.col("_w"))).alias("_vk1"))
-    found = picked.where(F.col("_vk").isNotNull() & F.col("_vk1").isNotNull()).select(
-        *gkeys, "n", "p",
-        (F.col("_vk") + (F.col("_vk1") - F.col("_vk")) * F.col("f")).alias("q"))
-
-    # brackets the sketch missed: exact percentile over those groups only
-    missed = (_join_keys(long_stats.select(*gkeys, "p"),
-                         found.select(*gkeys, F.col("p").alias("_fp")), gkeys,
-                         how="left_anti", extra=lambda left, right: left["p"] == right["_fp"])
-              .select(*gkeys).distinct())
-    fallback_rows = _join_keys(data, missed, gkeys, how="left_semi")
-    fallback = fallback_rows.groupBy(*gkeys).agg(
-        F.count("_v").alias("n"),
-        F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_qs"))
-    fallback_long = fallback.select(*gkeys, "n", F.posexplode("_qs").alias("p", "q"))
+        F.min(F.when(holds(F.col("k")), F.col("_w"))).alias("_vk"),
+        F.min(F.when(holds(k1), F.col("_w"))).alias("_vk1"))
+    all_q = picked.select(*gkeys, "n", "p",
+                          (F.col("_vk") + (F.col("_vk1") - F.col("_vk")) * F.col("f")).alias("q"))
 
-    all_q = (found.select(*gkeys, "n", F.col("p").cast("int").alias("p"), "q")
-             .unionByName(fallback_long.select(*gkeys, "n", F.col("p").cast("int").alias("p"), "q")))
     # one row per group: pivot the probabilities back into columns
     wide = all_q.groupBy(*gkeys).agg(
         F.max("n").alias("n"),

@@ -49,7 +49,8 @@ def customer_master(customers: DataFrame, policies: DataFrame, claims: DataFrame
     checks = fraud.select("detection_id", "claim_id", "is_fraudulent")
 
     claim_rows = cl.join(held, "policy_id").join(checks, "claim_id", "left")
-    no_claims = held.join(cl.select("policy_id"), "policy_id", "left_anti")
+    # one row per claimed policy: the right side of an anti-join can't be split
+    no_claims = held.join(cl.select("policy_id").distinct(), "policy_id", "left_anti")
     no_policies = cus.join(held.select("customer_id"), "customer_id", "left_anti")
     cols = ["customer_id", "policy_id", "policy_type", "annual_premium", "start_date",
             "policy_status", "claim_id", "claim_amount", "claim_date", "claim_status",

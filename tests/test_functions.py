@@ -15,15 +15,16 @@ def test_age_bands(spark):
 
 def test_iso_date_accepts_only_real_days(spark):
     texts = ["2024-01-01", "2023-02-30", "2021-13-01", "0000-00-00", "N/A", "", "31/12/2021",
-             "2022/07/14", " 2024-01-01", "2204-03-04", None]
+             "2022/07/14", " 2024-01-01", "2204-03-04", None, "-2024-01-01", "+12024-01-01", "2024-01-01\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(iso_date("t")).collect()]
     assert got == [dt.date(2024, 1, 1), None, None, None, None, None, None, None, None,
-                   dt.date(2204, 3, 4), None]
+                   dt.date(2204, 3, 4), None, None, None, None]
 
 
-def test_strict_date_fails_the_job(spark):
-    df = spark.createDataFrame([("2024-01-01",), ("junk",)], "t string")
+@pytest.mark.parametrize("text", ["junk", "-2024-01-01", "+12024-01-01"])
+def test_strict_date_fails_the_job(spark, text):
+    df = spark.createDataFrame([("2024-01-01",), (text,)], "t string")
     with pytest.raises(Exception, match="unparsable date"):
         df.select(strict_iso_date("t", "t")).collect()
 
