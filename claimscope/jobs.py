@@ -25,7 +25,7 @@ from claimscope.plans import customers as cust
 from claimscope.plans import fraud as fr
 from claimscope.plans import quality as qa
 from claimscope.plans import reports as rep
-from claimscope.session import ensure_checkpoint_dir, work_path
+from claimscope.session import checkpointed, saved, work_path
 from claimscope.sources import sinks
 from claimscope.sources.tables import (
     Book,
@@ -40,14 +40,8 @@ AS_OF = _dt.date(2025, 8, 11)
 YEAR = 2024
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
-def _book(spark: SparkSession, data_dir: str) -> Book:
-    return Book(spark, data_dir)
+def _book(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Book:
+    return Book(spark, data_dir, fmt)
 
 
 def _out(spark: SparkSession, data_dir: str, *parts: str) -> str:
@@ -101,10 +95,11 @@ def load_classifier_rows(spark: SparkSession, data_dir: str, fmt: str = "parquet
 
 # ---------------------------------------------------------------- SQL-style reports
 
-def frequent_claimants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with more than two claims dated in 2024, largest total first."""
-    b = _book(spark, data_dir)
-    return rep.frequent_claimants(b.claims, b.policies, b.customers, year=YEAR)
+def frequent_claimants(spark: SparkSession, data_dir: str, year: int = YEAR,
+                       fmt: str = "parquet") -> DataFrame:
+    """Customers with more than two claims dated in one year, largest total first."""
+    b = _book(spark, data_dir, fmt)
+    return rep.frequent_claimants(b.claims, b.policies, b.customers, year=year)
 
 
 def premium_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +153,7 @@ def detection_method_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     The share's denominator is a scalar subquery over the same fraud rows,
     so the rows are checkpointed once rather than joined twice.
     """
-    return fr.detection_method_stats(_cut(_fraud_rows(spark, data_dir)))
+    return fr.detection_method_stats(checkpointed(_fraud_rows(spark, data_dir)))
 
 
 def top_detection_methods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +161,7 @@ def top_detection_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The fraud rows are checkpointed once for the share and the top share.
     """
-    return fr.top_detection_methods(fr.detection_method_stats(_cut(_fraud_rows(spark, data_dir))))
+    return fr.top_detection_methods(fr.detection_method_stats(checkpointed(_fraud_rows(spark, data_dir))))
 
 
 def most_fraud_prone_policy_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +186,7 @@ def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpointed once, so the six aggregations over them read that small
     table instead of each scanning and joining the claims again.
     """
-    return fr.fraud_summary_from_rows(_cut(_fraud_rows(spark, data_dir)), YEAR)
+    return fr.fraud_summary_from_rows(checkpointed(_fraud_rows(spark, data_dir)), YEAR)
 
 
 def fraud_checks_per_claim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,9 +262,17 @@ def claim_history_score(spark: SparkSession, data_dir: str) -> DataFrame:
         "claim_id", "customer_id", F.col("customer_claims").cast("long"), "score_history")
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _book(spark, data_dir)
-    return claim_plans.score_claims(b.claims, b.policies, b.customers)
+def _scored(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Every claim row with its scores.
+
+    Claims meet their policies once; the joined rows are checkpointed, and the
+    statistics per policy type are saved as a table of a few rows, which Spark
+    sends to the claims instead of shuffling them by type.
+    """
+    b = _book(spark, data_dir, fmt)
+    joined = checkpointed(claim_plans.claims_with_policy(b.claims, b.policies))
+    fences = saved(claim_plans.iqr_fences(joined, brackets=saved(claim_plans.amount_brackets(joined))))
+    return claim_plans.score_joined_claims(joined, fences)
 
 
 def anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,14 +286,14 @@ def claim_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "score_history", "risk_score")
 
 
-def claim_anomaly_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def claim_anomaly_report(spark: SparkSession, data_dir: str, out: str | None = None,
+                         fmt: str = "parquet") -> DataFrame:
     """The scored claim report: written as headed CSV, top five shown, rows returned.
 
     The sorted report is checkpointed once into the shared folder, so the CSV
     sink, the preview and the caller all read the same computed rows.
     """
-    b = _book(spark, data_dir)
-    report = _cut(claim_plans.claim_anomaly_report(b.claims, b.policies, b.customers))
+    report = checkpointed(claim_plans.ordered_report(_scored(spark, data_dir, fmt)))
     sinks.write_csv_report(report, out or _out(spark, data_dir, "claim_anomaly_report"))
     report.show(5, truncate=False)
     return report
@@ -298,8 +301,7 @@ def claim_anomaly_report(spark: SparkSession, data_dir: str, out: str | None = N
 
 def top_anomalous_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five claims of the anomaly report order."""
-    b = _book(spark, data_dir)
-    return claim_plans.top_anomalous_claims(b.claims, b.policies, b.customers)
+    return claim_plans.top_anomalous_claims(_scored(spark, data_dir))
 
 
 # ---------------------------------------------------------------- customers
@@ -310,9 +312,10 @@ def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.customer_master(b.customers, b.policies, b.claims, b.fraud_detection)
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _book(spark, data_dir)
-    return cust.customer_features(b.customers, b.policies, b.claims, b.fraud_detection, AS_OF)
+def _features(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF,
+              fmt: str = "parquet") -> DataFrame:
+    b = _book(spark, data_dir, fmt)
+    return cust.customer_features(b.customers, b.policies, b.claims, b.fraud_detection, as_of)
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,13 +340,14 @@ def claim_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", "claim_frequency_per_year")
 
 
-def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
+def _valued(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF,
+            fmt: str = "parquet") -> DataFrame:
     """Customer features with value columns, checkpointed.
 
     The risk score scales by whole-book extremes (a scalar subquery), which
     would otherwise compute the features from claims and checks a second time.
     """
-    return _cut(cust.value_columns(_features(spark, data_dir)))
+    return checkpointed(cust.value_columns(_features(spark, data_dir, as_of, fmt)))
 
 
 def customer_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,15 +375,17 @@ def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.top_risk_customers(_segmented(spark, data_dir))
 
 
-def customer_segmentation_report(spark: SparkSession, data_dir: str,
-                                 out: str | None = None) -> DataFrame:
+def customer_segmentation_report(spark: SparkSession, data_dir: str, out: str | None = None,
+                                 as_of: _dt.date = AS_OF, fmt: str = "parquet") -> DataFrame:
     """The customer report: written as headed CSV with a segment summary and top three.
 
+    Tenure counts up to ``as_of``.
+
     The customer features are checkpointed before scoring and the report once
     after; the CSV, the summary, the top three and the returned rows all read
     those computed rows.
     """
-    report = _cut(cust.segmentation_report(_segmented(spark, data_dir)))
+    report = checkpointed(cust.segmentation_report(cust.segment_valued(_valued(spark, data_dir, as_of, fmt))))
     base = out or _out(spark, data_dir, "customer_segmentation_report")
     sinks.write_csv_report(report, base)
     sinks.write_csv_report(cust.segment_counts(report), base + "_segments")
@@ -437,22 +443,22 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the training table."""
-    return profiling.table_shape(_training(spark, data_dir))
+    return profiling.table_shape(_book(spark, data_dir).stored("training_rows"))
 
 
 def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name and type of each training column."""
-    return profiling.column_types(_training(spark, data_dir))
+    return profiling.column_types(_book(spark, data_dir).stored("training_rows"))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per training column."""
-    return profiling.null_counts(_training(spark, data_dir))
+    return profiling.null_counts(_book(spark, data_dir).stored("training_rows"))
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every numeric training column."""
-    return profiling.summary_stats(_training(spark, data_dir))
+    return profiling.summary_stats(_book(spark, data_dir).stored("training_rows"))
 
 
 def _corr_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -518,7 +524,7 @@ def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 def _weighted_fit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit rows with weights, checkpointed: every fit of the search re-reads them."""
     fit = _split(spark, data_dir).where(F.col("split") == "train")
-    return _cut(clf.with_weights(fit))
+    return checkpointed(clf.with_weights(fit))
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -600,7 +606,7 @@ def classifier_validation_metrics(spark: SparkSession, data_dir: str) -> DataFra
     """Precision, recall, F1, support, accuracy and exact AUC on the validation rows."""
     model = tuned_model(spark, data_dir).model
     val = _split(spark, data_dir).where(F.col("split") == "validation")
-    scored = _cut(clf.positive_probability(model, val))
+    scored = checkpointed(clf.positive_probability(model, val))
     return clf.validation_metrics(scored, clf.roc_auc(scored))
 
 
@@ -635,16 +641,16 @@ def classifier_job(spark: SparkSession, train_path: str, score_path: str, out_di
     from claimscope.sources.schemas import SCORING_ROWS, TRAINING_ROWS
     from claimscope.sources.tables import read_table
 
-    train = _cut(typed_classifier_rows(read_table(spark, train_path, TRAINING_ROWS, fmt)))
+    train = checkpointed(typed_classifier_rows(read_table(spark, train_path, TRAINING_ROWS, fmt)))
     score = typed_classifier_rows(read_table(spark, score_path, SCORING_ROWS, fmt))
     split = clf.split_rows(train)
-    fit = _cut(clf.with_weights(split.where(F.col("split") == "train")))
+    fit = checkpointed(clf.with_weights(split.where(F.col("split") == "train")))
     result = tuned_for(spark, fit)
     best = clf.best_setting_row(spark, result)
     sinks.write_csv_report(best, f"{out_dir}/best_setting")
     best.show(truncate=False)
     model = result.model
-    scored = _cut(clf.positive_probability(model, split.where(F.col("split") == "validation")))
+    scored = checkpointed(clf.positive_probability(model, split.where(F.col("split") == "validation")))
     metrics = clf.validation_metrics(scored, clf.roc_auc(scored))
     sinks.write_tsv_predictions(clf.predictions(model, train), f"{out_dir}/training_predictions")
     sinks.write_tsv_predictions(clf.predictions(model, score), f"{out_dir}/scoring_predictions")

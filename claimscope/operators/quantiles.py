@@ -40,42 +40,51 @@ def _join_keys(left: DataFrame, right: DataFrame, gkeys, how: str = "inner",
     return left.join(renamed, on, how).drop(*[f"_r_{k}" for k in gkeys])
 
 
-def exact_group_quantiles(df: DataFrame, keys, value: str, probs,
-                          accuracy: int = 10_000, margin: float = 3.0) -> DataFrame:
+def quantile_brackets(df: DataFrame, keys, value: str, probs,
+                      accuracy: int = 10_000, margin: float = 3.0) -> DataFrame:
+    """Per group: its size ``n`` and approximate values on both sides of each probability."""
+    eps = margin / accuracy
+    around = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
+    v = F.col(value).cast("double")
+    return df.where(v.isNotNull()).groupBy(*keys).agg(
+        F.count(v).alias("n"), F.percentile_approx(v, around, accuracy).alias("brackets"))
+
+
+def exact_group_quantiles(df: DataFrame, keys, value: str, probs, accuracy: int = 10_000,
+                          margin: float = 3.0, brackets: DataFrame | None = None) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
     ``df`` rows with a NULL value are ignored.  Returns one row per group with
     the key columns, ``n`` (non-null values) and one double column ``q{i}``
     per probability in ``probs`` (in order).  NULL keys form their own group.
+    ``brackets`` may hold the saved result of ``quantile_brackets``: its size is
+    then known, and Spark need not shuffle ``df`` to meet it.
     """
     keys = list(keys)
     gkeys = [f"_g{j}" for j in range(len(keys))]
     probs = [float(p) for p in probs]
     m = len(probs)
-    eps = margin / accuracy
-    lo_ps = [max(0.0, p - eps) for p in probs]
-    hi_ps = [min(1.0, p + eps) for p in probs]
 
     data = (df.select(*[F.col(k).alias(g) for k, g in zip(keys, gkeys)],
                       F.col(value).cast("double").alias("_v"))
             .where(F.col("_v").isNotNull()))
 
     # 1. group sizes and brackets around each wanted position
-    sketch = data.groupBy(*gkeys).agg(
-        F.count("_v").alias("n"),
-        F.percentile_approx("_v", lo_ps + hi_ps, accuracy).alias("_b"))
+    if brackets is None:
+        brackets = quantile_brackets(df, keys, value, probs, accuracy, margin)
+    sketch = brackets.select(*[F.col(k).alias(g) for k, g in zip(keys, gkeys)], "n", F.col("brackets").alias("_b"))
     pos_cols = []
     for i, p in enumerate(probs):
         h = (F.col("n") - 1).cast("double") * F.lit(p)
         pos_cols += [F.col("_b")[i].alias(f"_lo{i}"), F.col("_b")[m + i].alias(f"_hi{i}"),
                      F.floor(h).cast("long").alias(f"_k{i}"),
                      (h - F.floor(h)).alias(f"_f{i}")]
-    brackets = sketch.select(*gkeys, "n", *pos_cols)
+    placed = sketch.select(*gkeys, "n", *pos_cols)
 
     # 2. one pass: each row falls below, inside or above each bracket; rows
     #    outside collapse to one count and their value nearest to the bracket,
     #    rows inside to (value, count)
-    bounds = brackets.select(*gkeys, *[f"_lo{i}" for i in range(m)], *[f"_hi{i}" for i in range(m)])
+    bounds = placed.select(*gkeys, *[f"_lo{i}" for i in range(m)], *[f"_hi{i}" for i in range(m)])
     joined = _join_keys(data, bounds, gkeys)
     side = [F.when(F.col("_v") < F.col(f"_lo{i}"), F.lit(0))
             .when(F.col("_v") > F.col(f"_hi{i}"), F.lit(2)).otherwise(F.lit(1)) for i in range(m)]
@@ -90,7 +99,7 @@ def exact_group_quantiles(df: DataFrame, keys, value: str, probs,
     ranked = counted.withColumn("_cum", F.sum("_c").over(w))
 
     # 3. order statistics k and k + 1 of each (group, probability)
-    long_stats = brackets.select(
+    long_stats = placed.select(
         *gkeys, "n",
         F.explode(F.array(*[F.struct(F.lit(i).alias("p"), F.col(f"_k{i}").alias("k"),
                                      F.col(f"_f{i}").alias("f"))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import clip, iso_date
-from claimscope.operators.quantiles import approx_group_quantiles, exact_group_quantiles
+from claimscope.operators.quantiles import approx_group_quantiles, exact_group_quantiles, quantile_brackets
 
 REASON_HISTORY = "Multiple claims history"
 REASON_COVERAGE = "High claim-to-coverage ratio"
@@ -37,7 +37,7 @@ NORMAL = "Normal"
 REPORT_COLUMNS = ("claim_id", "risk_score", "is_outlier", "anomaly_reasons")
 
 
-def _with_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
+def claims_with_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Claim rows left-joined to their policy, numeric gaps zero-filled, dates parsed."""
     pol = policies.select(
         "policy_id", "customer_id", "policy_type", "coverage_amount", "annual_premium",
@@ -61,20 +61,31 @@ def enriched_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame
     NULL.  Dates are parsed from exact ISO text, other text becomes NULL.
     """
     cus = customers.select("customer_id", "age")
-    return _with_policy(claims, policies).join(cus, "customer_id", "left").select(
+    return claims_with_policy(claims, policies).join(cus, "customer_id", "left").select(
         "claim_id", "policy_id", "customer_id", "policy_number", "policy_type", "claim_date",
         "start_date", "claim_amount", "coverage_amount", "annual_premium", "claim_status",
         "policy_status", "age")
 
 
+QUARTILES = (0.25, 0.75)
+
+
+def amount_brackets(enriched: DataFrame) -> DataFrame:
+    """Where the quartiles of claim amounts lie, per policy type: a few rows to save before ``iqr_fences``."""
+    return quantile_brackets(enriched, ["policy_type"], "claim_amount", QUARTILES)
+
+
 def iqr_fences(enriched: DataFrame, whisker: float = 1.5, exact: bool = True,
-               accuracy: int = 10_000) -> DataFrame:
-    """Interquartile fences of claim amounts per policy type (NULL type is a group)."""
-    data = enriched.select("policy_type", F.col("claim_amount").cast("double").alias("amount"))
+               accuracy: int = 10_000, brackets: DataFrame | None = None) -> DataFrame:
+    """Interquartile fences of claim amounts per policy type (NULL type is a group).
+
+    ``brackets`` may hold the saved result of ``amount_brackets``.
+    """
     if exact:
-        q = exact_group_quantiles(data, ["policy_type"], "amount", [0.25, 0.75], accuracy)
+        q = exact_group_quantiles(enriched, ["policy_type"], "claim_amount", QUARTILES, accuracy,
+                                  brackets=brackets)
     else:
-        q = approx_group_quantiles(data, ["policy_type"], "amount", [0.25, 0.75], accuracy)
+        q = approx_group_quantiles(enriched, ["policy_type"], "claim_amount", QUARTILES, accuracy)
     iqr = F.col("q1") - F.col("q0")
     return q.select(
         "policy_type", F.col("n").alias("claims"),
@@ -179,14 +190,15 @@ def score_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame |
     left join to customers cannot change any row: scoring works on claims
     joined to policies alone and skips that join.
     """
-    enriched = _with_policy(claims, policies)
-    fences = iqr_fences(enriched, exact=exact_quartiles)
-    scored = flag_outliers(enriched, fences)
-    scored = coverage_columns(scored)
-    scored = timing_columns(scored)
-    scored = history_columns(scored, counts=customer_claim_counts_by_policy(claims, policies))
-    scored = reason_columns(scored)
-    return risk_column(scored)
+    joined = claims_with_policy(claims, policies)
+    return score_joined_claims(joined, iqr_fences(joined, exact=exact_quartiles),
+                               customer_claim_counts_by_policy(claims, policies))
+
+
+def score_joined_claims(joined: DataFrame, fences: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Scores of claims that already carry their policy; ``counts`` defaults to counting them."""
+    scored = timing_columns(coverage_columns(flag_outliers(joined, fences)))
+    return risk_column(reason_columns(history_columns(scored, counts=counts or customer_claim_counts(joined))))
 
 
 def report_order(reason_count: Column | str = "reason_count"):
@@ -198,12 +210,14 @@ def report_order(reason_count: Column | str = "reason_count"):
 def claim_anomaly_report(claims: DataFrame, policies: DataFrame, customers: DataFrame,
                          exact_quartiles: bool = True) -> DataFrame:
     """The sorted claim report: claim_id, risk_score, is_outlier, anomaly_reasons."""
-    scored = score_claims(claims, policies, customers, exact_quartiles)
+    return ordered_report(score_claims(claims, policies, customers, exact_quartiles))
+
+
+def ordered_report(scored: DataFrame) -> DataFrame:
+    """Scored claims as report rows in report order."""
     return scored.orderBy(*report_order()).select(*REPORT_COLUMNS)
 
 
-def top_anomalous_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame,
-                         k: int = 5) -> DataFrame:
+def top_anomalous_claims(scored: DataFrame, k: int = 5) -> DataFrame:
     """The first ``k`` rows of the report order (a top-k, not a full sort)."""
-    scored = score_claims(claims, policies, customers)
-    return scored.orderBy(*report_order()).limit(k).select(*REPORT_COLUMNS)
+    return ordered_report(scored).limit(k)

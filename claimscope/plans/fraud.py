@@ -29,6 +29,12 @@ def fraudulent_claims(fraud: DataFrame, claims: DataFrame, policies: DataFrame)
                     blank_to("detected_by", DEFAULT_METHOD).alias("detected_by")))
 
 
+def confirmed_in_year(fraud: DataFrame, year: int) -> DataFrame:
+    """Confirmed fraud checks whose detection date text lies within ``year``."""
+    return fraud.where(F.col("is_fraudulent")
+                       & F.col("detection_date").between(f"{year:04d}-01-01", f"{year:04d}-12-31"))
+
+
 def detection_method_stats(fraud_rows: DataFrame) -> DataFrame:
     """Per method: fraud rows, rounded mean amount, rounded share of all fraud rows.
 

@@ -26,18 +26,28 @@ def claims_in_year(claims: DataFrame, year: int) -> DataFrame:
                         & iso_date(text).isNotNull())
 
 
+def claims_per_policy(claims: DataFrame, year: int) -> DataFrame:
+    """Number and amount of the claim rows dated in ``year``, per policy id."""
+    return (claims_in_year(claims, year).groupBy("policy_id")
+            .agg(F.count(F.lit(1)).alias("claims"), F.sum("claim_amount").alias("amount")))
+
+
 def frequent_claimants(claims: DataFrame, policies: DataFrame, customers: DataFrame,
                        year: int = 2024, min_claims_exclusive: int = 2) -> DataFrame:
     """Customers with more than ``min_claims_exclusive`` claim rows dated in ``year``.
 
     Sorted by the rounded claim total (descending, NULL last), then id.
     """
-    per_policy = (claims_in_year(claims, year)
-                  .groupBy("policy_id")
-                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("claim_amount").alias("_amount")))
+    return frequent_claimants_from_policies(claims_per_policy(claims, year), policies, customers,
+                                            min_claims_exclusive)
+
+
+def frequent_claimants_from_policies(per_policy: DataFrame, policies: DataFrame, customers: DataFrame,
+                                     min_claims_exclusive: int = 2) -> DataFrame:
+    """Frequent claimants from the rows of ``claims_per_policy``, which may come in several parts."""
     per_customer = (per_policy.join(policies.select("policy_id", "customer_id"), "policy_id")
                     .groupBy("customer_id")
-                    .agg(F.sum("_n").alias("total_claims"), F.sum("_amount").alias("_amount"))
+                    .agg(F.sum("claims").alias("total_claims"), F.sum("amount").alias("_amount"))
                     .where(F.col("total_claims") > min_claims_exclusive))
     return (per_customer.join(customers.select("customer_id", F.col("name").alias("customer_name")),
                               "customer_id")

@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # checkpoint files go once no DataFrame refers to them any more
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -77,6 +79,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """A small table written to the shared folder and read back.
+
+    Spark then knows its size, so joins with it need no shuffle of the other side.
+    """
+    path = work_path(df.sparkSession, "saved", unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _shared: dict[str, tempfile.TemporaryDirectory] = {}
 
 

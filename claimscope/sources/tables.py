@@ -10,23 +10,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from claimscope.functions.columns import iso_date, nan_to_null, strict_iso_date
 from claimscope.sources.schemas import BOOK_SCHEMAS
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType,
-               fmt: str = "parquet") -> DataFrame:
-    """Read one table with a declared schema; a missing path raises."""
+# Texts that count as missing in delimited files: what pandas' reader takes by default.
+MISSING_TEXTS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                 "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+               missing: tuple[str, ...] = MISSING_TEXTS) -> DataFrame:
+    """Read one table with a declared schema; a missing path or column raises.
+
+    Delimited files (``csv``, ``tsv``) must carry a header with the schema's
+    names in its order, and their ``missing`` texts become NULL.
+    """
     reader = spark.read.schema(schema)
     if fmt == "parquet":
+        absent = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+        if absent:
+            raise ValueError(f"{path} lacks the columns {', '.join(sorted(absent))}")
         return reader.parquet(path)
-    if fmt == "csv":
-        return reader.csv(path, header=True, escape='"')
-    if fmt == "tsv":
-        return reader.csv(path, header=True, sep="\t")
-    raise ValueError(f"unknown format {fmt!r}")
+    if fmt not in ("csv", "tsv"):
+        raise ValueError(f"unknown format {fmt!r}")
+    # without enforceSchema=False, Spark takes columns by position whatever the header says
+    rows = (reader.csv(path, header=True, enforceSchema=False, escape='"') if fmt == "csv"
+            else reader.csv(path, header=True, enforceSchema=False, sep="\t"))
+    texts = [f.name for f in schema if isinstance(f.dataType, StringType)]
+    return rows.withColumns({c: F.when(~F.col(c).isin(*missing), F.col(c)) for c in texts})
 
 
 def book_table(spark: SparkSession, data_dir: str, name: str,
@@ -45,6 +59,10 @@ class Book:
         self.data_dir = data_dir
         self.fmt = fmt
 
+    def stored(self, name: str) -> DataFrame:
+        """A Parquet table as it is stored: its own columns, order and types."""
+        return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{name}.parquet")
+
     def raw(self, name: str) -> DataFrame:
         return book_table(self.spark, self.data_dir, name, self.fmt)
 

@@ -1,189 +1,51 @@
-"""Structured Streaming versions of the book jobs.
+"""Keep book results current while one table grows by appended files.
 
-Every job reads one book table as a stream of appended files, keeps its
-progress (and any aggregation state) in a checkpoint folder, and writes its
-current result table from ``foreachBatch``.  Writes are idempotent per
-micro-batch, so a stop and restart at any point neither loses nor repeats a
-row: Spark replays an unfinished batch with the same input, and the batch
-rewrites the same output.
-
-Without a table format that has ``MERGE`` (such as Delta Lake), the upsert
-keeps versioned snapshots: each batch writes ``snapshots/version=<batch>``
-from the previous snapshot and the batch, then records the version in a
-small commit log that readers consult.
+A stream reduces each micro-batch to the rows or counts that a report needs and
+writes them to a folder of their own, ``batch=<number>``.  Spark replays an
+unfinished batch with the same input and number, so a stop at any point neither
+loses nor repeats a row.  The report reads all batches and joins them to the
+other tables once, however many files have arrived.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.plans import claims as claim_plans
-from claimscope.plans import fraud as fr
-from claimscope.plans.reports import claims_in_year
+from claimscope.plans.reports import frequent_claimants_from_policies
 from claimscope.sources.schemas import BOOK_SCHEMAS
 from claimscope.sources.tables import typed_claims
 
 
-def book_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
-                files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of one book table arriving in ``folder``.
-
-    ``file_glob`` picks the table's files when the folder holds several
-    tables (default ``<table>.parquet``... or any Parquet file when None).
-    """
-    reader = (spark.readStream.schema(BOOK_SCHEMAS[table])
-              .option("maxFilesPerTrigger", files_per_batch))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
-
-
-def _run(stream_df: DataFrame, handler, checkpoint: str, output_mode: str = "append",
-         available_now: bool = True, name: str | None = None):
-    writer = (stream_df.writeStream.outputMode(output_mode)
-              .foreachBatch(handler)
-              .option("checkpointLocation", checkpoint))
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
-
-
-# ---------------------------------------------------------------- fraud trend
-
-def run_fraud_trend(fraud_stream: DataFrame, claims: DataFrame, policies: DataFrame,
-                    target: str, checkpoint: str, year: int = 2024,
-                    available_now: bool = True):
-    """Keep ``target`` holding the twelve monthly fraud counts of ``year``.
-
-    Fraud checks stream in; claims and policies are static.  Counts are
-    aggregation state (at most twelve keys), so rows arriving late or out of
-    date order still land in their month.
-    """
-    spark = fraud_stream.sparkSession
-    rows = fr.fraudulent_claims(fraud_stream, claims, policies)
-    d = F.col("detection_date")
-    counts = (rows.where((d >= F.make_date(F.lit(year), F.lit(1), F.lit(1)))
-                         & (d <= F.make_date(F.lit(year), F.lit(12), F.lit(31))))
-              .groupBy(F.date_format(d, "yyyy-MM").alias("month_year"))
-              .agg(F.count(F.lit(1)).alias("frauds")))
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        spine = fr.month_spine(spark, year)
-        full = (spine.join(F.broadcast(batch), "month_year", "left")
-                .select("month_year", F.coalesce("frauds", F.lit(0)).cast("long").alias("frauds")))
-        full.coalesce(1).write.mode("overwrite").parquet(target)
-
-    return _run(counts, write, checkpoint, "complete", available_now)
-
-
-def read_fraud_trend(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).orderBy("month_year")
-
-
-# ---------------------------------------------------------------- frequent claimants
-
-def run_frequent_claimants(claims_stream: DataFrame, policies: DataFrame, customers: DataFrame,
-                           target: str, checkpoint: str, year: int = 2024,
-                           min_claims_exclusive: int = 2, available_now: bool = True):
-    """Keep ``target`` holding the frequent claimants of ``year`` as claims stream in."""
-    per_customer = (claims_in_year(claims_stream, year)
-                    .join(policies.select("policy_id", "customer_id"), "policy_id")
-                    .groupBy("customer_id")
-                    .agg(F.count(F.lit(1)).alias("total_claims"),
-                         F.sum("claim_amount").alias("_amount")))
-    names = customers.select("customer_id", F.col("name").alias("customer_name"))
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        result = (batch.where(F.col("total_claims") > min_claims_exclusive)
-                  .join(names, "customer_id")
-                  .select("customer_id", "customer_name", F.col("total_claims").cast("long"),
-                          F.round("_amount", 2).cast("decimal(38,2)").alias("total_claim_amount")))
-        result.write.mode("overwrite").parquet(target)
-
-    return _run(per_customer, write, checkpoint, "complete", available_now)
-
-
-def read_frequent_claimants(spark: SparkSession, target: str) -> DataFrame:
-    return (spark.read.parquet(target)
-            .orderBy(F.col("total_claim_amount").desc_nulls_last(), F.col("customer_id").asc()))
-
-
-# ---------------------------------------------------------------- claim intake upsert
-
-INTAKE_COLUMNS = ("claim_id", "policy_id", "policy_number", "claim_date", "claim_amount",
-                  "claim_type", "claim_status")
-
-
-def _committed_version(spark: SparkSession, target: str, before: int | None = None):
-    try:
-        commits = spark.read.parquet(f"{target}/_commits")
-    except Exception:
-        return None
-    if before is not None:
-        commits = commits.where(F.col("version") < before)
-    row = commits.agg(F.max("version")).first()
-    return None if row is None else row[0]
-
-
-def run_claim_intake(claims_stream: DataFrame, target: str, checkpoint: str,
-                     available_now: bool = True):
-    """Merge streamed claims into ``target`` by claim id (insert new, replace known)."""
-    spark = claims_stream.sparkSession
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        incoming = typed_claims(batch).select(*INTAKE_COLUMNS).dropDuplicates(["claim_id"])
-        prev = _committed_version(spark, target, before=epoch)
-        if prev is None:
-            merged = incoming
-        else:
-            current = spark.read.parquet(f"{target}/snapshots/version={prev}")
-            merged = (current.join(incoming.select("claim_id"), "claim_id", "left_anti")
-                      .unionByName(incoming))
-        merged.write.mode("overwrite").parquet(f"{target}/snapshots/version={epoch}")
-        spark.createDataFrame([(epoch,)], "version long").write.mode("append").parquet(
-            f"{target}/_commits")
-
-    return _run(claims_stream, write, checkpoint, "append", available_now)
-
-
-def read_claim_intake(spark: SparkSession, target: str) -> DataFrame:
-    """The newest committed snapshot of the merged claim table."""
-    version = _committed_version(spark, target)
-    if version is None:
-        raise FileNotFoundError(f"no committed snapshot under {target}")
-    return spark.read.parquet(f"{target}/snapshots/version={version}")
-
+def table_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream the files of one book table, stored as a single file or as a folder of files."""
+    folder, _, name = path.rpartition("/")
+    # a plain path must be a folder; a pattern that matches only this name may be either
+    return (spark.readStream.schema(BOOK_SCHEMAS[table])
+            .option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{{{name}}}"))
 
-# ---------------------------------------------------------------- claim anomaly report
 
-def run_claim_anomaly(claims_stream: DataFrame, policies: DataFrame, customers: DataFrame,
-                      target: str, checkpoint: str, available_now: bool = True):
-    """Re-score the whole book after every batch of arriving claims.
+def append_batches(stream: DataFrame, target: str, checkpoint: str,
+                   reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Process everything that has arrived since the last run and write each reduced batch."""
+    def write(batch: DataFrame, number: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(f"{target}/batch={number}")
 
-    Scores depend on whole-book quartiles and counts, so each batch first
-    appends its rows to ``<target>/arrived/epoch=<batch>`` and then rewrites
-    the report from everything that has arrived.
-    """
-    spark = claims_stream.sparkSession
-    claims_schema = BOOK_SCHEMAS["claims"]
+    (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/arrived/epoch={epoch}")
-        arrived = spark.read.parquet(f"{target}/arrived").select(*claims_schema.fieldNames())
-        report = claim_plans.claim_anomaly_report(arrived, policies, customers)
-        report.write.mode("overwrite").parquet(f"{target}/report")
 
-    return _run(claims_stream, write, checkpoint, "append", available_now)
+def frequent_claimants(batches: DataFrame, policies: DataFrame, customers: DataFrame) -> DataFrame:
+    """Frequent claimants from batches of claim counts and amounts per policy."""
+    per_policy = batches.groupBy("policy_id").agg(F.sum("claims").alias("claims"), F.sum("amount").alias("amount"))
+    return frequent_claimants_from_policies(per_policy, policies, customers)
 
 
-def read_claim_anomaly(spark: SparkSession, target: str) -> DataFrame:
-    """The current report in report order."""
-    report = spark.read.parquet(f"{target}/report")
-    reasons = F.when(F.col("anomaly_reasons") == claim_plans.NORMAL, F.lit(1)).otherwise(
-        F.size(F.split("anomaly_reasons", ", ")))
-    return report.orderBy(reasons.desc(), F.col("risk_score").desc(), F.col("claim_id").asc())
+def newest_claims(batches: DataFrame) -> DataFrame:
+    """One typed row per claim id, from the latest batch that delivered it."""
+    rows = typed_claims(batches)
+    columns = [c for c in rows.columns if c not in ("claim_id", "batch")]
+    return (rows.groupBy("claim_id").agg(F.max(F.struct("batch", *columns)).alias("newest"))
+            .select("claim_id", *[f"newest.{c}" for c in columns]))

@@ -1,72 +1,67 @@
 """Streaming jobs over a book folder, runnable as ``(spark, data_dir)``.
 
-Each job streams one table's files from the book folder (the other tables
-are read as static tables), processes everything available, and returns the
-result table it keeps.  Progress and state live under
-``<spark.checkpoint.dir>/claimscope/streams/<job>/<book>``, keyed by the
-source file, so running a job again on the same book resumes from its saved
-progress instead of starting over.
+Each job streams one table of the book, stored as a file or as a folder that
+receives more files, and reads the other tables as they are.  What has been
+read is remembered under ``<spark.checkpoint.dir>/claimscope/streams``, by the
+table's path, so the next run reads only what has been delivered since.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.session import work_path
+from claimscope.plans import fraud as fr
+from claimscope.plans.claims import claim_anomaly_report
+from claimscope.plans.reports import claims_per_policy
+from claimscope.session import checkpointed, work_path
 from claimscope.sources.tables import Book
 from claimscope.streaming import incremental as inc
 
 YEAR = 2024
 
 
-def _paths(spark: SparkSession, data_dir: str, job: str, table: str) -> tuple[str, str]:
-    path = os.path.join(data_dir, f"{table}.parquet")
-    try:
-        st = os.stat(path)
-        stamp = f"{st.st_size}:{st.st_mtime_ns}"
-    except OSError:
-        stamp = ""
-    key = hashlib.sha1(f"{os.path.abspath(path)}|{stamp}".encode()).hexdigest()[:16]
-    base = work_path(spark, "streams", job, key)
-    return base + "/result", base + "/checkpoint"
+def _base(spark: SparkSession, path: str, job: str) -> str:
+    return work_path(spark, "streams", job, hashlib.sha256(path.encode()).hexdigest()[:16])
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return inc.book_stream(spark, data_dir, table, file_glob=f"{table}.parquet")
+def _current(spark: SparkSession, data_dir: str, table: str, job: str, result: Callable[[DataFrame], DataFrame],
+             reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Take in what is new in a table and rewrite the job's result table from all batches."""
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    base = _base(spark, path, job)
+    inc.append_batches(inc.table_stream(spark, path, table), f"{base}/batches", f"{base}/progress", reduce)
+    rows = checkpointed(result(spark.read.parquet(f"{base}/batches")))
+    rows.write.mode("overwrite").parquet(f"{base}/result")
+    return rows
 
 
 def fraud_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly 2024 fraud counts kept current while fraud checks stream in."""
     book = Book(spark, data_dir)
-    target, ckpt = _paths(spark, data_dir, "fraud_trend", "fraud_detection")
-    inc.run_fraud_trend(_stream(spark, data_dir, "fraud_detection"), book.claims, book.policies,
-                        target, ckpt, YEAR)
-    return inc.read_fraud_trend(spark, target)
+    return _current(spark, data_dir, "fraud_detection", "fraud_trend",
+                    lambda checks: fr.monthly_fraud_trend(
+                        fr.fraudulent_claims(checks, book.claims, book.policies), YEAR),
+                    lambda arrived: fr.confirmed_in_year(arrived, YEAR))
 
 
 def claim_intake_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed claims merged by claim id into the claim table."""
-    target, ckpt = _paths(spark, data_dir, "claim_intake", "claims")
-    inc.run_claim_intake(_stream(spark, data_dir, "claims"), target, ckpt)
-    return inc.read_claim_intake(spark, target)
+    """Streamed claims merged by claim id: the newest delivery of each."""
+    return _current(spark, data_dir, "claims", "claim_intake", inc.newest_claims)
 
 
 def frequent_claimants_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent claimants of 2024 kept current while claims stream in."""
     book = Book(spark, data_dir)
-    target, ckpt = _paths(spark, data_dir, "frequent_claimants", "claims")
-    inc.run_frequent_claimants(_stream(spark, data_dir, "claims"), book.policies, book.customers,
-                               target, ckpt, YEAR)
-    return inc.read_frequent_claimants(spark, target)
+    return _current(spark, data_dir, "claims", "frequent_claimants",
+                    lambda batches: inc.frequent_claimants(batches, book.policies, book.customers),
+                    lambda arrived: claims_per_policy(arrived, YEAR))
 
 
 def claim_anomaly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claim anomaly report re-scored as claims stream in."""
+    """The claim anomaly report over all delivered claims, scored once per run."""
     book = Book(spark, data_dir)
-    target, ckpt = _paths(spark, data_dir, "claim_anomaly", "claims")
-    inc.run_claim_anomaly(_stream(spark, data_dir, "claims"), book.policies, book.customers,
-                          target, ckpt)
-    return inc.read_claim_anomaly(spark, target)
+    return _current(spark, data_dir, "claims", "claim_anomaly",
+                    lambda claims: claim_anomaly_report(claims.drop("batch"), book.policies, book.customers))

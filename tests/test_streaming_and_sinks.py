@@ -1,86 +1,61 @@
+import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from claimscope.plans import claims as C
-from claimscope.plans import fraud as fr
-from claimscope.plans import reports as rep
+from claimscope import jobs
 from claimscope.sources import sinks
 from claimscope.sources.schemas import CLAIMS
-from claimscope.sources.tables import Book, read_table
-from claimscope.streaming import incremental as inc
+from claimscope.sources.tables import MISSING_TEXTS, Book, read_table, typed_claims
+from claimscope.streaming import jobs as stream_jobs
 from book_testing import assert_same_rows, book_dir
 
 
-def arrive(spark, df, folder, parts):
-    """Write ``df`` as ``parts`` files under ``folder``, one arriving file per part."""
-    chunks = df.withColumn("_part", F.pmod(F.xxhash64("claim_id" if "claim_id" in df.columns
-                                                      else df.columns[0]), F.lit(parts)))
-    for p in range(parts):
-        (chunks.where(F.col("_part") == p).drop("_part").coalesce(1)
-         .write.mode("overwrite").parquet(os.path.join(folder, f"part={p}")))
-        yield os.path.join(folder, f"part={p}")
-
-
-def staged(spark, table, parts):
-    """Copies of a book table split into files, delivered into an incoming folder one by one."""
-    src = Book(spark, book_dir("sf0.001")).raw(table)
-    stage = tempfile.mkdtemp(prefix="stage-")
-    incoming = tempfile.mkdtemp(prefix="incoming-")
-    files = []
-    for p, path in enumerate(arrive(spark, src, stage, parts)):
-        name = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
-        files.append((os.path.join(path, name), os.path.join(incoming, f"{table}-{p}.parquet")))
-    return src, incoming, files
-
-
-def test_claim_intake_survives_restarts(spark):
-    src, incoming, files = staged(spark, "claims", 3)
-    work = tempfile.mkdtemp(prefix="intake-")
-    target, ckpt = f"{work}/target", f"{work}/checkpoint"
-    for i, (a, b) in enumerate(files):
-        os.link(a, b)
-        # each run stops after what has arrived; the next one resumes from saved progress
-        inc.run_claim_intake(inc.book_stream(spark, incoming, "claims"), target, ckpt)
-        if i == 0:
-            # a rerun with nothing new must not change the table
-            inc.run_claim_intake(inc.book_stream(spark, incoming, "claims"), target, ckpt)
-    got = inc.read_claim_intake(spark, target)
-    assert got.count() == src.select("claim_id").distinct().count()
-    assert got.groupBy("claim_id").count().where("count > 1").count() == 0
-
-
-def test_fraud_trend_stream_equals_batch(spark):
-    book = Book(spark, book_dir("sf0.001"))
-    src, incoming, files = staged(spark, "fraud_detection", 3)
-    work = tempfile.mkdtemp(prefix="trend-")
-    for a, b in files:
-        os.link(a, b)
-        inc.run_fraud_trend(inc.book_stream(spark, incoming, "fraud_detection"), book.claims,
-                            book.policies, f"{work}/t", f"{work}/c")
-    batch = fr.monthly_fraud_trend(fr.fraudulent_claims(book.fraud_detection, book.claims,
-                                                        book.policies))
-    assert_same_rows(inc.read_fraud_trend(spark, f"{work}/t").collect(), batch.collect(), ordered=True)
-
-
-def test_frequent_claimants_and_anomaly_streams_equal_batch(spark):
-    book = Book(spark, book_dir("sf0.001"))
-    src, incoming, files = staged(spark, "claims", 2)
-    work = tempfile.mkdtemp(prefix="claims-")
-    for a, b in files:
-        os.link(a, b)
-        stream = inc.book_stream(spark, incoming, "claims")
-        inc.run_frequent_claimants(stream, book.policies, book.customers, f"{work}/f", f"{work}/fc")
-        inc.run_claim_anomaly(inc.book_stream(spark, incoming, "claims"), book.policies,
-                              book.customers, f"{work}/a", f"{work}/ac")
-    assert_same_rows(inc.read_frequent_claimants(spark, f"{work}/f").collect(),
-                     rep.frequent_claimants(book.claims, book.policies, book.customers).collect(),
-                     ordered=True)
-    assert_same_rows(inc.read_claim_anomaly(spark, f"{work}/a").collect(),
-                     C.claim_anomaly_report(book.claims, book.policies, book.customers).collect(),
-                     ordered=True)
+@pytest.fixture(params=["folder", "file"])
+def growing_book(request, spark, tmp_path):
+    """A book that holds half of its claims and fraud checks, and a step that delivers the rest."""
+    source, folder = Book(spark, book_dir("sf0.001")), str(tmp_path / request.param)
+    for name in ("customers", "policies"):
+        source.raw(name).write.parquet(f"{folder}/{name}.parquet")
+    halves = {name: [source.raw(name).where(F.pmod("claim_id", F.lit(2)) == half) for half in (0, 1)]
+              for name in ("claims", "fraud_detection")}
+    for name, (first, _) in halves.items():
+        if request.param == "folder":
+            first.write.parquet(f"{folder}/{name}.parquet")
+        else:
+            part = tmp_path / f"part-{name}"
+            source.raw(name).coalesce(1).write.parquet(str(part))
+            os.rename(next(part.glob("*.parquet")), f"{folder}/{name}.parquet")
+
+    def deliver():
+        if request.param == "folder":
+            for name, (_, second) in halves.items():
+                second.write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+    return folder, deliver
+
+
+@pytest.mark.parametrize("name", ["fraud_trend", "frequent_claimants", "claim_anomaly", "claim_intake"])
+def test_streams_equal_batch_jobs_and_read_only_what_is_new(spark, growing_book, name):
+    folder, deliver = growing_book
+    streamed, batch, table = {
+        "fraud_trend": (stream_jobs.fraud_trend_stream, jobs.monthly_fraud_trend, "fraud_detection"),
+        "frequent_claimants": (stream_jobs.frequent_claimants_stream, jobs.frequent_claimants, "claims"),
+        "claim_anomaly": (stream_jobs.claim_anomaly_stream, jobs.claim_anomaly_report, "claims"),
+        "claim_intake": (stream_jobs.claim_intake_upsert, lambda s, f: typed_claims(Book(s, f).claims).distinct(), "claims"),
+    }[name]
+    base = stream_jobs._base(spark, f"{folder}/{table}.parquet", name)
+    for delivery in (1, 2):
+        result = streamed(spark, folder)
+        expected = batch(spark, folder)
+        assert_same_rows(result.select(*expected.columns).collect(), expected.collect(), ordered=name != "claim_intake")
+        if name in ("claim_anomaly", "claim_intake"):
+            sizes = [r["count"] for r in spark.read.parquet(f"{base}/batches").groupBy("batch").count().collect()]
+            assert sum(sizes) == Book(spark, folder).claims.count()
+        deliver()
 
 
 def test_csv_report_round_trip_keeps_quotes_nulls_and_types(spark):
@@ -100,8 +75,8 @@ def test_tsv_reader_and_missing_source(spark):
     src = Book(spark, book_dir("sf0.001")).claims
     src.write.option("header", True).option("sep", "\t").csv(path)
     back = read_table(spark, path, CLAIMS, "tsv")
-    # an empty tab-separated field reads back as missing, as spreadsheet tools do
-    expected = src.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c)
+    # empty fields and texts such as N/A read back as missing, as spreadsheet tools take them
+    expected = src.select(*[F.when(~F.col(c).isin(*MISSING_TEXTS), F.col(c)).alias(c) if t == "string" else F.col(c)
                             for c, t in src.dtypes])
     assert_same_rows(back.collect(), expected.collect())
     try:
@@ -110,3 +85,40 @@ def test_tsv_reader_and_missing_source(spark):
         assert "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e)
     else:
         raise AssertionError("a missing source must fail")
+
+
+def test_reordered_header_fails_instead_of_swapping_values(spark, tmp_path):
+    path = str(tmp_path / "claims.tsv")
+    claims = Book(spark, book_dir("sf0.001")).claims
+    claims.select(*claims.columns[1::-1], *claims.columns[2:]).write.option("sep", "\t").csv(path, header=True)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_table(spark, path, CLAIMS, "tsv").collect()
+
+
+def test_absent_column_fails(spark, tmp_path):
+    path = str(tmp_path / "claims.parquet")
+    Book(spark, book_dir("sf0.001")).claims.withColumnRenamed("claim_amount", "amount").write.parquet(path)
+    with pytest.raises(ValueError, match="claim_amount"):
+        read_table(spark, path, CLAIMS)
+
+
+def test_profiles_describe_the_stored_table(spark, tmp_path):
+    rows = Book(spark, book_dir("sf0.001")).training_rows
+    stored = rows.withColumn("F5", F.col("F5").cast("int")).drop("F18").withColumn("Z", F.lit("a"))
+    stored.write.parquet(str(tmp_path / "training_rows.parquet"))
+    types = {r.column: (r.position, r.type) for r in jobs.column_types(spark, str(tmp_path)).collect()}
+    assert types == {c: (i + 1, t) for i, (c, t) in enumerate(stored.dtypes)}
+    assert types["F5"][1] == "int" and "F18" not in types and "Z" in types
+    assert jobs.table_shape(spark, str(tmp_path)).first().columns == len(stored.columns)
+    assert [r.column for r in jobs.null_counts(spark, str(tmp_path)).collect()] == stored.columns
+
+
+def test_reports_run_on_csv_books_with_a_chosen_year_and_date(spark, tmp_path):
+    book, folder = Book(spark, book_dir("sf0.001")), str(tmp_path)
+    for name in ("customers", "policies", "claims", "fraud_detection"):
+        book.raw(name).write.csv(f"{folder}/{name}.csv", header=True, escape="\"", ignoreLeadingWhiteSpace=False,
+                                ignoreTrailingWhiteSpace=False)
+    source = book_dir("sf0.001")
+    for job, setting in ((jobs.frequent_claimants, {"year": 2023}), (jobs.claim_anomaly_report, {}),
+                         (jobs.customer_segmentation_report, {"as_of": dt.date(2024, 6, 30)})):
+        assert_same_rows(job(spark, folder, fmt="csv", **setting).collect(), job(spark, source, **setting).collect())
