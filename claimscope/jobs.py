@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import os
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +27,10 @@ from claimscope.plans import quality as qa
 from claimscope.plans import reports as rep
 from claimscope.session import checkpointed, saved, work_path
 from claimscope.sources import sinks
+from claimscope.sources.schemas import SCORING_ROWS, TRAINING_ROWS
 from claimscope.sources.tables import (
     Book,
+    read_table,
     typed_claims,
     typed_classifier_rows,
     typed_customers,
@@ -46,7 +48,7 @@ def _book(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Book:
 
 def _out(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Output folder for one job and one input book."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return work_path(spark, "out", tag, *parts)
 
 
@@ -536,18 +538,6 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _TUNED: dict = {}
 _TUNED_LOCK = threading.Lock()
-
-
-def _source_key(data_dir: str) -> str:
-    path = os.path.join(data_dir, "training_rows.parquet")
-    try:
-        st = os.stat(path)
-        stamp = f"{st.st_size}:{st.st_mtime_ns}"
-    except OSError:
-        stamp = ""
-    return hashlib.sha1(f"{os.path.abspath(path)}|{stamp}|{_RECIPE}".encode()).hexdigest()[:16]
-
-
 _RECIPE = f"{clf.GRID}|{clf.MISSING_VALUE}|{clf.SEED}"
 
 
@@ -562,34 +552,36 @@ def tuned_for(spark: SparkSession, weighted_fit_rows: DataFrame) -> clf.TuningRe
     key = hashlib.sha1(f"{profiling.rows_fingerprint(weighted_fit_rows)}|{_RECIPE}"
                        .encode()).hexdigest()[:16]
     with _TUNED_LOCK:
-        if key in _TUNED:
-            return _TUNED[key]
-        base = work_path(spark, "models", key)
-        try:
-            model = PipelineModel.load(base + "/model")
-            meta = spark.read.parquet(base + "/search").orderBy("i").collect()
-            result = clf.TuningResult(clf.grid_settings(), [r["mean_auc"] for r in meta],
-                                      int(meta[0]["best"]), model)
-        except Exception:
-            result = clf.tune(weighted_fit_rows)
-            result.model.write().overwrite().save(base + "/model")
-            spark.createDataFrame(
-                [(i, a, result.best_index) for i, a in enumerate(result.mean_auc)],
-                "i int, mean_auc double, best int").write.mode("overwrite").parquet(base + "/search")
-        _TUNED[key] = result
-        return result
+        if key not in _TUNED:
+            base = work_path(spark, "models", key)
+            try:
+                found = spark.read.parquet(base + "/search").orderBy("i").collect()
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                found = None
+            if found:
+                _TUNED[key] = clf.TuningResult(clf.grid_settings(), [r["mean_auc"] for r in found],
+                                               int(found[0]["best"]), PipelineModel.load(base + "/model"))
+            else:
+                result = _TUNED[key] = clf.tune(weighted_fit_rows)
+                result.model.write().overwrite().save(base + "/model")
+                # written last: where it exists, the model is complete
+                spark.createDataFrame(
+                    [(i, a, result.best_index) for i, a in enumerate(result.mean_auc)],
+                    "i int, mean_auc double, best int").write.mode("overwrite").parquet(base + "/search")
+        return _TUNED[key]
 
 
 def tuned_model(spark: SparkSession, data_dir: str) -> clf.TuningResult:
     """The grid-searched model for a book, tuned once and kept for scoring."""
-    source = _source_key(data_dir)
-    with _TUNED_LOCK:
-        if source in _TUNED:
-            return _TUNED[source]
-    result = tuned_for(spark, _weighted_fit_rows(spark, data_dir))
-    with _TUNED_LOCK:
-        _TUNED[source] = result
-    return result
+    return tuned_for(spark, _weighted_fit_rows(spark, data_dir))
+
+
+def _model(spark: SparkSession, data_dir: str, tuned: bool) -> PipelineModel:
+    if tuned:
+        return tuned_model(spark, data_dir).model
+    return clf.fit_boosted_trees(_weighted_fit_rows(spark, data_dir), clf.DEFAULT_SETTING)
 
 
 def classifier_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -602,54 +594,54 @@ def classifier_cv_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.cv_results(spark, tuned_model(spark, data_dir))
 
 
-def classifier_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1, support, accuracy and exact AUC on the validation rows."""
-    model = tuned_model(spark, data_dir).model
+def boosted_tree_validation_metrics(spark: SparkSession, data_dir: str, tuned: bool = False) -> DataFrame:
+    """Precision, recall, F1, support, accuracy and exact AUC on the validation rows.
+
+    The model has the default setting; with ``tuned``, the best of the grid search.
+    """
+    model = _model(spark, data_dir, tuned)
     val = _split(spark, data_dir).where(F.col("split") == "validation")
     scored = checkpointed(clf.positive_probability(model, val))
     return clf.validation_metrics(scored, clf.roc_auc(scored))
 
 
-def classifier_training_predictions(spark: SparkSession, data_dir: str,
-                                    out: str | None = None) -> DataFrame:
-    """Class of every training row from the tuned model, written as headerless TSV."""
-    model = tuned_model(spark, data_dir).model
-    preds = clf.predictions(model, _training(spark, data_dir))
+def boosted_tree_training_predictions(spark: SparkSession, data_dir: str, out: str | None = None,
+                                      tuned: bool = False) -> DataFrame:
+    """Class of every training row, written as headerless tab-separated text; default setting unless ``tuned``."""
+    preds = clf.predictions(_model(spark, data_dir, tuned), _training(spark, data_dir))
     sinks.write_tsv_predictions(preds, out or _out(spark, data_dir, "training_predictions"))
     return preds
 
 
-def classifier_scoring_predictions(spark: SparkSession, data_dir: str,
-                                   out: str | None = None) -> DataFrame:
-    """Class of every scoring row from the tuned model, written as headerless TSV."""
-    model = tuned_model(spark, data_dir).model
-    preds = clf.predictions(model, _book(spark, data_dir).scoring_rows)
+def boosted_tree_scoring_predictions(spark: SparkSession, data_dir: str, out: str | None = None,
+                                     tuned: bool = False) -> DataFrame:
+    """Class of every scoring row, written as headerless tab-separated text; default setting unless ``tuned``."""
+    preds = clf.predictions(_model(spark, data_dir, tuned), _book(spark, data_dir).scoring_rows)
     sinks.write_tsv_predictions(preds, out or _out(spark, data_dir, "scoring_predictions"))
     return preds
 
 
-def classifier_job(spark: SparkSession, train_path: str, score_path: str, out_dir: str,
-                   fmt: str = "tsv") -> DataFrame:
+def classifier_run(spark: SparkSession, train_path: str, score_path: str, out_dir: str,
+                   fmt: str = "tsv", tuned: bool = False) -> DataFrame:
     """The whole classifier run over two case files.
 
     Reads the training and scoring files (tab-separated with headers by
-    default; dates parsed strictly), splits, tunes (reusing a saved search of
-    the same fit rows, see ``tuned_for``), evaluates on the
-    validation rows, writes both prediction files and the chosen setting, and
-    returns the validation metrics.
+    default; dates parsed strictly), splits, fits, evaluates on the validation
+    rows, writes both prediction files and returns the validation metrics.  The
+    model has the default setting.  With ``tuned``, the grid search picks one
+    (reusing a saved search of the same fit rows, see ``tuned_for``), and the
+    chosen setting is written too.
     """
-    from claimscope.sources.schemas import SCORING_ROWS, TRAINING_ROWS
-    from claimscope.sources.tables import read_table
-
     train = checkpointed(typed_classifier_rows(read_table(spark, train_path, TRAINING_ROWS, fmt)))
     score = typed_classifier_rows(read_table(spark, score_path, SCORING_ROWS, fmt))
     split = clf.split_rows(train)
     fit = checkpointed(clf.with_weights(split.where(F.col("split") == "train")))
-    result = tuned_for(spark, fit)
-    best = clf.best_setting_row(spark, result)
-    sinks.write_csv_report(best, f"{out_dir}/best_setting")
-    best.show(truncate=False)
-    model = result.model
+    if tuned:
+        result = tuned_for(spark, fit)
+        sinks.write_csv_report(clf.best_setting_row(spark, result), f"{out_dir}/best_setting")
+        model = result.model
+    else:
+        model = clf.fit_boosted_trees(fit, clf.DEFAULT_SETTING)
     scored = checkpointed(clf.positive_probability(model, split.where(F.col("split") == "validation")))
     metrics = clf.validation_metrics(scored, clf.roc_auc(scored))
     sinks.write_tsv_predictions(clf.predictions(model, train), f"{out_dir}/training_predictions")

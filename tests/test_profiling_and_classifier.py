@@ -167,3 +167,24 @@ def test_fit_rows_from_text_copy_have_the_parquet_fingerprint(spark, tmp_path):
         return clf.with_weights(clf.split_rows(rows).where("split = 'train'"))
 
     assert profiling.rows_fingerprint(fit(typed)) == profiling.rows_fingerprint(fit(raw))
+
+
+def test_whole_run_writes_one_class_per_row_and_honest_metrics(spark, tmp_path):
+    from claimscope import jobs
+    from claimscope.sources.tables import Book
+    from book_testing import book_dir
+
+    book, folder = Book(spark, book_dir("sf0.001")), str(tmp_path)
+    for name in ("training_rows", "scoring_rows"):
+        book.raw(name).write.csv(f"{folder}/{name}.tsv", header=True, sep="\t")
+    metrics = jobs.classifier_run(spark, f"{folder}/training_rows.tsv", f"{folder}/scoring_rows.tsv", f"{folder}/out")
+    classes = {}
+    for name in ("training", "scoring"):
+        rows = spark.read.schema("i long, c int").csv(f"{folder}/out/{name}_predictions", sep="\t").collect()
+        ids = [r.Index for r in book.raw(f"{name}_rows").select("Index").collect()]
+        assert sorted(r.i for r in rows) == sorted(ids) and {r.c for r in rows} <= {0, 1}
+        classes |= {r.i: r.c for r in rows} if name == "training" else {}
+    held = clf.split_rows(book.training_rows).where("split = 'validation'").collect()
+    found = {r.label: r for r in metrics.collect()}
+    assert found["accuracy"].f1 == pytest.approx(sum(classes[r.Index] == r.C for r in held) / len(held))
+    assert found["1"].support == sum(r.C for r in held) and 0 <= found["1"].roc_auc <= 1
