@@ -1,52 +1,4 @@
--- Features whose absolute label correlation exceeds 0.02.
-WITH derived AS (
-  SELECT *, CAST(date_diff('day', CAST(strptime(F15, '%Y-%m-%d') AS DATE), CAST(strptime(F16, '%Y-%m-%d') AS DATE)) AS BIGINT) AS F_Lifetime_Days,
-         month(CAST(strptime(F16, '%Y-%m-%d') AS DATE)) AS F16_Month,
-         isodow(CAST(strptime(F16, '%Y-%m-%d') AS DATE)) - 1 AS F16_DayOfWeek
-  FROM training_rows
-), features AS (
-  SELECT *, CASE WHEN isnan(F4) THEN NULL ELSE F4 END * F_Lifetime_Days AS F4_x_Lifetime,
-         F_Lifetime_Days * F_Lifetime_Days AS F_Lifetime_Days_sq
-  FROM derived
-), ranked AS (
-SELECT 'F1' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CASE WHEN isnan(CAST(F1 AS DOUBLE)) THEN NULL ELSE CAST(F1 AS DOUBLE) END END) > 0 AND var_pop(CASE WHEN CASE WHEN isnan(CAST(F1 AS DOUBLE)) THEN NULL ELSE CAST(F1 AS DOUBLE) END IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CASE WHEN isnan(CAST(F1 AS DOUBLE)) THEN NULL ELSE CAST(F1 AS DOUBLE) END, CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F2' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CASE WHEN isnan(CAST(F2 AS DOUBLE)) THEN NULL ELSE CAST(F2 AS DOUBLE) END END) > 0 AND var_pop(CASE WHEN CASE WHEN isnan(CAST(F2 AS DOUBLE)) THEN NULL ELSE CAST(F2 AS DOUBLE) END IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CASE WHEN isnan(CAST(F2 AS DOUBLE)) THEN NULL ELSE CAST(F2 AS DOUBLE) END, CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F3' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CASE WHEN isnan(CAST(F3 AS DOUBLE)) THEN NULL ELSE CAST(F3 AS DOUBLE) END END) > 0 AND var_pop(CASE WHEN CASE WHEN isnan(CAST(F3 AS DOUBLE)) THEN NULL ELSE CAST(F3 AS DOUBLE) END IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CASE WHEN isnan(CAST(F3 AS DOUBLE)) THEN NULL ELSE CAST(F3 AS DOUBLE) END, CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F4' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CASE WHEN isnan(CAST(F4 AS DOUBLE)) THEN NULL ELSE CAST(F4 AS DOUBLE) END END) > 0 AND var_pop(CASE WHEN CASE WHEN isnan(CAST(F4 AS DOUBLE)) THEN NULL ELSE CAST(F4 AS DOUBLE) END IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CASE WHEN isnan(CAST(F4 AS DOUBLE)) THEN NULL ELSE CAST(F4 AS DOUBLE) END, CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F5' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CAST(F5 AS DOUBLE) END) > 0 AND var_pop(CASE WHEN CAST(F5 AS DOUBLE) IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CAST(F5 AS DOUBLE), CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F6' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CASE WHEN isnan(CAST(F6 AS DOUBLE)) THEN NULL ELSE CAST(F6 AS DOUBLE) END END) > 0 AND var_pop(CASE WHEN CASE WHEN isnan(CAST(F6 AS DOUBLE)) THEN NULL ELSE CAST(F6 AS DOUBLE) END IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CASE WHEN isnan(CAST(F6 AS DOUBLE)) THEN NULL ELSE CAST(F6 AS DOUBLE) END, CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F8' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CASE WHEN isnan(CAST(F8 AS DOUBLE)) THEN NULL ELSE CAST(F8 AS DOUBLE) END END) > 0 AND var_pop(CASE WHEN CASE WHEN isnan(CAST(F8 AS DOUBLE)) THEN NULL ELSE CAST(F8 AS DOUBLE) END IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CASE WHEN isnan(CAST(F8 AS DOUBLE)) THEN NULL ELSE CAST(F8 AS DOUBLE) END, CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F9' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CAST(F9 AS DOUBLE) END) > 0 AND var_pop(CASE WHEN CAST(F9 AS DOUBLE) IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CAST(F9 AS DOUBLE), CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F11' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CASE WHEN isnan(CAST(F11 AS DOUBLE)) THEN NULL ELSE CAST(F11 AS DOUBLE) END END) > 0 AND var_pop(CASE WHEN CASE WHEN isnan(CAST(F11 AS DOUBLE)) THEN NULL ELSE CAST(F11 AS DOUBLE) END IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CASE WHEN isnan(CAST(F11 AS DOUBLE)) THEN NULL ELSE CAST(F11 AS DOUBLE) END, CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F12' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CASE WHEN isnan(CAST(F12 AS DOUBLE)) THEN NULL ELSE CAST(F12 AS DOUBLE) END END) > 0 AND var_pop(CASE WHEN CASE WHEN isnan(CAST(F12 AS DOUBLE)) THEN NULL ELSE CAST(F12 AS DOUBLE) END IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CASE WHEN isnan(CAST(F12 AS DOUBLE)) THEN NULL ELSE CAST(F12 AS DOUBLE) END, CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F13' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CAST(F13 AS DOUBLE) END) > 0 AND var_pop(CASE WHEN CAST(F13 AS DOUBLE) IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CAST(F13 AS DOUBLE), CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F18' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CASE WHEN isnan(CAST(F18 AS DOUBLE)) THEN NULL ELSE CAST(F18 AS DOUBLE) END END) > 0 AND var_pop(CASE WHEN CASE WHEN isnan(CAST(F18 AS DOUBLE)) THEN NULL ELSE CAST(F18 AS DOUBLE) END IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CASE WHEN isnan(CAST(F18 AS DOUBLE)) THEN NULL ELSE CAST(F18 AS DOUBLE) END, CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F19' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CAST(F19 AS DOUBLE) END) > 0 AND var_pop(CASE WHEN CAST(F19 AS DOUBLE) IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CAST(F19 AS DOUBLE), CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F20' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CAST(F20 AS DOUBLE) END) > 0 AND var_pop(CASE WHEN CAST(F20 AS DOUBLE) IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CAST(F20 AS DOUBLE), CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'C' AS feature, CASE WHEN var_pop(CAST(C AS DOUBLE)) > 0 THEN 1.0 END AS corr FROM features
-UNION ALL
-SELECT 'F_Lifetime_Days' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CAST(F_Lifetime_Days AS DOUBLE) END) > 0 AND var_pop(CASE WHEN CAST(F_Lifetime_Days AS DOUBLE) IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CAST(F_Lifetime_Days AS DOUBLE), CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F16_Month' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CAST(F16_Month AS DOUBLE) END) > 0 AND var_pop(CASE WHEN CAST(F16_Month AS DOUBLE) IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CAST(F16_Month AS DOUBLE), CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F16_DayOfWeek' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CAST(F16_DayOfWeek AS DOUBLE) END) > 0 AND var_pop(CASE WHEN CAST(F16_DayOfWeek AS DOUBLE) IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CAST(F16_DayOfWeek AS DOUBLE), CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F4_x_Lifetime' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CASE WHEN isnan(CAST(F4_x_Lifetime AS DOUBLE)) THEN NULL ELSE CAST(F4_x_Lifetime AS DOUBLE) END END) > 0 AND var_pop(CASE WHEN CASE WHEN isnan(CAST(F4_x_Lifetime AS DOUBLE)) THEN NULL ELSE CAST(F4_x_Lifetime AS DOUBLE) END IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CASE WHEN isnan(CAST(F4_x_Lifetime AS DOUBLE)) THEN NULL ELSE CAST(F4_x_Lifetime AS DOUBLE) END, CAST(C AS DOUBLE)) END AS corr FROM features
-UNION ALL
-SELECT 'F_Lifetime_Days_sq' AS feature, CASE WHEN var_pop(CASE WHEN CAST(C AS DOUBLE) IS NOT NULL THEN CAST(F_Lifetime_Days_sq AS DOUBLE) END) > 0 AND var_pop(CASE WHEN CAST(F_Lifetime_Days_sq AS DOUBLE) IS NOT NULL THEN CAST(C AS DOUBLE) END) > 0 THEN corr(CAST(F_Lifetime_Days_sq AS DOUBLE), CAST(C AS DOUBLE)) END AS corr FROM features
-)
-SELECT feature, corr FROM ranked WHERE abs(corr) > 0.02 ORDER BY corr DESC NULLS LAST, feature
+-- Features whose absolute correlation with the label exceeds 0.02, highest first.
+-- Follows shared/feature_correlations.sql
+SELECT feature_a AS feature, corr FROM correlations
+WHERE feature_b = 'C' AND abs(corr) > 0.02 ORDER BY corr DESC, feature
