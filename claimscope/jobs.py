@@ -25,6 +25,7 @@ from claimscope.plans import customers as cust
 from claimscope.plans import fraud as fr
 from claimscope.plans import quality as qa
 from claimscope.plans import reports as rep
+from claimscope.plans import reviews
 from claimscope.session import checkpointed, saved, work_path
 from claimscope.sources import sinks
 from claimscope.sources.schemas import SCORING_ROWS, TRAINING_ROWS
@@ -395,6 +396,50 @@ def customer_segmentation_report(spark: SparkSession, data_dir: str, out: str |
     return report
 
 
+# ---------------------------------------------------------------- reviews
+
+def fraud_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed fraud rows against claim rows per customer city."""
+    b = _book(spark, data_dir)
+    return reviews.fraud_rate_by_city(b.customers, b.policies, b.claims, b.fraud_detection)
+
+
+def detection_confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of checks confirmed as fraud per detection method and confidence tenth."""
+    return reviews.detection_confidence_calibration(_book(spark, data_dir).fraud_detection)
+
+
+def anomaly_reason_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims, checks and frauds behind each anomaly reason."""
+    return reviews.anomaly_reason_backtest(_scored(spark, data_dir), _book(spark, data_dir).fraud_detection)
+
+
+def high_risk_customer_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every policy and claim of the three riskiest customers."""
+    b = _book(spark, data_dir)
+    ids = [r.customer_id for r in top_risk_customers(spark, data_dir).collect()]
+    top = spark.createDataFrame([(c, i + 1) for i, c in enumerate(ids)], "customer_id long, risk_rank int")
+    return reviews.high_risk_customer_review(top, b.policies, _scored(spark, data_dir), b.claims, b.fraud_detection)
+
+
+def customer_segment_moves(spark: SparkSession, data_dir: str, earlier: _dt.date = _dt.date(2023, 12, 31),
+                           later: _dt.date = _dt.date(2024, 12, 31)) -> DataFrame:
+    """Customers whose segment differs between the book of one date and that of another."""
+    b, segmented, insured = _book(spark, data_dir), [], None
+    for date in (earlier, later):
+        policies, claims, fraud = reviews.book_as_of(b.policies, b.claims, b.fraud_detection, date)
+        insured = policies if insured is None else insured
+        features = cust.customer_features(b.customers, policies, claims, fraud, date)
+        segmented.append(cust.segment_valued(checkpointed(cust.value_columns(features))))
+    return reviews.segment_moves(*segmented, insured)
+
+
+def claims_reserve_estimate(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Claims still to come per start year of the policies, valued at the end of ``year``."""
+    b = _book(spark, data_dir)
+    return reviews.claims_reserve_estimate(b.policies, b.claims, year)
+
+
 # ---------------------------------------------------------------- data quality
 
 def claim_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
