@@ -105,3 +105,13 @@ def share_package(spark: SparkSession) -> None:
         archive = shutil.make_archive(os.path.join(folder.name, "claimscope"), "zip",
                                       os.path.dirname(package), os.path.basename(package))
         spark.sparkContext.addPyFile(archive)
+
+
+def prepare_python(spark: SparkSession) -> None:
+    """Ready a session for jobs that hand whole texts to Python on the executors.
+
+    Sends this package along and keeps the batches that JVM and Python exchange
+    at 16 MB, since both hold a few of them at a time.
+    """
+    share_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
