@@ -20,13 +20,13 @@ from claimscope.llm.personal_data import KINDS, with_personal_data
 from claimscope.llm.quality import fit_quality_model, with_quality
 from claimscope.llm.sharding import shard_by_size
 from claimscope.llm.similar_texts import similar_texts
-from claimscope.llm.tokens import with_decoded_bytes, with_token_ids
+from claimscope.llm.tokens import with_token_ids
 from claimscope.llm.toxicity import fit_example_index, with_toxicity
-from claimscope.session import share_package
+from claimscope.session import prepare_python
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    share_package(spark)
+    prepare_python(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -86,8 +86,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     variable ``TOKENIZER_DIR`` names it by default.
     """
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = with_token_ids(_table(spark, folder, "documents"), ranks)
-    return with_decoded_bytes(encoded, ranks).select(
+    return with_token_ids(_table(spark, folder, "documents"), ranks, decoded_col="decoded").select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

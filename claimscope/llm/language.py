@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 SPACE = 32
-GRAMS_AT_ONCE = 4_000_000  # n-grams that one task sorts at a time
+GRAMS_AT_ONCE = 1_000_000  # n-grams that one task sorts at a time
 _letters = {}
 
 
@@ -94,7 +94,7 @@ def fit_language_profiles(documents: DataFrame, size: int = 300, text_col: str =
                 parts = []
                 for text in texts:
                     parts.append(letter_grams(text))
-                    if sum(map(len, parts[-64:])) > GRAMS_AT_ONCE or len(parts) == 64:
+                    if sum(map(len, parts)) > GRAMS_AT_ONCE or len(parts) == 64:
                         yield sums(lang, parts)
                         parts = []
                 if parts:

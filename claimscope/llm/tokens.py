@@ -108,18 +108,24 @@ def tree_encoder(ranks_path: str) -> TreeEncoder:
 
 
 def with_token_ids(documents: DataFrame, ranks_path: str, text_col: str = "text",
-                   ids_col: str = "token_ids") -> DataFrame:
+                   ids_col: str = "token_ids", decoded_col: str | None = None) -> DataFrame:
     """Add the token ids of every whole text as little-endian unsigned 32-bit integers.
 
     ``ranks_path`` must exist on every executor.  A null text counts as empty
-    and gets zero bytes.  A column already named ``ids_col`` is replaced.
+    and gets zero bytes.  ``decoded_col`` names a column for the bytes that the
+    ids decode to, made in the same pass.  Columns of these names are replaced.
     """
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids binary, decoded binary")
+    def encode(texts: pd.Series) -> pd.DataFrame:
         encoder = tree_encoder(ranks_path)
-        return pd.Series([np.array(encoder.encode(t), "<u4").tobytes() for t in texts], dtype=object)
-
-    return documents.withColumn(ids_col, encode(F.col(text_col)))
+        ids = [encoder.encode(t) for t in texts]
+        return pd.DataFrame({"ids": [np.array(i, "<u4").tobytes() for i in ids],
+                             "decoded": [encoder.decode(i) if decoded_col else None for i in ids]})
+
+    coded = documents.withColumn("__coded", encode(F.col(text_col))).withColumn(ids_col, F.col("__coded.ids"))
+    if decoded_col:
+        coded = coded.withColumn(decoded_col, F.col("__coded.decoded"))
+    return coded.drop("__coded")
 
 
 def with_decoded_bytes(encoded: DataFrame, ranks_path: str, ids_col: str = "token_ids",

@@ -35,4 +35,6 @@ def test_rows_round_trip(odd_documents, no_documents, ranks):
         assert bytes(row.decoded) == (row.text or "").encode()
         assert len(row.token_ids) == 4 * len(TreeEncoder(ranks).encode(row.text)) if row.doc_id < 4 else True
         assert np.frombuffer(row.token_ids, "<u4").max(initial=0) < 50256
+    both = with_token_ids(odd_documents, ranks, decoded_col="copy")
+    assert both.columns.count("copy") == 1 and all(bytes(r.copy) == (r.text or "").encode() for r in both.collect())
     assert with_token_ids(no_documents, ranks).count() == 0
