@@ -17,8 +17,8 @@ from claimscope.llm.language import UNKNOWN, fit_language_profiles, with_languag
 from claimscope.llm.mixing import mix_sources, tempered_weights
 from claimscope.llm.personal_data import with_personal_data
 from claimscope.llm.similar_texts import similar_texts
-from claimscope.llm.tokens import with_decoded_bytes, with_token_ids
-from claimscope.session import share_package, work_path
+from claimscope.llm.tokens import with_token_ids
+from claimscope.session import prepare_python, work_path
 
 LEAST_LANGUAGE_SCORE = 0.2  # real text scores above 0.35; strings of random letters stay below
 
@@ -30,7 +30,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     and texts without letters are in no language.  If no document names one,
     nothing can be told apart and every text with a letter stays as it is.
     """
-    share_package(spark)
+    prepare_python(spark)
     profiles = fit_language_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -41,29 +41,29 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of similar texts."""
-    share_package(spark)
+    prepare_python(spark)
     kept = similar_texts(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind; every document stays."""
-    share_package(spark)
+    prepare_python(spark)
     return (with_personal_data(docs, masked=True)
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and shuffle documents so that small sources count for more."""
-    share_package(spark)
+    prepare_python(spark)
     return mix_sources(docs, tempered_weights(docs)).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the text's bytes."""
-    share_package(spark)
+    prepare_python(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = with_decoded_bytes(with_token_ids(docs, ranks), ranks)
+    decoded = with_token_ids(docs, ranks, decoded_col="decoded")
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           "token_ids", (F.col("decoded") == text).alias("decodes"))
