@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from claimscope.llm.samples import uniform
 from claimscope.session import checkpointed
 
 BROADCAST_SOURCES = 10_000
@@ -63,9 +64,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, volume: float = 1.0, s
     rates = shares.select(F.col("source").alias("__source"), poisson_steps(F.coalesce(rate, F.lit(1.0))).alias("__steps"))
     # one row per source; with very many sources a shuffled join is left to Spark
     rates = F.broadcast(rates) if sources <= BROADCAST_SOURCES else rates
-    uniform = F.xxhash64(F.col(id_col), F.lit(seed)).bitwiseAND((1 << 53) - 1) / float(1 << 53)
     repeats = F.size(F.filter("__steps", lambda step: step <= F.col("__uniform")))
-    return (documents.withColumn("__uniform", uniform)
+    return (documents.withColumn("__uniform", uniform(id_col, F.lit(seed)))
             .join(rates, F.col(source_col).eqNullSafe(F.col("__source")))
             .withColumn("__repeats", repeats).where("__repeats > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__repeats"))))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.llm.embedding_duplicates import usable
+from claimscope.llm.samples import uniform
 from claimscope.session import checkpointed
 
 
@@ -127,10 +128,11 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10, t
     alike = Window.partitionBy("vector").orderBy("id")
     rows = checkpointed(taken(embeddings, "id").withColumn("copy", F.row_number().over(alike))
                         .where(F.col("copy") <= k + 1).select("id", "vector"))
-    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(max_sample).toArrow().to_pandas()
     total, vector_type = rows.count(), dict(rows.dtypes)["vector"]
     if not total:
         return embeddings.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
+    drawn = (rows.where(uniform("id") < 2 * max_sample / total).orderBy(uniform("id"), "id")
+             .limit(max_sample).toArrow().to_pandas())
     # deep enough for leaves of leaf_rows, but with at least 8 sampled rows in each
     depth = max(0, min(math.ceil(math.log2(max(1, total / leaf_rows))), int(math.log2(max(1, len(drawn) / 8)))))
     forest = Forest.fit(np.stack(drawn["vector"]).astype(float), trees, depth)

@@ -15,16 +15,20 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimscope.llm.samples import uniform
+
 RANGES_PER_SHARD = 32
 SAMPLES_PER_RANGE = 8
 OVERFULL = 4  # times the mean range
 ROUNDS = 3  # of cutting overfull ranges
 
 
-def _sample_keys(rows: DataFrame, size: int) -> list[float]:
-    """``size`` keys drawn without replacement, each in proportion to its row's size."""
-    uniform = (F.xxhash64("__key", F.lit("draw")).bitwiseAND((1 << 52) - 1) + 1) / float(1 << 52)
-    drawn = rows.select("__key", (-F.log(uniform) / F.col("size")).alias("turn"))
+def _sample_keys(rows: DataFrame, size: int, total: int) -> list[float]:
+    """``size`` keys drawn without replacement, each in proportion to its row's size, out of ``total`` bytes."""
+    turn = -F.log(1 - uniform("__key", F.lit("draw"))) / F.col("size")
+    # about one row in total / size bytes has its turn before size / total, so this keeps
+    # twice the rows wanted; a limit alone would gather that many from every task
+    drawn = rows.select("__key", turn.alias("turn")).where(F.col("turn") < 2 * size / max(1, total))
     return sorted(r[0] for r in drawn.orderBy("turn", "__key").limit(size).select("__key").collect())
 
 
@@ -62,7 +66,8 @@ def shard_by_size(documents: DataFrame, shards: int, id_col: str = "doc_id", tex
         "__key": (F.shiftleft(F.xxhash64(text_col).bitwiseAND((1 << 32) - 1), 20) + spread).cast("double"),
     })
     count = shards * RANGES_PER_SHARD
-    sample = _sample_keys(rows, count * SAMPLES_PER_RANGE)
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    sample = _sample_keys(rows, count * SAMPLES_PER_RANGE, total)
     splitters = sorted(set(sample[SAMPLES_PER_RANGE // 2::SAMPLES_PER_RANGE])) or [0.0]
     for attempt in range(ROUNDS + 1):
         # one row per range, so a few thousand numbers reach the driver
@@ -70,12 +75,13 @@ def shard_by_size(documents: DataFrame, shards: int, id_col: str = "doc_id", tex
                   .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"),
                        F.count_distinct("__key").alias("keys") if attempt else F.lit(2).alias("keys"))
                   .toPandas())
-        mean = ranges["bytes"].sum() / count
+        mean = total / count
         overfull = ranges[(ranges["bytes"] > OVERFULL * mean) & (ranges["rows"] > 1) & (ranges["keys"] > 1)]
         if overfull.empty or attempt == ROUNDS:
             break
         inside = _in_ranges(rows, splitters).where(F.col("__range").isin(overfull["__range"].tolist()))
-        extra = _sample_keys(inside, int(overfull["bytes"].sum() / mean + 1) * SAMPLES_PER_RANGE)
+        held = int(overfull["bytes"].sum())
+        extra = _sample_keys(inside, int(held / mean + 1) * SAMPLES_PER_RANGE, held)
         splitters = sorted({*splitters, *extra[::SAMPLES_PER_RANGE]})
     dealt = _deal(ranges, shards)[["__range", "shard", "first"]]
     plan = documents.sparkSession.createDataFrame(dealt, "__range double, __shard int, __first long")
