@@ -117,10 +117,11 @@ def with_token_ids(documents: DataFrame, ranks_path: str, text_col: str = "text"
     """
     @F.pandas_udf("ids binary, decoded binary")
     def encode(texts: pd.Series) -> pd.DataFrame:
-        encoder = tree_encoder(ranks_path)
-        ids = [encoder.encode(t) for t in texts]
-        return pd.DataFrame({"ids": [np.array(i, "<u4").tobytes() for i in ids],
-                             "decoded": [encoder.decode(i) if decoded_col else None for i in ids]})
+        encoder, rows = tree_encoder(ranks_path), []
+        for text in texts:  # a list of ids takes ten times the space of its bytes
+            ids = encoder.encode(text)
+            rows.append((np.array(ids, "<u4").tobytes(), encoder.decode(ids) if decoded_col else None))
+        return pd.DataFrame(rows, columns=["ids", "decoded"])
 
     coded = documents.withColumn("__coded", encode(F.col(text_col))).withColumn(ids_col, F.col("__coded.ids"))
     if decoded_col:
