@@ -124,6 +124,8 @@ def with_language(documents: DataFrame, profiles: LanguageProfiles, text_col: st
     def identify(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([profiles.identify(t) for t in texts], columns=["lang_pred", "score"])
 
+    # without this, Spark runs it a second time for a filter on its result
+    identify = identify.asNondeterministic()
     found = documents.withColumn("__found", identify(F.col(text_col)))
     return (found.withColumn("lang_pred", F.col("__found.lang_pred"))
             .withColumn("score", F.col("__found.score")).drop("__found"))

@@ -156,6 +156,8 @@ def with_personal_data(documents: DataFrame, text_col: str = "text", masked: boo
             rows.append((listed, mask(text, spans) if masked else None))
         return pd.DataFrame(rows, columns=["spans", "text"])
 
+    # without this, Spark runs it a second time for a filter on its result
+    find = find.asNondeterministic()
     found = documents.withColumn("__found", find(F.col(text_col)))
     found = found.withColumn("personal_data", F.col("__found.spans"))
     if masked:

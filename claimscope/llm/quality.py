@@ -122,4 +122,6 @@ def with_quality(documents: DataFrame, model: QualityModel, text_col: str = "tex
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(sigmoid(np.array([model.margin(quality_features(t)) for t in texts]), model.curve))
 
+    # without this, Spark runs it a second time for a filter on its result
+    score = score.asNondeterministic()
     return documents.withColumn(score_col, score(F.col(text_col)))

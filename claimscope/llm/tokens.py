@@ -123,6 +123,8 @@ def with_token_ids(documents: DataFrame, ranks_path: str, text_col: str = "text"
             rows.append((np.array(ids, "<u4").tobytes(), encoder.decode(ids) if decoded_col else None))
         return pd.DataFrame(rows, columns=["ids", "decoded"])
 
+    # without this, Spark runs it a second time for a filter on its result
+    encode = encode.asNondeterministic()
     coded = documents.withColumn("__coded", encode(F.col(text_col))).withColumn(ids_col, F.col("__coded.ids"))
     if decoded_col:
         coded = coded.withColumn(decoded_col, F.col("__coded.decoded"))

@@ -210,6 +210,8 @@ def with_toxicity(documents: DataFrame, index: ExampleIndex, text_col: str = "te
             evidence.append(index.ids[near[index.toxic[near] == 1][:3]])
         return pd.DataFrame({"score": sigmoid(np.array(votes), index.curve), "evidence": evidence})
 
+    # without this, Spark runs it a second time for a filter on its result
+    judge = judge.asNondeterministic()
     judged = documents.withColumn("__judged", judge(F.col(text_col)))
     return (judged.withColumn("score", F.col("__judged.score"))
             .withColumn("evidence", F.col("__judged.evidence")).drop("__judged"))
