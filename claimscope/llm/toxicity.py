@@ -1,11 +1,15 @@
 """Toxicity by the nearest labelled examples.
 
 A document is compared with labelled examples by the cosine of their TF-IDF
-vectors over words that toxic examples use more than others.  The examples sit
-in an inverted index whose postings are cut into blocks with the largest weight
-of each word in each block.  These give an upper bound for every block, so a
-search reads blocks from the highest bound down and stops, with the exact
-nearest examples, when no unread block can hold a nearer one.
+vectors over all words of the examples.  A word also counts for more the larger
+the share of toxic examples among those that hold it, so that an insult
+outweighs the topic of a text.
+
+The examples sit in an inverted index.  Words that few examples hold are read
+from their postings.  For the most common words, the examples are cut into
+blocks with the largest weight of each word in each block.  These and
+the vectors' lengths give an upper bound for every example, so a search completes only the examples that can be
+among the nearest, and finds exactly those.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from claimscope.llm.samples import labelled_sample
 from claimscope.llm.text import word_hashes
 
 BLOCK = 64
+COMMON = 128  # words that are searched by their block bounds
 
 
 def _distinct(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,10 +37,10 @@ def _distinct(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Vocabulary:
-    """Sorted word hashes and the weight of each word's rarity."""
+    """Sorted word hashes and the weight of each word."""
 
     words: np.ndarray
-    rarity: np.ndarray
+    importance: np.ndarray
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Positions and unit-length weights of the vocabulary's words in a whole text."""
@@ -48,7 +53,7 @@ class Vocabulary:
         return _distinct(at[self.words[at] == words])
 
     def weigh(self, at: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weight = self.rarity[at] * (1 + np.log(np.maximum(count, 1)))
+        weight = self.importance[at] * (1 + np.log(np.maximum(count, 1)))
         return at, weight / max(np.sqrt(weight @ weight), 1e-12)
 
 
@@ -64,54 +69,78 @@ class ExampleIndex:
     curve: tuple[float, float] = (1.0, 0.0)
     postings: np.ndarray = field(default=None, repr=False)
     weights: np.ndarray = field(default=None, repr=False)
-    starts: np.ndarray = field(default=None, repr=False)  # by word and block
-    largest: np.ndarray = field(default=None, repr=False)  # by word and block
+    starts: np.ndarray = field(default=None, repr=False)  # by word
+    column: np.ndarray = field(default=None, repr=False)  # a word's place among the common ones, or -1
+    common: np.ndarray = field(default=None, repr=False)  # weights by common word and example
+    lengths: np.ndarray = field(default=None, repr=False)  # of each example's vector of common words
+    largest: np.ndarray = field(default=None, repr=False)  # by common word and block
 
     @classmethod
     def build(cls, vocabulary: Vocabulary, ids, toxic, vectors, **settings) -> "ExampleIndex":
         """``vectors`` holds a pair of positions and weights for each example."""
         # examples with the same heaviest words stand together, which keeps the block bounds tight
-        order = sorted(range(len(ids)), key=lambda i: ([int(x) for x in vectors[i][0][np.argsort(-vectors[i][1], kind="stable")]], i))
+        order = sorted(range(len(ids)), key=lambda i: (vectors[i][0][np.argsort(-vectors[i][1], kind="stable")[:8]].tolist(), i))
         index = cls(vocabulary, np.asarray(ids)[order], np.asarray(toxic)[order], **settings)
-        blocks, size = -(-len(order) // BLOCK) or 1, len(vocabulary.words)
-        word = np.concatenate([np.empty(0, np.int64)] + [vectors[i][0] for i in order])
-        example = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
+        size = len(vocabulary.words)
+        word = np.concatenate([np.empty(0, np.int32)] + [vectors[i][0].astype(np.int32) for i in order])
+        example = np.repeat(np.arange(len(order), dtype=np.int32), [len(vectors[i][0]) for i in order])
         weight = np.concatenate([np.empty(0)] + [vectors[i][1] for i in order])
-        by = np.lexsort((example, word))
+        held = np.bincount(word, minlength=size)
+        top = np.argsort(-held, kind="stable")[:COMMON]
+        index.column = np.full(size, -1, np.int32)
+        index.column[top] = np.arange(len(top))
+        place = index.column[word]
+        often = place >= 0
+        index.common = np.zeros((len(top), len(order)))
+        index.common[place[often], example[often]] = weight[often]
+        index.lengths = np.sqrt(np.bincount(example[often], weight[often] ** 2, minlength=len(order)))
+        index.largest = np.maximum.reduceat(index.common, np.arange(0, len(order), BLOCK), axis=1) if len(order) else index.common
+        word, example, weight = word[~often], example[~often], weight[~often]
+        by = np.argsort(word, kind="stable")
         index.postings, index.weights = example[by], weight[by]
-        cell = word[by] * blocks + index.postings // BLOCK
-        index.starts = np.searchsorted(cell, np.arange(size * blocks + 1))
-        index.largest = np.zeros(size * blocks)
-        np.maximum.at(index.largest, cell, index.weights)
-        index.largest = index.largest.reshape(size, blocks)
+        held[top] = 0
+        index.starts = np.concatenate(([0], np.cumsum(held)))
         return index
 
     def nearest(self, at: np.ndarray, weight: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples with a cosine above 0, nearest first, ties in index order; ``but`` is left out."""
         if not len(at) or not len(self.ids):
             return np.empty(0, np.int64), np.empty(0)
-        bound = weight @ self.largest[at]
-        order = np.argsort(-bound, kind="stable")
-        order = order[:np.count_nonzero(bound > 0)]
-        best, near, read = np.empty(0), np.empty(0, np.int64), 0
-        while read < len(order) and (len(best) < self.neighbours or bound[order[read]] >= best[-1] - 1e-12):
-            blocks = order[read:2 * read + 4]
-            read += len(blocks)
-            hit, score = self._scores(at, weight, blocks)
-            best, near = np.append(best, score[hit != but]), np.append(near, hit[hit != but])
-            keep = np.lexsort((near, -np.round(best, 12)))[:self.neighbours]
-            best, near = best[keep], near[keep]
-        return near, np.minimum(best, 1.0)
-
-    def _scores(self, at: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples of some blocks that share a word with the query, and their cosines."""
-        cells = (at[:, None] * self.largest.shape[1] + blocks).ravel()
-        start, length = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
-        read = np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
-        pull = np.repeat(np.repeat(weight, len(blocks)), length) * self.weights[read]
-        score = np.bincount(self.postings[read], pull, minlength=1)
-        hit = np.flatnonzero(score)
-        return hit, score[hit]
+        column = self.column[at]
+        often = column >= 0
+        score = self._read(at[~often], weight[~often])
+        column, weight = column[often], weight[often]
+        bound = score + np.minimum(np.repeat(weight @ self.largest[column], BLOCK)[:len(score)],
+                                   np.sqrt(weight @ weight) * self.lengths)
+        if but >= 0:
+            bound[but] = 0
+
+        def complete(examples: np.ndarray) -> np.ndarray:
+            added = np.zeros(len(examples))
+            for word, pull in zip(column.tolist(), weight.tolist()):
+                added += pull * self.common[word].take(examples)
+            return score[examples] + added
+
+        least, first = 0.0, 4 * self.neighbours
+        if len(bound) > first:
+            likely = np.argpartition(-bound, first)[:first]
+            likely = likely[bound[likely] > 0]
+            if len(likely) >= self.neighbours:
+                least = np.partition(complete(likely), -self.neighbours)[-self.neighbours]
+        near = np.flatnonzero((bound > 0) & (bound >= least - 1e-11))
+        best = complete(near)
+        near, best = near[best > 0], best[best > 0]
+        keep = np.lexsort((near, -np.round(best, 12)))[:self.neighbours]
+        return near[keep], np.minimum(best[keep], 1.0)
+
+    def _read(self, at: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What the less common words add to the cosine of every example."""
+        start, end = self.starts[at], self.starts[at + 1]
+        parts = [slice(a, b) for a, b in zip(start.tolist(), end.tolist()) if a < b]
+        if not parts:
+            return np.zeros(len(self.ids))
+        pull = np.repeat(weight, end - start) * np.concatenate([self.weights[p] for p in parts])
+        return np.bincount(np.concatenate([self.postings[p] for p in parts]), pull, minlength=len(self.ids))
 
     def vote(self, near: np.ndarray, cosine: np.ndarray) -> float:
         """Share of toxic examples, each weighted by the square of its cosine."""
@@ -119,17 +148,9 @@ class ExampleIndex:
         return float(pull @ self.toxic[near] / (pull.sum() + self.doubt))
 
 
-def _select_words(found: pd.DataFrame, max_words: int, min_chi_square: float) -> np.ndarray:
-    """Words that occur in toxic examples more often than chance allows."""
-    words = np.concatenate(found["words"]).view(np.uint64)
-    toxic = np.repeat(found["label"].to_numpy() == 1, found["words"].str.len())
-    every, place = np.unique(words, return_inverse=True)
-    total, bad = np.bincount(place, minlength=len(every)), np.bincount(place, toxic, minlength=len(every))
-    expected = total * (found["label"] == 1).mean()
-    spread = expected * (1 - total / (len(found) + 1)) + 1e-9
-    score = np.where((total >= 4) & (bad > expected), (bad - expected) ** 2 / spread, 0)
-    top = np.argsort(-score, kind="stable")[:max_words]
-    return np.sort(every[top[score[top] > min_chi_square]])
+def _toxic_share(held: np.ndarray, held_toxic: np.ndarray, average: float, prior: float = 10.0) -> np.ndarray:
+    """Share of toxic examples among each word's holders, as if ``prior`` more of the average kind held it."""
+    return (held_toxic + prior * average) / (held + prior)
 
 
 def _document_counts(documents: DataFrame, words: np.ndarray, text_col: str) -> tuple[np.ndarray, int]:
@@ -153,8 +174,7 @@ def _document_counts(documents: DataFrame, words: np.ndarray, text_col: str) ->
 
 
 def fit_example_index(documents: DataFrame, labels: DataFrame, corpus: DataFrame, label: str = "toxic",
-                      max_examples: int = 16000, max_words: int = 4000, min_chi_square: float = 30.0,
-                      id_col: str = "doc_id", text_col: str = "text") -> ExampleIndex:
+                      max_examples: int = 16000, id_col: str = "doc_id", text_col: str = "text") -> ExampleIndex:
     """Index at most ``max_examples`` labelled documents; word rarity comes from the whole ``corpus``.
 
     The probability curve is fitted to each example's vote by the other
@@ -170,18 +190,15 @@ def fit_example_index(documents: DataFrame, labels: DataFrame, corpus: DataFrame
     sample = labelled_sample(documents, labels, label, max_examples, id_col, text_col)
     found = sample.mapInPandas(split, f"id {dict(sample.dtypes)['id']}, label int, words array<long>, counts array<int>")
     found = found.toArrow().to_pandas().sort_values("id", ignore_index=True)
-    words = _select_words(found, max_words, min_chi_square) if len(found) else np.empty(0, np.uint64)
-    holders, documents_in_all = _document_counts(corpus, words, text_col)
-    vocabulary = Vocabulary(words, np.log((documents_in_all + 1) / (holders + 1)) + 1e-3)
-    vectors = []
-    for own, count in zip(found["words"], found["counts"]):
-        own, place = np.asarray(own, np.int64).view(np.uint64), np.empty(0, np.int64)
-        if len(words):
-            place = np.minimum(np.searchsorted(words, own), len(words) - 1)
-            known = words[place] == own
-            place, count = place[known], np.asarray(count)[known]
-        vectors.append(vocabulary.weigh(place, np.asarray(count)[:len(place)]))
     toxic = (found["label"] == 1).to_numpy().astype(float)
+    lengths = found["words"].str.len().to_numpy(np.int64)
+    words, place = np.unique(np.concatenate([np.empty(0, np.int64), *found["words"]]).view(np.uint64), return_inverse=True)
+    holders, documents_in_all = _document_counts(corpus, words, text_col)
+    share = _toxic_share(np.bincount(place, minlength=len(words)), np.bincount(place, np.repeat(toxic, lengths), minlength=len(words)),
+                         toxic.mean() if len(toxic) else 0.0)
+    vocabulary = Vocabulary(words, (np.log((documents_in_all + 1) / (holders + 1)) + 1e-3) * share)
+    vectors = [vocabulary.weigh(at, np.asarray(count))
+               for at, count in zip(np.split(place, np.cumsum(lengths)[:-1]), found["counts"])]
     holds = [i for i, (at, _) in enumerate(vectors) if len(at)]
     place = {i: k for k, i in enumerate(holds)}
     index = ExampleIndex.build(vocabulary, found["id"].to_numpy()[holds], toxic[holds], [vectors[i] for i in holds])

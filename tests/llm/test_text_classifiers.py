@@ -95,6 +95,38 @@ def test_toxicity_of_held_out_texts(labelled):
     assert all(set(r.evidence) <= toxic and (r.evidence or not r.toxic) for r in found)
 
 
+def test_few_labels_are_enough_to_find_toxic_texts(labelled):
+    documents, labels = labelled
+    index = fit_example_index(documents, labels.where("doc_id < 30"), documents)
+    found = with_toxicity(documents, index).join(labels, "doc_id").where("doc_id >= 200").collect()
+    assert all((r.score >= 0.5) == (r.toxic == 1) for r in found)
+
+
+def test_every_word_of_the_examples_counts(labelled):
+    documents, labels = labelled
+    index = fit_example_index(documents, labels, documents)
+    words = {w for r in documents.collect() for w in word_hashes(r.text).tolist()}
+    assert set(index.vocabulary.words.tolist()) == words and (index.vocabulary.importance > 0).all()
+
+
+def test_search_with_rare_and_common_words_equals_a_full_scan():
+    draw = np.random.default_rng(5)
+    size, chance = 900, 1 / np.arange(1, 901)
+    vocabulary = Vocabulary(np.arange(size, dtype=np.uint64), np.linspace(0.1, 3, size))
+    vectors = [vocabulary.weigh(np.sort(draw.choice(size, 40, False, chance / chance.sum())), draw.integers(1, 4, 40))
+               for _ in range(1000)]
+    index = ExampleIndex.build(vocabulary, np.arange(1000), draw.integers(0, 2, 1000), vectors)
+    dense = np.zeros((1000, size))
+    for row, i in enumerate(index.ids):
+        dense[row, vectors[i][0]] = vectors[i][1]
+    for row in range(0, 1000, 20):
+        cosine = np.round(dense @ dense[row], 12)
+        cosine[row] = 0
+        near, found = index.nearest(*vectors[index.ids[row]], but=row)
+        assert near.tolist() == np.lexsort((np.arange(1000), -cosine))[:15].tolist()
+        assert found == pytest.approx(cosine[near])
+
+
 def test_index_search_equals_a_full_scan():
     draw = np.random.default_rng(4)
     vocabulary = Vocabulary(np.arange(40, dtype=np.uint64), np.ones(40))
