@@ -114,7 +114,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class and link count of every document at a five-word shingle similarity of 0.8 or more."""
-    return similar_texts(_table(spark, folder, "documents"))
+    return similar_texts(_table(spark, folder, "documents")).drop("row_key")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

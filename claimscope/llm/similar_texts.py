@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.llm.groups import compare_within_groups, connected_components, spanning_edges
@@ -85,14 +85,20 @@ def jaccard(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return both / (sizes - both)
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """Names a row by its id and text, also where the id is null or belongs to several texts."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col))
+
+
 def similar_texts(documents: DataFrame, threshold: float = 0.8, width: int = 5, tolerance: float = 1e-4,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``class_id``, ``n_links`` and ``kept``, beside the id (an integer).
+    """One row per document: ``class_id``, ``n_links``, ``kept`` and ``row_key``, beside the id (an integer).
 
     Two texts link when the Jaccard similarity of their sets of ``width``-word
     shingles reaches ``threshold``; ``n_links`` counts a document's links.  A
     class is what links connect, named by its smallest id, which is the row
-    kept.  Texts with equal sets are compared once and counted with their
+    kept.  A class without any id has a null name, and one of its texts is kept.
+    Rows that are equal in id and text share their ``row_key``.  Texts with equal sets are compared once and counted with their
     number.  Null texts and texts without a word link with nothing.
     """
     def sketch(batches):
@@ -110,14 +116,20 @@ def similar_texts(documents: DataFrame, threshold: float = 0.8, width: int = 5,
                 key = np.array([len(shingles), mix64(shingles).sum(), (shingles * shingles).sum()], np.uint64)
                 rows.append((key.tobytes(), (mix64(least.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8).tobytes(),
                              bands.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["key", "signature", "bands"]).assign(id=batch["id"].to_numpy())[
-                ["id", "key", "signature", "bands"]]
-
-    texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = checkpointed(texts.mapInPandas(sketch, "id long, key binary, signature binary, bands array<long>"))
+            yield pd.DataFrame(rows, columns=["key", "signature", "bands"]).assign(
+                id=batch["id"].to_numpy(), doc=batch["doc"].to_numpy())[["id", "doc", "key", "signature", "bands"]]
+
+    # "id" names a row from here on, and "doc" is the document's own id, which passes pandas as
+    # text because a null beside it would turn numbers into floats
+    texts = documents.select(row_key(id_col, text_col).alias("id"), F.col(id_col).cast("long").cast("string").alias("doc"),
+                             F.col(text_col).alias("text"))
+    sketches = checkpointed(
+        texts.mapInPandas(sketch, "id long, doc string, key binary, signature binary, bands array<long>")
+        .withColumn("doc", F.col("doc").cast("long")))
     distinct = checkpointed(
         sketches.where("key IS NOT NULL").groupBy("key")
-        .agg(F.min(F.struct("id", "signature", "bands")).alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct(F.isnull("doc").alias("nameless"), "doc", "id", "signature", "bands")).alias("first"),
+             F.count("*").alias("copies"))
         .select("key", "copies", "first.*"))
 
     banded = distinct.select("id", F.explode("bands").alias("band"))
@@ -140,13 +152,12 @@ def similar_texts(documents: DataFrame, threshold: float = 0.8, width: int = 5,
         for batch in batches:
             yield batch.assign(shingles=[shingle_hashes(t, width).view(np.int64) for t in batch["text"]]).drop(columns="text")
 
-    inside = (texts.join(groups.join(distinct.select("id", "copies"), F.col("node") == F.col("id")).drop("node"), "id")
-              .select("id", "component", "copies", "text")
+    inside = (texts.drop("doc").join(groups.join(distinct.select("id", "copies"), F.col("node") == F.col("id")).drop("node"), "id")
+              .select("id", "component", "copies", "text").dropDuplicates(["id"])
               .mapInPandas(split, "id long, component long, copies long, shingles array<long>"))
 
     def verify(left, right):
-        left = left.drop_duplicates("id")
-        other = left if right is None else right.drop_duplicates("id")
+        other = left if right is None else right
         near = jaccard(list(left["shingles"]), list(other["shingles"])) >= threshold - 1e-6
         a, b = left["id"].to_numpy(), other["id"].to_numpy()
         near &= a[:, None] != b
@@ -160,11 +171,15 @@ def similar_texts(documents: DataFrame, threshold: float = 0.8, width: int = 5,
         compare_within_groups(inside, "component", "id", verify, "a long, b long, n long", block=256))
     classes = connected_components(verified.select("a", "b"))
     links = verified.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
-    named = (distinct.select("key", "id", "copies").join(links, "id", "left")
-             .join(classes, F.col("id") == F.col("node"), "left")
+    leaders = (classes.join(distinct.select("id", "doc", "nameless"), F.col("node") == F.col("id"))
+               .groupBy("component").agg(F.min(F.struct("nameless", "doc", "id")).alias("leader")))
+    named = (distinct.select("key", "id", "nameless", "doc", "copies").join(links, "id", "left")
+             .join(classes.join(leaders, "component"), F.col("id") == F.col("node"), "left")
              .select("key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "id").alias("class_id")))
-    return (sketches.select("id", "key").join(named, "key", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
-                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
-            .withColumn("kept", F.col(id_col) == F.col("class_id")))
+                     F.coalesce("leader", F.struct("nameless", "doc", "id")).alias("leader")))
+    return (sketches.select("id", "doc", "key").join(named, "key", "left")
+            .select(F.col("doc").alias(id_col),
+                    F.when(F.col("leader").isNull(), F.col("doc")).otherwise(F.col("leader.doc")).alias("class_id"),
+                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                    F.coalesce(F.col("leader.id") == F.col("id"), F.lit(True)).alias("kept"),
+                    F.col("id").alias("row_key")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from claimscope.llm.language import UNKNOWN, fit_language_profiles, with_language
 from claimscope.llm.mixing import mix_sources, tempered_weights
 from claimscope.llm.personal_data import with_personal_data
-from claimscope.llm.similar_texts import similar_texts
+from claimscope.llm.similar_texts import row_key, similar_texts
 from claimscope.llm.tokens import with_token_ids
 from claimscope.session import prepare_python, work_path
 
@@ -42,8 +42,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of similar texts."""
     prepare_python(spark)
-    kept = similar_texts(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    kept = similar_texts(docs).where("kept").select("row_key")
+    return docs.join(kept, row_key() == F.col("row_key"), "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from claimscope.llm.groups import compare_within_groups, connected_components, s
 from claimscope.llm.nearest_neighbours import nearest_neighbours
 from claimscope.llm.similar_texts import fewest_matches, jaccard, similar_texts
 from claimscope.llm.text import shingle_hashes
+from corpus_pipeline import drop_near_duplicates
 
 
 def components_of(ids, pairs):
@@ -81,6 +82,27 @@ def test_similar_texts_take_odd_rows(odd_documents, no_documents):
     assert similar_texts(odd_documents).count() == 10 and similar_texts(no_documents).count() == 0
 
 
+def test_null_ids_among_copies(corpus):
+    copied, near, alone = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(3, copied), (None, copied), (5, copied), (2 ** 60 + 1, copied + " more"), (None, near), (None, near),
+            (None, near + " more"), (None, alone), (None, None)]
+    found = similar_texts(corpus.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    first = [r for r in found if r.class_id == 3]
+    assert sorted(r.doc_id or 0 for r in first) == [0, 3, 5, 2 ** 60 + 1]
+    assert all(r.n_links == 3 and r.kept == (r.doc_id == 3) for r in first)
+    nameless = [r for r in found if r.class_id is None]
+    assert sorted(r.n_links for r in nameless) == [0, 0, 2, 2, 2]
+    assert len({r.row_key for r in nameless if r.kept}) == 3  # one of the near copies and the two lone rows
+
+
+def test_the_corpus_keeps_one_document_of_a_class_with_null_ids(corpus):
+    copied, alone = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    rows = [(3, copied), (None, copied), (5, copied), (None, alone), (None, alone)]
+    kept = drop_near_duplicates(corpus, corpus.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, alone), (3, copied)]
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     needed = fewest_matches(0.8, 1e-4)
     match = np.random.default_rng(0).random((20000, 192)) < 0.8 + 0.2 / 256
