@@ -103,6 +103,14 @@ def test_the_corpus_keeps_one_document_of_a_class_with_null_ids(corpus):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, alone), (3, copied)]
 
 
+def test_different_texts_that_share_an_id(corpus):
+    first, second = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    rows = [(7, first), (7, second), (8, first + " more"), (9, second + " more"), (7, first + " and more")]
+    found = similar_texts(corpus.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_links) for r in found) == [(7, 1), (7, 2), (7, 2), (8, 2), (9, 1)]
+    assert sum(r.kept for r in found) == 2
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     needed = fewest_matches(0.8, 1e-4)
     match = np.random.default_rng(0).random((20000, 192)) < 0.8 + 0.2 / 256
