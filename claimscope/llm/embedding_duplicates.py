@@ -44,8 +44,9 @@ def nearest_lattice_points(points: np.ndarray) -> np.ndarray:
     return 2 * np.where(closer[:, None], whole, half)
 
 
-def _cell_names(table: int, doubled: np.ndarray) -> np.ndarray:
-    name = np.full(len(doubled), table + 1, np.uint64)
+def _cell_names(table: int, length: int, doubled: np.ndarray) -> np.ndarray:
+    """Names that only vectors of one length share."""
+    name = mix64(np.full(len(doubled), length, np.uint64)) + np.uint64(table + 1)
     for k in range(8):
         name = mix64(name * np.uint64(31) + np.rint(doubled[:, k]).astype(np.int64).view(np.uint64))
     return name.view(np.int64)
@@ -57,12 +58,12 @@ def lattice_cells(vectors: np.ndarray, tables: int, probes: int, scale: float, s
     for table in range(tables):
         points = vectors @ draw.standard_normal((vectors.shape[1], 8)) * scale
         doubled = nearest_lattice_points(points)
-        yield _cell_names(table, doubled), True
+        yield _cell_names(table, vectors.shape[1], doubled), True
         # the nearest neighbour cells lie where the leftover points furthest
         along = (2 * points - doubled) @ STEPS.T
         order = np.argpartition(-along, probes, axis=1)[:, :probes]
         for probe in range(probes):
-            yield _cell_names(table, doubled + STEPS[order[:, probe]]), False
+            yield _cell_names(table, vectors.shape[1], doubled + STEPS[order[:, probe]]), False
 
 
 def usable(vector: Column) -> Column:
@@ -110,8 +111,6 @@ def near_duplicate_embeddings(embeddings: DataFrame, threshold: float = 0.9, tab
         return _unit(left["vector"]) @ _unit(right["vector"]).T, left["id"].to_numpy(), right["id"].to_numpy()
 
     def link(left, right):
-        if left["vector"].str.len().nunique() > 1:
-            return None
         cosine, a, b = cosines(left, right)
         return spanning_edges(a, b, *np.nonzero((cosine >= threshold) & (a[:, None] != b)))
 

@@ -170,6 +170,15 @@ def test_embedding_links_equal_brute_force(vectors):
     assert all(r.n_links == sum(i == r.vec_id for i, _ in links) for r in found)
 
 
+def test_vectors_of_other_lengths_hide_no_links(corpus):
+    draw = np.random.default_rng(9)
+    rows = [(i, draw.standard_normal(8 if i % 3 else 12).tolist(), 0) for i in range(40)]
+    rows += [(i + 100, [2.0 * x + 0.001 for x in r], 0) for i, r, _ in rows]
+    # at this scale all vectors of one length lie in one cell
+    found = near_duplicate_embeddings(corpus.createDataFrame(rows, EMBEDDING), threshold=0.999, scale=1e-6).collect()
+    assert all(r.n_links == 1 and r.component_id == r.vec_id % 100 for r in found)
+
+
 def test_neighbours_equal_brute_force(vectors):
     ids, x = _usable(vectors)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), leaf_rows=20, block_rows=50)
