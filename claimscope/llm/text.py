@@ -6,11 +6,15 @@ NumPy arrays, so the cost per character stays at a few array operations.
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+_SEPARATORS = frozenset(c for c in map(chr, range(128, 0x20000))  # no such character lies above
+                        if unicodedata.category(c)[0] in "PZ" or c.isspace())
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -35,8 +39,12 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit hash per word, in order; case and ASCII punctuation don't count."""
-    data = np.frombuffer((text or "").lower().encode("utf-8", "replace"), np.uint8)
+    """One 64-bit hash per word, in order; case and punctuation don't count."""
+    text = (text or "").lower()
+    if not text.isascii():
+        for separator in _SEPARATORS.intersection(text):
+            text = text.replace(separator, " ")
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     if not len(data):
         return np.empty(0, np.uint64)
     inside = np.zeros(len(data) + 2, np.int8)

@@ -27,6 +27,11 @@ def test_words_ignore_case_and_punctuation():
     assert len(set(word_hashes("a b ab ba aa bb a").tolist())) == 6
 
 
+def test_punctuation_and_spaces_of_any_script_separate_words():
+    plain = word_hashes("un idiot dit on à 東京 हिन्दी").tolist()
+    assert word_hashes("un «idiot»\u00a0dit—on… à\u3000東京。‘हिन्दी’").tolist() == plain and len(plain) == 7
+
+
 def test_shingles_are_distinct_word_runs():
     assert len(shingle_hashes("a b c d e f g")) == 3
     assert len(shingle_hashes("a b")) == 1
