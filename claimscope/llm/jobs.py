@@ -1,7 +1,7 @@
 """One job per corpus operator: ``(spark, folder)`` to a DataFrame of results.
 
-The folder holds the tables ``documents``, ``labels`` and ``embeddings`` as
-Parquet.  Each job applies its operator to every row and returns identifiers,
+The folder holds the tables ``documents``, ``labels``, ``benchmark`` and
+``embeddings`` as Parquet.  Each job applies its operator to every row and returns identifiers,
 scores and digests rather than the texts themselves.
 """
 
@@ -18,11 +18,14 @@ from claimscope.llm.mixing import mix_sources, tempered_weights
 from claimscope.llm.nearest_neighbours import nearest_neighbours
 from claimscope.llm.personal_data import KINDS, with_personal_data
 from claimscope.llm.quality import fit_quality_model, with_quality
+from claimscope.llm.quality_rules import basic_failure, fit_cutoffs, judge, with_measures
+from claimscope.llm.repeated_runs import with_repeated_runs
 from claimscope.llm.sharding import shard_by_size
 from claimscope.llm.similar_texts import similar_texts
+from claimscope.llm.target_resampling import draw_by_importance, fit_gains, with_importance
 from claimscope.llm.tokens import with_token_ids
 from claimscope.llm.toxicity import fit_example_index, with_toxicity
-from claimscope.session import prepare_python
+from claimscope.session import checkpointed, prepare_python
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -121,3 +124,36 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     embeddings = _table(spark, folder, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn for their likeness to the benchmark's texts."""
+    documents = _table(spark, folder, "documents")
+    gains = fit_gains(documents, _table(spark, folder, "benchmark"), width=1)
+    weighted = with_importance(documents, gains, width=1).select("doc_id", "n_words", "n_features", "weight")
+    return draw_by_importance(weighted).select(
+        "doc_id", *[F.col(c).cast("long") for c in ("n_features", "weight", "score", "rank")])
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules of its language."""
+    measured = with_measures(_table(spark, folder, "documents"))
+    measured = checkpointed(measured.drop("text", "source", "n_chars"))  # texts are read once
+    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+    cutoffs = fit_cutoffs(measured.where(~basic_failure()).join(good, "doc_id", "left_semi"), "lang")
+    return judge(measured, cutoffs, "lang").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
+
+
+def repeated_run_digests(documents: DataFrame) -> DataFrame:
+    """Number of repeated runs of every document, the longest one, and digests of all runs and of the collapsed text."""
+    prepare_python(documents.sparkSession)
+    found = with_repeated_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                         F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+                         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", (-F.col("longest.col2")).alias("start"), F.col("longest.length"),
+                        (-F.col("longest.col3")).alias("period"),
+                        F.expr("longest.length * 1000 div -longest.col3").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
