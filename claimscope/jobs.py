@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import threading
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -30,7 +31,9 @@ from claimscope.session import checkpointed, saved, work_path
 from claimscope.sources import sinks
 from claimscope.sources.schemas import SCORING_ROWS, TRAINING_ROWS
 from claimscope.sources.tables import (
+    DATES,
     Book,
+    import_table,
     read_table,
     typed_claims,
     typed_classifier_rows,
@@ -87,10 +90,23 @@ def load_fraud_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def import_csv_book(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Import a book of headed CSV files as typed tables and report what each column held.
+
+    The tables go to ``out`` as Parquet; every report runs on that folder.
+    """
+    target = out or _out(spark, data_dir, "imported")
+    reports = [import_table(spark, f"{data_dir.rstrip('/')}/{name}.csv", name, f"{target}/{name}.parquet") for name in DATES]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def load_classifier_rows(spark: SparkSession, data_dir: str, fmt: str = "parquet",
                          table: str = "training_rows") -> DataFrame:
-    """Typed case rows with strictly parsed dates; an unparsable date fails the job."""
-    df = typed_classifier_rows(Book(spark, data_dir, fmt).raw(table))
+    """Typed case rows with strictly parsed dates; an unparsable date fails the job.
+
+    In delimited files only an empty unquoted field is missing: ``NA`` is no date.
+    """
+    df = typed_classifier_rows(Book(spark, data_dir, fmt, missing=("",)).raw(table))
     path = _out(spark, data_dir, "typed", table)
     sinks.write_table(df, path)
     return spark.read.parquet(path)

@@ -8,63 +8,84 @@ is dropped, merged or trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegralType, StringType, StructField, StructType
 
 from claimscope.functions.columns import iso_date, nan_to_null, strict_iso_date
+from claimscope.sources.delimited import MISSING_TEXTS, read_delimited
 from claimscope.sources.schemas import BOOK_SCHEMAS
 
+def fitted(text: Column, kind: DataType) -> Column:
+    """Text as a value of a type, NULL where it doesn't fit.
 
-# Texts that count as missing in delimited files: what pandas' reader takes by default.
-MISSING_TEXTS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-                 "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+    Numbers have no spaces around them, money no more decimals than its type,
+    and truth values are ``true`` or ``false`` in any case.
+    """
+    if isinstance(kind, StringType):
+        return text
+    if isinstance(kind, DateType):
+        return iso_date(text)
+    if isinstance(kind, BooleanType):
+        return F.when(F.lower(text).isin("true", "false"), F.lower(text) == "true")
+    value = text.try_cast(kind)
+    exact = text.try_cast("decimal(38,18)") == value if isinstance(kind, (DecimalType, IntegralType)) else F.lit(True)
+    return F.when(text.rlike(r"\A\S+\z") & exact, value)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                missing: tuple[str, ...] = MISSING_TEXTS) -> DataFrame:
     """Read one table with a declared schema; a missing path or column raises.
 
-    Delimited files (``csv``, ``tsv``) must carry a header with the schema's
-    names in its order, and their ``missing`` texts become NULL.
+    Delimited files (``csv``, ``tsv``) carry a header with the schema's names in
+    any order.  Their unquoted ``missing`` texts become NULL, and so does text
+    that doesn't fit its column.  Dates that Parquet files hold as such come as text.
     """
-    reader = spark.read.schema(schema)
     if fmt == "parquet":
-        absent = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+        stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+        absent = set(schema.fieldNames()) - set(stored)
         if absent:
             raise ValueError(f"{path} lacks the columns {', '.join(sorted(absent))}")
-        return reader.parquet(path)
-    if fmt not in ("csv", "tsv"):
+        dated = {f.name for f in schema if isinstance(f.dataType, StringType) and isinstance(stored[f.name], DateType)}
+        rows = spark.read.schema(StructType([StructField(f.name, stored[f.name] if f.name in dated else f.dataType) for f in schema])).parquet(path)
+        return rows.withColumns({c: F.col(c).cast("string") for c in dated}) if dated else rows
+    separators = {"csv": ",", "tsv": "\t"}
+    if fmt not in separators:
         raise ValueError(f"unknown format {fmt!r}")
-    # without enforceSchema=False, Spark takes columns by position whatever the header says
-    rows = (reader.csv(path, header=True, enforceSchema=False, escape='"') if fmt == "csv"
-            else reader.csv(path, header=True, enforceSchema=False, sep="\t"))
-    texts = [f.name for f in schema if isinstance(f.dataType, StringType)]
-    return rows.withColumns({c: F.when(~F.col(c).isin(*missing), F.col(c)) for c in texts})
+    texts = read_delimited(spark, path, schema.fieldNames(), separators[fmt], missing)
+    return texts.select(*[fitted(F.col(f.name), f.dataType).alias(f.name) for f in schema])
 
 
-def book_table(spark: SparkSession, data_dir: str, name: str,
-               fmt: str = "parquet") -> DataFrame:
+def book_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
+               missing: tuple[str, ...] = MISSING_TEXTS) -> DataFrame:
     """Read ``<data_dir>/<name>.<fmt>`` with the table's declared schema."""
     suffix = {"parquet": "parquet", "csv": "csv", "tsv": "tsv"}[fmt]
     return read_table(spark, f"{data_dir.rstrip('/')}/{name}.{suffix}",
-                      BOOK_SCHEMAS[name], fmt)
+                      BOOK_SCHEMAS[name], fmt, missing)
 
 
 class Book:
-    """The raw tables of one insurance book stored under a folder."""
+    """The raw tables of one insurance book stored under a folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    Delimited files are read once, whichever reports use them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet",
+                 missing: tuple[str, ...] = MISSING_TEXTS):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self.missing = missing
+        self._read: dict[str, DataFrame] = {}
 
     def stored(self, name: str) -> DataFrame:
         """A Parquet table as it is stored: its own columns, order and types."""
         return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{name}.parquet")
 
     def raw(self, name: str) -> DataFrame:
-        return book_table(self.spark, self.data_dir, name, self.fmt)
+        if name not in self._read:
+            self._read[name] = book_table(self.spark, self.data_dir, name, self.fmt, self.missing)
+        return self._read[name]
 
     @property
     def customers(self) -> DataFrame:
@@ -133,3 +154,26 @@ def typed_classifier_rows(rows: DataFrame) -> DataFrame:
     if "C" in rows.columns:
         cols.append(F.col("C").cast("int").alias("C"))
     return rows.select(*cols)
+
+
+# Date columns of the book's tables, which arrive as text.
+DATES = {"customers": "registration_date", "policies": "start_date", "claims": "claim_date", "fraud_detection": "detection_date"}
+
+
+def import_table(spark: SparkSession, path: str, name: str, target: str) -> DataFrame:
+    """Write a delimited book table with its real types and report what each column held.
+
+    One row per column: fields that are ``missing``, ``invalid`` (text that doesn't fit
+    the type) and ``valid``.  The written table has NULL for the first two.  The
+    counts are taken while the table is written, so the file is read once.
+    """
+    fields = [StructField(f.name, DateType()) if f.name == DATES[name] else f for f in BOOK_SCHEMAS[name]]
+    texts = read_delimited(spark, path, [f.name for f in fields])
+    both = texts.select(*texts.columns, *[fitted(F.col(f.name), f.dataType).alias(f"typed_{f.name}") for f in fields])
+    seen = Observation()
+    (both.observe(seen, F.count("*").alias("rows"), *[F.count(c).alias(c) for c in both.columns])
+     .select(*[F.col(f"typed_{f.name}").alias(f.name) for f in fields]).write.mode("overwrite").parquet(target))
+    counts = seen.get
+    report = [(name, f.name, counts["rows"], counts["rows"] - counts[f.name], counts[f.name] - counts[f"typed_{f.name}"],
+               counts[f"typed_{f.name}"]) for f in fields]
+    return spark.createDataFrame(report, "table_name string, column_name string, rows long, missing long, invalid long, valid long")
