@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators import profiling
+from claimscope.operators.drift import distribution_drift
+from claimscope.plans import actuarial, investigation
 from claimscope.plans import claims as claim_plans
 from claimscope.plans import classifier as clf
 from claimscope.plans import customers as cust
@@ -456,8 +458,68 @@ def claims_reserve_estimate(spark: SparkSession, data_dir: str, year: int = YEAR
     return reviews.claims_reserve_estimate(b.policies, b.claims, year)
 
 
+# ---------------------------------------------------------------- investigation
+
+def claim_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each claim is fraud, learned from the checked claims of other folds."""
+    b = _book(spark, data_dir)
+    return investigation.claim_fraud_scores(b.claims, b.policies, b.customers, b.fraud_detection)
+
+
+def claim_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three or more claims of a customer with gaps of at most 30 days."""
+    b = _book(spark, data_dir)
+    return investigation.claim_bursts(b.claims, b.policies, b.fraud_detection)
+
+
+def likely_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of one age and city whose names differ by a typing error at most."""
+    return investigation.likely_duplicate_customers(_book(spark, data_dir).customers)
+
+
+# ---------------------------------------------------------------- actuarial
+
+def time_to_first_claim(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Share of policies still without a claim, by policy type and days since their start."""
+    b = _book(spark, data_dir)
+    return actuarial.time_to_first_claim(b.policies, b.claims, as_of)
+
+
+def expected_claim_frequency(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Claims of each policy against those expected of its type, age group and start year."""
+    b = _book(spark, data_dir)
+    return actuarial.expected_claim_frequency(b.policies, b.customers, b.claims, as_of)
+
+
+def stabilised_loss_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss ratio per city and policy type, drawn towards the book's where a group is small."""
+    b = _book(spark, data_dir)
+    return actuarial.stabilised_loss_ratios(b.customers, b.policies, b.claims)
+
+
+def claims_reserve_range(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """The claims reserve per start year and in all, with its 5th and 95th percentile by chance."""
+    b = _book(spark, data_dir)
+    return actuarial.claims_reserve_range(b.policies, b.claims, year)
+
+
 # ---------------------------------------------------------------- data quality
 
+def repaired_claims(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Claims without a policy given back to the one whose number they carry; also written as a claims table."""
+    b = _book(spark, data_dir)
+    repaired = checkpointed(qa.repaired_claims(b.claims, b.policies))
+    sinks.write_table(repaired.select(*b.claims.columns), out or _out(spark, data_dir, "repaired", "claims.parquet"))
+    return repaired.select("claim_id", "stored_policy_id", "policy_id", "outcome")
+
+
+def scoring_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the scoring rows has moved from the training rows."""
+    b = _book(spark, data_dir)
+    drift = distribution_drift(b.stored("training_rows"), b.stored("scoring_rows"), dates=("F15", "F16"), but=(clf.ID,))
+    return drift.withColumnsRenamed({"missing_first": "missing_training", "missing_second": "missing_scoring"})
+
+
 def claim_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim rows per status text."""
     return qa.claim_status_counts(_book(spark, data_dir).claims)

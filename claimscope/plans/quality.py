@@ -12,14 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import iso_date
+from claimscope.session import checkpointed
+from claimscope.sources.tables import DATES
 
-# (table, date column) pairs of the raw book
-DATE_COLUMNS = (
-    ("customers", "registration_date"),
-    ("policies", "start_date"),
-    ("claims", "claim_date"),
-    ("fraud_detection", "detection_date"),
-)
+DATE_COLUMNS = tuple(DATES.items())
 
 
 def claim_status_counts(claims: DataFrame) -> DataFrame:
@@ -104,3 +100,21 @@ def date_quality_report(tables: dict, quarantine_dir: str | None = None) -> Data
                 f"{quarantine_dir.rstrip('/')}/{name}")
         parts.append(date_quality(df, name, column))
     return reduce(DataFrame.unionByName, parts)
+
+
+def repaired_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Claims with ``stored_policy_id`` and ``outcome``: a lost claim goes to the policy whose number it carries.
+
+    A claim whose policy exists is ``kept`` as it is, even if the numbers disagree.
+    Others are ``repaired`` if exactly one policy has their number, else
+    ``unresolved``.  Only lost claims are compared by number.
+    """
+    known = policies.select("policy_id").distinct().withColumn("known", F.lit(True))
+    marked = checkpointed(claims.join(known, "policy_id", "left").withColumn("stored_policy_id", F.col("policy_id")))
+    numbers = (policies.where("policy_number IS NOT NULL").groupBy("policy_number")
+               .agg(F.min("policy_id").alias("found"), F.count("*").alias("n")).where("n = 1").drop("n"))
+    lost = marked.where("known IS NULL").join(numbers, "policy_number", "left").withColumns({
+        "policy_id": F.coalesce("found", "policy_id"),
+        "outcome": F.when(F.col("found").isNotNull(), "repaired").otherwise("unresolved")})
+    columns = [*claims.columns, "stored_policy_id", "outcome"]
+    return marked.where("known").withColumn("outcome", F.lit("kept")).select(*columns).unionByName(lost.select(*columns))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import blank_to, iso_date
@@ -16,6 +16,11 @@ REASONS = (claim_plans.REASON_HISTORY, claim_plans.REASON_COVERAGE, claim_plans.
            claim_plans.REASON_OUTLIER, claim_plans.NORMAL)
 
 
+def city_key(city: str) -> Column:
+    """A city without regard to case and edge spaces; NULL for a blank one."""
+    return F.nullif(F.upper(F.trim(city)), F.lit(""))
+
+
 def fraud_rate_by_city(customers: DataFrame, policies: DataFrame, claims: DataFrame, fraud: DataFrame) -> DataFrame:
     """Claim rows, confirmed fraud rows and their ratio per customer city.
 
@@ -28,9 +33,8 @@ def fraud_rate_by_city(customers: DataFrame, policies: DataFrame, claims: DataFr
                   .join(confirmed, "claim_id", "left").groupBy("policy_id")
                   .agg(F.sum("copies").alias("claim_rows"),
                        F.sum(F.col("copies") * F.coalesce("frauds", F.lit(0))).alias("fraud_rows")))
-    city = F.nullif(F.upper(F.trim("city")), F.lit(""))
     return (per_policy.join(policies.select("policy_id", "customer_id"), "policy_id")
-            .join(customers.select("customer_id", city.alias("city")), "customer_id").groupBy("city")
+            .join(customers.select("customer_id", city_key("city").alias("city")), "customer_id").groupBy("city")
             .agg(F.sum("claim_rows").alias("claim_rows"), F.sum("fraud_rows").alias("fraud_rows"))
             .withColumn("fraud_rate", F.col("fraud_rows") / F.col("claim_rows")))
 
@@ -114,18 +118,24 @@ def segment_moves(before: DataFrame, after: DataFrame, insured: DataFrame) -> Da
                     "risk_before", "risk_after"))
 
 
+def claims_by_start_year(policies: DataFrame, claims: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """Policies started up to ``year``, and their claims up to then summed per policy and lag in years."""
+    started = policies.select("policy_id", F.year(iso_date("start_date")).alias("start_year")).where(F.col("start_year") <= year)
+    dated = (claims.dropDuplicates(["claim_id"]).select(
+        "policy_id", F.year(iso_date("claim_date")).alias("claim_year"), "claim_amount").where(F.col("claim_year") <= year)
+        .groupBy("policy_id", "claim_year").agg(F.sum("claim_amount").alias("amount")))
+    lag = F.greatest(F.col("claim_year") - F.col("start_year"), F.lit(0))
+    return started, started.join(dated, "policy_id").select("policy_id", "start_year", lag.alias("lag"), "amount")
+
+
 def claims_reserve_estimate(policies: DataFrame, claims: DataFrame, year: int = 2024) -> DataFrame:
     """Claims still to come per start year of the policies, by the chain-ladder method.
 
     A start year's claims are summed by their lag in years.  How the total of
     older start years grew from one lag to the next is applied to younger ones.
     """
-    started = policies.select("policy_id", F.year(iso_date("start_date")).alias("start_year")).where(F.col("start_year") <= year)
-    dated = (claims.dropDuplicates(["claim_id"]).select(
-        "policy_id", F.year(iso_date("claim_date")).alias("claim_year"), "claim_amount").where(F.col("claim_year") <= year)
-        .groupBy("policy_id", "claim_year").agg(F.sum("claim_amount").alias("amount")))
-    lag = F.greatest(F.col("claim_year") - F.col("start_year"), F.lit(0))
-    paid = started.join(dated, "policy_id").groupBy("start_year", lag.alias("lag")).agg(F.sum("amount").alias("amount"))
+    started, by_policy = claims_by_start_year(policies, claims, year)
+    paid = by_policy.groupBy("start_year", "lag").agg(F.sum("amount").alias("amount"))
     cohorts = started.groupBy("start_year").agg(F.count("*").alias("policies"))
     # from here on there is one row per start year and lag
     known = cohorts.withColumn("lag", F.explode(F.sequence(F.lit(0), year - F.col("start_year"))))

@@ -21,6 +21,7 @@ from claimscope.sources.tables import Book
 from claimscope.streaming import incremental as inc
 
 YEAR = 2024
+ALERTS = "customer_id long, claim_id long, claim_date date, recent_claims long, recent_amount decimal(38,2), batch int"
 
 
 def _base(spark: SparkSession, path: str, job: str) -> str:
@@ -65,3 +66,23 @@ def claim_anomaly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book(spark, data_dir)
     return _current(spark, data_dir, "claims", "claim_anomaly",
                     lambda claims: claim_anomaly_report(claims.drop("batch"), book.policies, book.customers))
+
+
+def claim_size_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling twelve-month quartiles of claim amounts per policy type, kept current while claims stream in.
+
+    Every batch leaves one small sketch per policy type and month; old claims are never read again.
+    """
+    policies = Book(spark, data_dir).policies
+    return _current(spark, data_dir, "claims", "claim_size_trend", inc.rolling_quartiles,
+                    lambda arrived: inc.amount_sketches(arrived, policies))
+
+
+def claim_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims that are their customer's third or later within 30 days, raised while claims stream in."""
+    path = f"{data_dir.rstrip('/')}/claims.parquet"
+    base = _base(spark, path, "claim_burst_alerts")
+    inc.raise_burst_alerts(inc.table_stream(spark, path, "claims"), Book(spark, data_dir).policies, base, f"{base}/progress")
+    rows = checkpointed(inc.current_alerts(spark.read.schema(ALERTS).parquet(f"{base}/alerts")))
+    rows.write.mode("overwrite").parquet(f"{base}/result")
+    return rows

@@ -58,6 +58,59 @@ def test_streams_equal_batch_jobs_and_read_only_what_is_new(spark, growing_book,
         deliver()
 
 
+def _dated_claims(spark, folder):
+    """Each claim row with a real date and a known policy, as (claim, customer, type, date, amount)."""
+    book = Book(spark, folder)
+    held = {r.policy_id: r for r in book.policies.collect()}
+    rows = [(r, held[r.policy_id]) for r in typed_claims(book.claims).collect() if r.claim_date and r.policy_id in held]
+    return [(c.claim_id, p.customer_id, p.policy_type, c.claim_date, c.claim_amount) for c, p in rows]
+
+
+def test_burst_alerts_follow_late_claims(spark, growing_book):
+    folder, deliver = growing_book
+    for _ in range(2):
+        got = {r.claim_id: tuple(r) for r in stream_jobs.claim_burst_alerts(spark, folder).collect()}
+        claims = sorted({c for c in _dated_claims(spark, folder) if c[1] is not None}, key=str)
+        expected = {}
+        for claim, customer, _, date, _ in claims:
+            near = [c for c in claims if c[1] == customer and 0 <= (date - c[3]).days < 30]
+            if len(near) >= 3:
+                amounts = [c[4] for c in near if c[4] is not None]
+                expected[claim] = (customer, claim, date, len(near), sum(amounts) if amounts else None)
+        assert got == expected and got
+        deliver()
+
+
+def test_size_trend_has_quartiles_of_the_last_twelve_months(spark, growing_book):
+    folder, deliver = growing_book
+    for _ in range(2):
+        rows = stream_jobs.claim_size_trend(spark, folder).collect()
+        claims = [(c[2], 12 * c[3].year + c[3].month - 1, float(c[4])) for c in _dated_claims(spark, folder) if c[4] is not None]
+        assert {(r.policy_type, r.month_year) for r in rows} == {(t, f"{m // 12:04d}-{m % 12 + 1:02d}") for t, m, _ in claims}
+        for r in rows:
+            month = 12 * int(r.month_year[:4]) + int(r.month_year[5:]) - 1
+            window = sorted(a for t, m, a in claims if t == r.policy_type and 0 <= month - m < 12)
+            assert r.claims == len(window) and r.q1 <= r.median <= r.q3
+            for share, value in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+                first, last = window.index(value) + 1, len(window) - window[::-1].index(value)
+                slack = 0.01 * len(window) + 1
+                assert first - slack <= share * len(window) <= last + slack
+        deliver()
+
+
+def test_streams_take_files_dated_long_before_the_newest(spark, tmp_path):
+    source, folder = Book(spark, book_dir("sf0.001")), str(tmp_path)
+    for name in ("customers", "policies"):
+        source.raw(name).write.parquet(f"{folder}/{name}.parquet")
+    source.claims.where("claim_id % 2 = 0").write.parquet(f"{folder}/claims.parquet")
+    stream_jobs.claim_intake_upsert(spark, folder)
+    before = set((tmp_path / "claims.parquet").glob("*.parquet"))
+    source.claims.where("claim_id % 2 = 1").write.mode("append").parquet(f"{folder}/claims.parquet")
+    for late in set((tmp_path / "claims.parquet").glob("*.parquet")) - before:
+        os.utime(late, (late.stat().st_mtime - 40 * 86400,) * 2)
+    assert stream_jobs.claim_intake_upsert(spark, folder).count() == source.claims.select("claim_id").distinct().count()
+
+
 def test_csv_report_round_trip_keeps_quotes_nulls_and_types(spark):
     # invented rows with awkward text for the round trip
     rows = [(1, 'He said "hi", then left', True, None, Decimal("-1.50")),
