@@ -29,7 +29,7 @@ from claimscope.plans import fraud as fr
 from claimscope.plans import quality as qa
 from claimscope.plans import reports as rep
 from claimscope.plans import reviews
-from claimscope.session import checkpointed, saved, work_path
+from claimscope.session import checkpointed, work_path
 from claimscope.sources import sinks
 from claimscope.sources.schemas import SCORING_ROWS, TRAINING_ROWS
 from claimscope.sources.tables import (
@@ -234,44 +234,46 @@ def fraud_check_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- claim scoring
 
-def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim row with policy and customer attached, gaps filled, dates parsed."""
     b = _book(spark, data_dir)
     return claim_plans.enriched_claims(b.claims, b.policies, b.customers)
 
 
-def enriched_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every claim row with policy and customer attached, gaps filled, dates parsed."""
-    return _enriched(spark, data_dir)
+def _joined_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims with their policy: scores need no customer column."""
+    b = _book(spark, data_dir)
+    return claim_plans.claims_with_policy(b.claims, b.policies)
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and outlier fences of claim amounts per policy type."""
-    return claim_plans.iqr_fences(_enriched(spark, data_dir))
+    return claim_plans.saved_fences(checkpointed(_joined_claims(spark, data_dir)))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim rows flagged outside their policy type's fences."""
-    e = _enriched(spark, data_dir)
-    return claim_plans.flag_outliers(e, claim_plans.iqr_fences(e)).select(
+    joined = checkpointed(_joined_claims(spark, data_dir))
+    return claim_plans.flag_outliers(joined, claim_plans.saved_fences(joined)).select(
         "claim_id", "policy_type", "claim_amount", "is_outlier")
 
 
 def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier flags from sketch quartiles, one aggregation pass."""
-    e = _enriched(spark, data_dir)
-    return claim_plans.flag_outliers(e, claim_plans.iqr_fences(e, exact=False)).select(
+    joined = checkpointed(_joined_claims(spark, data_dir))
+    return claim_plans.flag_outliers(joined, claim_plans.saved_fences(joined, exact=False)).select(
         "claim_id", "policy_type", "is_outlier")
 
 
 def coverage_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim amount against coverage, capped at 50."""
-    return claim_plans.coverage_columns(_enriched(spark, data_dir)).select(
+    return claim_plans.coverage_columns(_joined_claims(spark, data_dir)).select(
         "claim_id", "coverage_ratio", "score_coverage")
 
 
 def early_claim_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """30 points for claims within 30 days of the policy start."""
-    return claim_plans.timing_columns(_enriched(spark, data_dir)).select(
+    return claim_plans.timing_columns(_joined_claims(spark, data_dir)).select(
         "claim_id", "days_since_start", "score_timing")
 
 
@@ -279,21 +281,14 @@ def claim_history_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """5 points per further claim row of the same customer, at most 20."""
     b = _book(spark, data_dir)
     counts = claim_plans.customer_claim_counts_by_policy(b.claims, b.policies)
-    return claim_plans.history_columns(_enriched(spark, data_dir), counts=counts).select(
+    return claim_plans.history_columns(_joined_claims(spark, data_dir), counts=counts).select(
         "claim_id", "customer_id", F.col("customer_claims").cast("long"), "score_history")
 
 
 def _scored(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Every claim row with its scores.
-
-    Claims meet their policies once; the joined rows are checkpointed, and the
-    statistics per policy type are saved as a table of a few rows, which Spark
-    sends to the claims instead of shuffling them by type.
-    """
+    """Every claim row with its scores."""
     b = _book(spark, data_dir, fmt)
-    joined = checkpointed(claim_plans.claims_with_policy(b.claims, b.policies))
-    fences = saved(claim_plans.iqr_fences(joined, brackets=saved(claim_plans.amount_brackets(joined))))
-    return claim_plans.score_joined_claims(joined, fences)
+    return claim_plans.score_claims(b.claims, b.policies)
 
 
 def anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

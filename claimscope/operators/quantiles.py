@@ -1,23 +1,20 @@
-"""Per-group quantiles that scale to groups of any size.
-
-``exact_group_quantiles`` returns the linearly interpolated quantile (the
-position ``(n - 1) * p`` between order statistics, as pandas and DuckDB's
-``quantile_cont`` define it) without gathering a group's values in one task:
-
-1. One aggregation finds each group's size and approximate values a few
-   thousandths of a rank on either side of every wanted probability
-   (``percentile_approx``, whose rank error is bounded by ``n / accuracy``).
-2. A second pass tags each row as below, inside or above each bracket and
-   counts per group: rows inside collapse to ``(value, count)`` pairs, rows
-   outside to one count with the value next to the bracket, so even a group
-   that holds a third of the table contributes only a few distinct values per
-   bracket, combined map-side.
-3. A running count over those few pairs (below-count first) locates the two
-   order statistics around the wanted position, which are interpolated.
+"""Quantiles that scale to groups and tables of any size.
+
+Exact quantiles are linearly interpolated (the position ``(n - 1) * p`` between
+order statistics, as pandas and DuckDB's ``quantile_cont`` define it) without
+gathering a group's values in one task:
+
+1. One aggregation finds sizes and approximate values a few thousandths of a
+   rank on either side of every wanted probability (``percentile_approx``, whose
+   rank error is bounded by ``n / accuracy``).
+2. One aggregation counts, for each of these brackets, the rows below it and on
+   its two borders, with the nearest value outside.  Only the few rows strictly
+   inside a bracket are taken out and counted by value.
+3. A running count over those few values locates the two order statistics
+   around the wanted position, which are interpolated.
 
 The brackets are three times as wide as the sketch's error, so a wanted order
 statistic lies inside or, in small groups, right beside its bracket.
-Everything is one lazy plan.
 """
 
 from __future__ import annotations
@@ -64,70 +61,85 @@ def exact_group_quantiles(df: DataFrame, keys, value: str, probs, accuracy: int
     gkeys = [f"_g{j}" for j in range(len(keys))]
     probs = [float(p) for p in probs]
     m = len(probs)
-
     data = (df.select(*[F.col(k).alias(g) for k, g in zip(keys, gkeys)],
                       F.col(value).cast("double").alias("_v"))
             .where(F.col("_v").isNotNull()))
-
-    # 1. group sizes and brackets around each wanted position
     if brackets is None:
         brackets = quantile_brackets(df, keys, value, probs, accuracy, margin)
     sketch = brackets.select(*[F.col(k).alias(g) for k, g in zip(keys, gkeys)], "n", F.col("brackets").alias("_b"))
-    pos_cols = []
-    for i, p in enumerate(probs):
-        h = (F.col("n") - 1).cast("double") * F.lit(p)
-        pos_cols += [F.col("_b")[i].alias(f"_lo{i}"), F.col("_b")[m + i].alias(f"_hi{i}"),
-                     F.floor(h).cast("long").alias(f"_k{i}"),
-                     (h - F.floor(h)).alias(f"_f{i}")]
-    placed = sketch.select(*gkeys, "n", *pos_cols)
-
-    # 2. one pass: each row falls below, inside or above each bracket; rows
-    #    outside collapse to one count and their value nearest to the bracket,
-    #    rows inside to (value, count)
-    bounds = placed.select(*gkeys, *[f"_lo{i}" for i in range(m)], *[f"_hi{i}" for i in range(m)])
-    joined = _join_keys(data, bounds, gkeys)
-    side = [F.when(F.col("_v") < F.col(f"_lo{i}"), F.lit(0))
-            .when(F.col("_v") > F.col(f"_hi{i}"), F.lit(2)).otherwise(F.lit(1)) for i in range(m)]
-    tagged = joined.select(*gkeys, F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_p"), side[i].alias("_side"),
-                 F.when(side[i] == 1, F.col("_v")).alias("_inside"), F.col("_v"))
-        for i in range(m)])))
-    nearest = F.when(F.col("_side") == 0, F.max("_v")).otherwise(F.min("_v"))
-    counted = (tagged.groupBy(*gkeys, "_p", "_side", "_inside")
-               .agg(F.count(F.lit(1)).alias("_c"), nearest.alias("_w")))
-    w = Window.partitionBy(*gkeys, "_p").orderBy("_side", "_w")
-    ranked = counted.withColumn("_cum", F.sum("_c").over(w))
-
-    # 3. order statistics k and k + 1 of each (group, probability)
-    long_stats = placed.select(
-        *gkeys, "n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("p"), F.col(f"_k{i}").alias("k"),
-                                     F.col(f"_f{i}").alias("f"))
-                            for i in range(m)])).alias("_s")
-    ).select(*gkeys, "n", "_s.*")
-    located = _join_keys(long_stats, ranked, gkeys,
-                         extra=lambda left, right: left["p"] == right["_p"])
+    joined = _join_keys(data, sketch.select(*gkeys, "_b"), gkeys)
+    counted = _count_around(joined, gkeys, [(F.col("_v"), F.col("_b")[i], F.col("_b")[m + i]) for i in range(m)])
+    wanted = sketch.select(*gkeys, "n", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("p"), F.lit(p).alias("share")) for i, p in enumerate(probs)])).alias("_s")).select(*gkeys, "n", "_s.*")
+    found = _interpolate(wanted, counted, gkeys)
+    wide = found.groupBy(*gkeys).agg(
+        F.max("n").alias("n"),
+        *[F.max(F.when(F.col("p") == i, F.col("q"))).alias(f"q{i}") for i in range(m)])
+    return wide.select(*[F.col(g).alias(k) for g, k in zip(gkeys, keys)], "n",
+                       *[f"q{i}" for i in range(m)])
+
+
+def exact_column_quantiles(df: DataFrame, columns, probs, accuracy: int = 10_000, margin: float = 3.0) -> DataFrame:
+    """Exact interpolated quantiles of several columns: ``column`` (its position), ``n`` and ``q0``, ``q1``, ...
+
+    NULLs are ignored; a column without values has no row.  No row of the table is
+    repeated for its columns or the probabilities.
+    """
+    m, eps = len(probs), margin / accuracy
+    around = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
+    values = [F.col(c).cast("double") for c in columns]
+    sketch = df.agg(F.struct(*[F.struct(F.count(v).alias("n"), F.percentile_approx(v, around, accuracy).alias("b")).alias(f"_{i}")
+                               for i, v in enumerate(values)])).scalar()
+    targets = [(v, sketch[f"_{i}"]["b"][j], sketch[f"_{i}"]["b"][m + j]) for i, v in enumerate(values) for j in range(m)]
+    counted = _count_around(df, [], targets)
+    wanted = df.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(sketch[f"_{i}"]["n"].alias("n"), F.lit(i * m + j).alias("p"), F.lit(float(p)).alias("share"))
+        for i in range(len(values)) for j, p in enumerate(probs)]))).where("n > 0")
+    found = _interpolate(wanted, counted, [])
+    return found.groupBy(F.floor(F.col("p") / m).cast("int").alias("column")).agg(
+        F.max("n").alias("n"), *[F.max(F.when(F.col("p") % m == j, F.col("q"))).alias(f"q{j}") for j in range(m)])
+
+
+def _count_around(rows: DataFrame, gkeys: list[str], targets: list) -> DataFrame:
+    """How many values lie below, on and inside the bracket of each target, per group.
+
+    A target is a value with the two ends of its bracket.  ``_side`` is 0 for the rows
+    below, whose largest value is ``_w``, 1 for a value from end to end, and 2 for the rows
+    above, of which only the smallest counts.
+    """
+    sums, lines, inside = [], [], []
+    for i, (v, low, high) in enumerate(targets):
+        sums += [F.count_if(v < low).alias(f"_below{i}"), F.max(F.when(v < low, v)).alias(f"_under{i}"),
+                 F.count_if(v == low).alias(f"_low{i}"), F.count_if((v == high) & (low < high)).alias(f"_high{i}"),
+                 F.min(low).alias(f"_from{i}"), F.min(high).alias(f"_to{i}"), F.min(F.when(v > high, v)).alias(f"_over{i}")]
+        for side, w, c in ((0, f"_under{i}", F.col(f"_below{i}")), (1, f"_from{i}", F.col(f"_low{i}")), (1, f"_to{i}", F.col(f"_high{i}")),
+                           (2, f"_over{i}", F.when(F.col(f"_over{i}").isNotNull(), 1).otherwise(0).cast("long"))):
+            lines.append(F.struct(F.lit(i).alias("_p"), F.lit(side).alias("_side"), F.col(w).alias("_w"), c.alias("_c")))
+        inside.append(F.when((v > low) & (v < high), F.struct(F.lit(i).alias("_p"), v.alias("_w"))))
+    ends = rows.groupBy(*gkeys).agg(*sums).select(*gkeys, F.inline(F.array(*lines))).where("_c > 0")
+    between = (rows.select(*gkeys, F.inline(F.array_compact(F.array(*inside)))).groupBy(*gkeys, "_p", "_w")
+               .agg(F.count("*").alias("_c")).withColumn("_side", F.lit(1)))
+    return ends.unionByName(between)
+
+
+def _interpolate(wanted: DataFrame, counted: DataFrame, gkeys: list[str]) -> DataFrame:
+    """The quantile ``q`` of each wanted ``share`` of ``n`` values, from the counts around it."""
+    ranked = counted.withColumn("_cum", F.sum("_c").over(Window.partitionBy(*gkeys, "_p").orderBy("_side", "_w")))
+    position = (F.col("n") - 1) * F.col("share")
+    placed = wanted.withColumns({"k": F.floor(position).cast("long"), "f": position - F.floor(position)})
+    located = _join_keys(placed, ranked, gkeys, extra=lambda left, right: left["p"] == right["_p"])
     start = F.col("_cum") - F.col("_c")   # rank of the first row counted here
     end = F.col("_cum")                   # one past the last
 
     def holds(rank):
-        """Whether ``_w`` is the value of this rank: outside, only that of the row beside the bracket."""
-        return (F.when(F.col("_side") == 0, rank == end - 1).when(F.col("_side") == 2, rank == start)
-                .otherwise((start <= rank) & (rank < end)))
+        """Whether ``_w`` is the value of this rank: below the bracket, only that of the last row."""
+        return F.when(F.col("_side") == 0, rank == end - 1).otherwise((start <= rank) & (rank < end))
 
-    k1 = F.least(F.col("k") + 1, F.col("n") - 1)
-    picked = located.groupBy(*gkeys, "n", "p", "k", "f").agg(
+    next_rank = F.least(F.col("k") + 1, F.col("n") - 1)
+    picked = located.groupBy(*gkeys, "n", "p", "f").agg(
         F.min(F.when(holds(F.col("k")), F.col("_w"))).alias("_vk"),
-        F.min(F.when(holds(k1), F.col("_w"))).alias("_vk1"))
-    all_q = picked.select(*gkeys, "n", "p",
-                          (F.col("_vk") + (F.col("_vk1") - F.col("_vk")) * F.col("f")).alias("q"))
-
-    # one row per group: pivot the probabilities back into columns
-    wide = all_q.groupBy(*gkeys).agg(
-        F.max("n").alias("n"),
-        *[F.max(F.when(F.col("p") == i, F.col("q"))).alias(f"q{i}") for i in range(m)])
-    return wide.select(*[F.col(g).alias(k) for g, k in zip(gkeys, keys)], "n",
-                       *[f"q{i}" for i in range(m)])
+        F.min(F.when(holds(next_rank), F.col("_w"))).alias("_vk1"))
+    return picked.select(*gkeys, "n", "p", (F.col("_vk") + (F.col("_vk1") - F.col("_vk")) * F.col("f")).alias("q"))
 
 
 def approx_group_quantiles(df: DataFrame, keys, value: str, probs,

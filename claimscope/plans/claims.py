@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from claimscope.functions.columns import clip, iso_date
 from claimscope.operators.quantiles import approx_group_quantiles, exact_group_quantiles, quantile_brackets
+from claimscope.session import checkpointed, saved
 
 REASON_HISTORY = "Multiple claims history"
 REASON_COVERAGE = "High claim-to-coverage ratio"
@@ -182,6 +183,17 @@ def risk_column(scored: DataFrame, per_reason: int = 5) -> DataFrame:
          + F.col("reason_count") * per_reason).cast("double"))
 
 
+def joined_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Claims with their policy, joined once and checkpointed for all that is computed from them."""
+    return checkpointed(claims_with_policy(claims, policies))
+
+
+def saved_fences(joined: DataFrame, exact: bool = True) -> DataFrame:
+    """Outlier fences per policy type, a table of a few rows that Spark sends to the claims instead of shuffling them."""
+    brackets = saved(amount_brackets(joined)) if exact else None
+    return saved(iqr_fences(joined, exact=exact, brackets=brackets))
+
+
 def score_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame | None = None,
                  exact_quartiles: bool = True) -> DataFrame:
     """All per-claim scores and reasons, one row per claim row.
@@ -190,9 +202,8 @@ def score_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame |
     left join to customers cannot change any row: scoring works on claims
     joined to policies alone and skips that join.
     """
-    joined = claims_with_policy(claims, policies)
-    return score_joined_claims(joined, iqr_fences(joined, exact=exact_quartiles),
-                               customer_claim_counts_by_policy(claims, policies))
+    joined = joined_claims(claims, policies)
+    return score_joined_claims(joined, saved_fences(joined, exact_quartiles))
 
 
 def score_joined_claims(joined: DataFrame, fences: DataFrame, counts: DataFrame | None = None) -> DataFrame:

@@ -85,14 +85,19 @@ def high_risk_customer_review(top: DataFrame, policies: DataFrame, scored: DataF
     ``top`` holds those customers' ids and ``risk_rank``.  A policy without
     claims and a customer without policies keep one row.
     """
-    held = F.broadcast(top).join(policies.select(
-        "customer_id", "policy_id", "policy_type", F.col("status").alias("policy_status")), "customer_id", "left")
-    scores = scored.groupBy("claim_id").agg(F.max("risk_score").alias("claim_risk_score"),
-                                            F.max("anomaly_reasons").alias("anomaly_reasons"))
-    checks = fraud.groupBy("claim_id").agg(F.count("*").alias("checks"), F.count_if("is_fraudulent").alias("frauds"))
-    history = claims.select("claim_id", "policy_id", iso_date("claim_date").alias("claim_date"), "claim_amount",
-                            F.col("status").alias("claim_status")).dropDuplicates(["claim_id", "policy_id"])
-    return (held.join(history, "policy_id", "left").join(scores, "claim_id", "left").join(checks, "claim_id", "left")
+    # the few customers' policies first, then the claims of these policies, then the checks of these claims
+    held = checkpointed(policies.join(F.broadcast(top), "customer_id").select(
+        "risk_rank", "customer_id", "policy_id", "policy_type", F.col("status").alias("policy_status")))
+    history = checkpointed(claims.select("claim_id", "policy_id", iso_date("claim_date").alias("claim_date"), "claim_amount",
+                                         F.col("status").alias("claim_status"))
+                           .join(held.select("policy_id"), "policy_id", "left_semi").dropDuplicates(["claim_id", "policy_id"]))
+    theirs = history.select("claim_id").distinct()
+    scores = scored.join(theirs, "claim_id", "left_semi").groupBy("claim_id").agg(
+        F.max("risk_score").alias("claim_risk_score"), F.max("anomaly_reasons").alias("anomaly_reasons"))
+    checks = fraud.join(theirs, "claim_id", "left_semi").groupBy("claim_id").agg(
+        F.count("*").alias("checks"), F.count_if("is_fraudulent").alias("frauds"))
+    return (top.join(held.drop("risk_rank"), "customer_id", "left").join(history, "policy_id", "left")
+            .join(scores, "claim_id", "left").join(checks, "claim_id", "left")
             .select("risk_rank", "customer_id", "policy_id", "policy_type", "policy_status", "claim_id", "claim_date",
                     "claim_amount", "claim_status", "claim_risk_score", "anomaly_reasons",
                     F.coalesce("checks", F.lit(0)).alias("checks"), F.coalesce("frauds", F.lit(0)).alias("frauds")))
