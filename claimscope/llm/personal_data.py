@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
@@ -18,15 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LETTERS, DIGITS = string.ascii_letters, string.digits
+NAME = LETTERS + DIGITS + "._%+-"  # before an email's at-sign
 
 # For each kind found by shape: the characters a match may hold, its form, and
 # the digits or parts it needs.
 SHAPES = {
-    "email": (LETTERS + DIGITS + "._%+-@", re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")),
+    "email": (NAME + "@", re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")),
     "ip": (DIGITS + ".", re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")),
     "card": (DIGITS + " -", re.compile(r"[0-9]([\x20-]?[0-9])+")),
     "phone": (DIGITS + "+ ().-", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")),
 }
+# The same search for IPs, written so that no number is tried again from its middle.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 RUNS = {kind: re.compile(f"[{re.escape(chars)}]+") for kind, (chars, _) in SHAPES.items()}
 BACK = {kind: frozenset(chars) for kind, (chars, _) in SHAPES.items()}
 
@@ -35,7 +40,9 @@ SCHEMES = ("mailto:", "tel:", "sip:", "skype:", "://")
 ADDRESS = re.compile(r"(?:mailto|tel|sip|skype):[^\s<>\"']*[\w+]|[a-z][a-z0-9+.-]*://[^\s/@<>\"']+@[^\s<>\"']*\w", re.I)
 # Words that announce an account identifier, and what may follow them.
 CUES = ("iban", "account", "acct", "passport", "ssn", "token", "password", "api_key", "apikey", "secret")
-ACCOUNT = re.compile(r"\s*(?:no\.?|number|nr\.?|id)?\s*[:=#]?\s*[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,}(?: [A-Z0-9]{2,4}(?![a-z]))*)", re.I)
+INTRODUCTION = r"\s*+(?:no\.?|number|nr\.?|id)?\s*+[:=#]?\s*+[\"']?"
+ACCOUNT = re.compile(INTRODUCTION + r"([A-Za-z0-9][A-Za-z0-9_-]{5,}(?: [A-Z0-9]{2,4}(?![a-z0-9]))*)", re.I)
+INTRODUCTION = re.compile(INTRODUCTION, re.I)
 KINDS = ("email", "ip", "card", "phone", "address", "account")
 
 
@@ -50,7 +57,8 @@ def luhn(digits: str) -> bool:
 
 def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        parts = [part.lstrip("0") for part in found.split(".")]
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     if kind in ("card", "phone"):
         digits = "".join(c for c in found if c in DIGITS)
         return 13 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
@@ -87,12 +95,50 @@ def _address(text: str, anchor: int, stop: int) -> tuple[int, int] | None:
     return found.span() if found and found.end() > stop else None
 
 
-def _account(text: str, anchor: int, stop: int) -> tuple[int, int] | None:
-    if anchor and text[anchor - 1].isalpha():
+def _emails(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Emails of one run, from each at-sign outwards: the name ends at the sign before, the domain at the next."""
+    at = text.find("@", start, end)
+    while at >= 0:
+        name = at - len(text[start:at]) + len(text[start:at].rstrip(NAME))
+        domain = DOMAIN.match(text, at + 1, end)
+        if name < at and domain:
+            yield name, domain.end()
+            start = domain.end()
+        else:
+            start = at + 1
+        at = text.find("@", start, end)
+
+
+def _matches(kind: str, text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """What a search of the run for the kind's form finds, in time proportional to its length."""
+    if kind == "email":
+        return _emails(text, start, end)
+    return (m.span() for m in (IP if kind == "ip" else SHAPES[kind][1]).finditer(text, start, end))
+
+
+class _Accounts:
+    """Account identifiers after a cue.
+
+    Many cues may stand in one long word; once that has too few digits, no later
+    part of it is read again.
+    """
+
+    def __init__(self, text: str):
+        self.text, self.barren = text, (0, 0)
+
+    def after(self, anchor: int, stop: int) -> tuple[int, int] | None:
+        if anchor and self.text[anchor - 1].isalpha():
+            return None
+        if self.barren[0] <= stop and INTRODUCTION.match(self.text, stop).end() < self.barren[1]:
+            return None
+        found = ACCOUNT.match(self.text, stop)
+        if not found:
+            return None
+        # an identifier holds digits; a plain word after the cue is prose
+        if sum(found[1].count(d) for d in DIGITS) >= 4:
+            return found.span(1)
+        self.barren = found.span(1)
         return None
-    found = ACCOUNT.match(text, stop)
-    # an identifier holds digits; a plain word after the cue is prose
-    return found.span(1) if found and sum(c in DIGITS for c in found[1]) >= 4 else None
 
 
 def find_personal_data(text: str | None) -> dict[str, list[tuple[int, int]]]:
@@ -105,6 +151,7 @@ def find_personal_data(text: str | None) -> dict[str, list[tuple[int, int]]]:
     if not text:
         return spans
     done = dict.fromkeys(KINDS, 0)
+    accounts = _Accounts(text)
     for last, (kind, length) in ANCHORS.iter(text):
         anchor = last + 1 - length
         if anchor < done[kind]:
@@ -115,9 +162,9 @@ def find_personal_data(text: str | None) -> dict[str, list[tuple[int, int]]]:
                 start -= 1
             run = RUNS[kind].match(text, start)
             done[kind] = run.end()
-            spans[kind] += [m.span() for m in SHAPES[kind][1].finditer(text, start, run.end()) if _valid(kind, m[0])]
+            spans[kind] += [(a, b) for a, b in _matches(kind, text, start, run.end()) if _valid(kind, text[a:b])]
         else:
-            found = (_address if kind == "address" else _account)(text, anchor, last + 1)
+            found = _address(text, anchor, last + 1) if kind == "address" else accounts.after(anchor, last + 1)
             if found and found[0] >= done[kind]:
                 spans[kind].append(found)
                 done[kind] = found[1]

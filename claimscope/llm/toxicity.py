@@ -26,10 +26,12 @@ from claimscope.llm.samples import labelled_sample
 from claimscope.llm.text import word_hashes
 
 BLOCK = 64
+POSTING = np.dtype([("example", np.int32), ("weight", np.float32)])  # side by side, since both are always read
 COMMON = 128  # words that are searched by their block bounds
 
 
 def _distinct(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words in order, and how often each occurs."""
     words = np.sort(words)
     first = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1]))) if len(words) else np.empty(0, np.int64)
     return words[first], np.diff(np.append(first, len(words)))
@@ -49,8 +51,10 @@ class Vocabulary:
     def counts(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.words) or not len(words):
             return np.empty(0, np.int64), np.empty(0, np.int64)
+        words, count = _distinct(words)  # sorted, so that neighbours are looked up in the same corner
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return _distinct(at[self.words[at] == words])
+        known = self.words[at] == words
+        return at[known], count[known]
 
     def weigh(self, at: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weight = self.importance[at] * (1 + np.log(np.maximum(count, 1)))
@@ -68,7 +72,6 @@ class ExampleIndex:
     doubt: float = 0.1  # weight of a clean vote that every search gets
     curve: tuple[float, float] = (1.0, 0.0)
     postings: np.ndarray = field(default=None, repr=False)
-    weights: np.ndarray = field(default=None, repr=False)
     starts: np.ndarray = field(default=None, repr=False)  # by word
     column: np.ndarray = field(default=None, repr=False)  # a word's place among the common ones, or -1
     common: np.ndarray = field(default=None, repr=False)  # weights by common word and example
@@ -84,7 +87,8 @@ class ExampleIndex:
         size = len(vocabulary.words)
         word = np.concatenate([np.empty(0, np.int32)] + [vectors[i][0].astype(np.int32) for i in order])
         example = np.repeat(np.arange(len(order), dtype=np.int32), [len(vectors[i][0]) for i in order])
-        weight = np.concatenate([np.empty(0)] + [vectors[i][1] for i in order])
+        # single precision halves what a search reads; sums are taken in double precision
+        weight = np.concatenate([np.empty(0)] + [vectors[i][1] for i in order]).astype(np.float32)
         held = np.bincount(word, minlength=size)
         top = np.argsort(-held, kind="stable")[:COMMON]
         index.column = np.full(size, -1, np.int32)
@@ -97,7 +101,9 @@ class ExampleIndex:
         index.largest = np.maximum.reduceat(index.common, np.arange(0, len(order), BLOCK), axis=1) if len(order) else index.common
         word, example, weight = word[~often], example[~often], weight[~often]
         by = np.argsort(word, kind="stable")
-        index.postings, index.weights = example[by], weight[by]
+        postings = np.empty(len(by), POSTING)
+        postings["example"], postings["weight"] = example[by], weight[by]
+        index.postings = postings.view(np.int64)  # plain numbers are joined faster than pairs
         held[top] = 0
         index.starts = np.concatenate(([0], np.cumsum(held)))
         return index
@@ -116,10 +122,7 @@ class ExampleIndex:
             bound[but] = 0
 
         def complete(examples: np.ndarray) -> np.ndarray:
-            added = np.zeros(len(examples))
-            for word, pull in zip(column.tolist(), weight.tolist()):
-                added += pull * self.common[word].take(examples)
-            return score[examples] + added
+            return score[examples] + weight @ self.common[column[:, None], examples]
 
         least, first = 0.0, 4 * self.neighbours
         if len(bound) > first:
@@ -136,11 +139,13 @@ class ExampleIndex:
     def _read(self, at: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """What the less common words add to the cosine of every example."""
         start, end = self.starts[at], self.starts[at + 1]
-        parts = [slice(a, b) for a, b in zip(start.tolist(), end.tolist()) if a < b]
+        parts = [self.postings[a:b] for a, b in zip(start.tolist(), end.tolist()) if a < b]
         if not parts:
             return np.zeros(len(self.ids))
-        pull = np.repeat(weight, end - start) * np.concatenate([self.weights[p] for p in parts])
-        return np.bincount(np.concatenate([self.postings[p] for p in parts]), pull, minlength=len(self.ids))
+        found = np.concatenate(parts).view(POSTING)
+        pull = np.repeat(weight, end - start)
+        pull *= found["weight"]
+        return np.bincount(found["example"], pull, minlength=len(self.ids))
 
     def vote(self, near: np.ndarray, cosine: np.ndarray) -> float:
         """Share of toxic examples, each weighted by the square of its cosine."""
