@@ -62,6 +62,11 @@ class LanguageProfiles:
     ranks: np.ndarray
     size: int
 
+    @property
+    def letters(self) -> str:
+        """The single letters that any profile holds, in lower case."""
+        return "".join(chr(g) for g in self.grams if g < 1 << 21)
+
     def identify(self, text: str | None) -> tuple[str, float]:
         """The nearest language and a score, 1 for identical rank order and 0 for nothing in common."""
         grams = letter_grams(text)
