@@ -63,9 +63,14 @@ class LanguageProfiles:
     size: int
 
     @property
-    def letters(self) -> str:
-        """The single letters that any profile holds, in lower case."""
-        return "".join(chr(g) for g in self.grams if g < 1 << 21)
+    def alphabets(self) -> str:
+        """The ranges of letters that any profile uses, as the inside of a Java character class.
+
+        Latin letters are one range, those of East Asia another.
+        """
+        known = {int(g) for g in self.grams if g < 1 << 21}
+        ranges = {(0, 0x24F) if c < 0x250 else (0x2E80, 0x10FFFF) if c >= 0x2E80 else (c & ~0xFF, c | 0xFF) for c in known}
+        return "".join(f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in sorted(ranges))
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The nearest language and a score, 1 for identical rank order and 0 for nothing in common."""
