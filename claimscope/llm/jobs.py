@@ -96,10 +96,10 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
     """Every document's shard and slot, for shards of nearly equal bytes."""
-    sharded = shard_by_size(_table(spark, folder, "documents"), shards)
+    checked = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))  # before texts are dealt, so that none is shuffled
+    sharded = shard_by_size(_table(spark, folder, "documents").withColumn("text_crc32", checked), shards)
     return sharded.select(
-        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from claimscope.llm.samples import uniform
 
-RANGES_PER_SHARD = 32
+RANGES_PER_SHARD = 32  # at least
+LARGEST_RANGE = 1 << 30  # bytes; one task orders a range
 SAMPLES_PER_RANGE = 8
 OVERFULL = 4  # times the mean range
 ROUNDS = 3  # of cutting overfull ranges
@@ -65,8 +66,8 @@ def shard_by_size(documents: DataFrame, shards: int, id_col: str = "doc_id", tex
         # 32 bits of the text and 20 of the id, which a double holds exactly
         "__key": (F.shiftleft(F.xxhash64(text_col).bitwiseAND((1 << 32) - 1), 20) + spread).cast("double"),
     })
-    count = shards * RANGES_PER_SHARD
     total = rows.agg(F.sum("size")).first()[0] or 0
+    count = max(shards * RANGES_PER_SHARD, total // LARGEST_RANGE)
     sample = _sample_keys(rows, count * SAMPLES_PER_RANGE, total)
     splitters = sorted(set(sample[SAMPLES_PER_RANGE // 2::SAMPLES_PER_RANGE])) or [0.0]
     for attempt in range(ROUNDS + 1):
