@@ -116,13 +116,13 @@ class ExampleIndex:
         often = column >= 0
         score = self._read(at[~often], weight[~often])
         column, weight = column[often], weight[often]
-        bound = score + np.minimum(np.repeat(weight @ self.largest[column], BLOCK)[:len(score)],
+        bound = score + np.minimum(np.repeat(np.einsum("w,wb->b", weight, self.largest[column]), BLOCK)[:len(score)],
                                    np.sqrt(weight @ weight) * self.lengths)
         if but >= 0:
             bound[but] = 0
 
         def complete(examples: np.ndarray) -> np.ndarray:
-            return score[examples] + weight @ self.common[column[:, None], examples]
+            return score[examples] + np.einsum("w,we->e", weight, self.common[column[:, None], examples])
 
         least, first = 0.0, 4 * self.neighbours
         if len(bound) > first:
