@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     NumericType,
 )
 
-from claimscope.operators.quantiles import exact_column_quantiles
+from claimscope.operators.quantiles import exact_group_quantiles
 
 
 def numeric_columns(df: DataFrame, exclude=()) -> list[str]:
@@ -81,7 +81,7 @@ def summary_stats(df: DataFrame, columns=None) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each numeric column.
 
     NaN and NULL are left out of every statistic.  Quartiles are exact and
-    interpolated.
+    interpolated, from the long ``(column, value)`` form of the table.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
     present = df.select(*[present_value(df, c).alias(f"_c{i}") for i, c in enumerate(cols)])
@@ -95,7 +95,9 @@ def summary_stats(df: DataFrame, columns=None) -> DataFrame:
     pairs = [(str(i), _sql_str(c), f"_n{i}", f"_mean{i}", f"_std{i}", f"_min{i}", f"_max{i}")
              for i, c in enumerate(cols)]
     basic = wide.selectExpr(_stack(pairs, ["_pos", "column", "count", "mean", "std", "min", "max"]))
-    quart = exact_column_quantiles(present, present.columns, [0.25, 0.5, 0.75]).withColumnRenamed("column", "_pos")
+    long = present.selectExpr(_stack([(str(i), f"_c{i}") for i in range(len(cols))],
+                                     ["_pos", "_v"]))
+    quart = exact_group_quantiles(long, ["_pos"], "_v", [0.25, 0.5, 0.75])
     return (basic.join(quart, "_pos", "left")
             .orderBy("_pos")
             .select("column", F.col("count").cast("long"),

@@ -79,27 +79,6 @@ def exact_group_quantiles(df: DataFrame, keys, value: str, probs, accuracy: int
                        *[f"q{i}" for i in range(m)])
 
 
-def exact_column_quantiles(df: DataFrame, columns, probs, accuracy: int = 10_000, margin: float = 3.0) -> DataFrame:
-    """Exact interpolated quantiles of several columns: ``column`` (its position), ``n`` and ``q0``, ``q1``, ...
-
-    NULLs are ignored; a column without values has no row.  No row of the table is
-    repeated for its columns or the probabilities.
-    """
-    m, eps = len(probs), margin / accuracy
-    around = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
-    values = [F.col(c).cast("double") for c in columns]
-    sketch = df.agg(F.struct(*[F.struct(F.count(v).alias("n"), F.percentile_approx(v, around, accuracy).alias("b")).alias(f"_{i}")
-                               for i, v in enumerate(values)])).scalar()
-    targets = [(v, sketch[f"_{i}"]["b"][j], sketch[f"_{i}"]["b"][m + j]) for i, v in enumerate(values) for j in range(m)]
-    counted = _count_around(df, [], targets)
-    wanted = df.sparkSession.range(1).select(F.inline(F.array(*[
-        F.struct(sketch[f"_{i}"]["n"].alias("n"), F.lit(i * m + j).alias("p"), F.lit(float(p)).alias("share"))
-        for i in range(len(values)) for j, p in enumerate(probs)]))).where("n > 0")
-    found = _interpolate(wanted, counted, [])
-    return found.groupBy(F.floor(F.col("p") / m).cast("int").alias("column")).agg(
-        F.max("n").alias("n"), *[F.max(F.when(F.col("p") % m == j, F.col("q"))).alias(f"q{j}") for j in range(m)])
-
-
 def _count_around(rows: DataFrame, gkeys: list[str], targets: list) -> DataFrame:
     """How many values lie below, on and inside the bracket of each target, per group.
 
