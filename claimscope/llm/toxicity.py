@@ -74,7 +74,7 @@ class ExampleIndex:
     postings: np.ndarray = field(default=None, repr=False)
     starts: np.ndarray = field(default=None, repr=False)  # by word
     column: np.ndarray = field(default=None, repr=False)  # a word's place among the common ones, or -1
-    common: np.ndarray = field(default=None, repr=False)  # weights by common word and example
+    common: np.ndarray = field(default=None, repr=False)  # weights by example and common word
     lengths: np.ndarray = field(default=None, repr=False)  # of each example's vector of common words
     largest: np.ndarray = field(default=None, repr=False)  # by common word and block
 
@@ -88,17 +88,19 @@ class ExampleIndex:
         word = np.concatenate([np.empty(0, np.int32)] + [vectors[i][0].astype(np.int32) for i in order])
         example = np.repeat(np.arange(len(order), dtype=np.int32), [len(vectors[i][0]) for i in order])
         # single precision halves what a search reads; sums are taken in double precision
-        weight = np.concatenate([np.empty(0)] + [vectors[i][1] for i in order]).astype(np.float32)
+        weight = np.concatenate([np.empty(0)] + [vectors[i][1] for i in order], dtype=np.float32, casting="same_kind")
         held = np.bincount(word, minlength=size)
         top = np.argsort(-held, kind="stable")[:COMMON]
         index.column = np.full(size, -1, np.int32)
         index.column[top] = np.arange(len(top))
         place = index.column[word]
         often = place >= 0
-        index.common = np.zeros((len(top), len(order)))
-        index.common[place[often], example[often]] = weight[often]
+        index.common = np.zeros((len(order), len(top)), np.float32)
+        index.common[example[often], place[often]] = weight[often]
         index.lengths = np.sqrt(np.bincount(example[often], weight[often] ** 2, minlength=len(order)))
-        index.largest = np.maximum.reduceat(index.common, np.arange(0, len(order), BLOCK), axis=1) if len(order) else index.common
+        index.largest = np.zeros((len(top), -(-len(order) // BLOCK)))
+        for block in range(index.largest.shape[1]):
+            index.largest[:, block] = index.common[block * BLOCK:(block + 1) * BLOCK].max(axis=0)
         word, example, weight = word[~often], example[~often], weight[~often]
         by = np.argsort(word, kind="stable")
         postings = np.empty(len(by), POSTING)
@@ -116,20 +118,24 @@ class ExampleIndex:
         often = column >= 0
         score = self._read(at[~often], weight[~often])
         column, weight = column[often], weight[often]
-        bound = score + np.minimum(np.repeat(np.einsum("w,wb->b", weight, self.largest[column]), BLOCK)[:len(score)],
-                                   np.sqrt(weight @ weight) * self.lengths)
+        common = np.zeros(self.common.shape[1])
+        common[column] = weight
+        bound = np.repeat(np.einsum("w,wb->b", weight, self.largest[column]), BLOCK)[:len(score)]
+        np.minimum(bound, np.sqrt(weight @ weight) * self.lengths, out=bound)
+        bound += score
         if but >= 0:
             bound[but] = 0
 
         def complete(examples: np.ndarray) -> np.ndarray:
-            return score[examples] + np.einsum("w,we->e", weight, self.common[column[:, None], examples])
-
-        least, first = 0.0, 4 * self.neighbours
-        if len(bound) > first:
-            likely = np.argpartition(-bound, first)[:first]
-            likely = likely[bound[likely] > 0]
-            if len(likely) >= self.neighbours:
-                least = np.partition(complete(likely), -self.neighbours)[-self.neighbours]
+            return score[examples] + np.einsum("ew,w->e", self.common[examples], common)
+
+        # the examples above the highest block peaks give a cosine that the nearest must reach
+        peaks = np.maximum.reduceat(bound, np.arange(0, len(bound), BLOCK))
+        first = min(4 * self.neighbours, len(peaks))
+        likely = np.flatnonzero((bound > 0) & (bound >= np.partition(peaks, -first)[-first]))
+        least = 0.0
+        if len(likely) >= self.neighbours:
+            least = np.partition(complete(likely), -self.neighbours)[-self.neighbours]
         near = np.flatnonzero((bound > 0) & (bound >= least - 1e-11))
         best = complete(near)
         near, best = near[best > 0], best[best > 0]
@@ -165,14 +171,16 @@ def _document_counts(documents: DataFrame, words: np.ndarray, text_col: str) ->
     def count(batches):
         total = np.zeros(len(words) + 1, np.int64)  # the last counts documents
         for batch in batches:
-            for text in batch["text"]:
-                total[vocabulary.counts(word_hashes(text))[0]] += 1
+            for start in range(0, len(batch), 64):  # words of many texts in one order are looked up faster
+                held = [_distinct(word_hashes(text))[0] for text in batch["text"].iloc[start:start + 64]]
+                at, texts = vocabulary.counts(np.concatenate(held))
+                total[at] += texts
             total[-1] += len(batch)
         at = np.flatnonzero(total)
         yield pd.DataFrame({"word": at, "n": total[at]})
 
     sums = (documents.select(F.col(text_col).alias("text")).mapInPandas(count, "word long, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("word").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     total = np.zeros(len(words) + 1, np.int64)
     total[sums["word"]] = sums["n"]
     return total[:-1], int(total[-1])
@@ -197,20 +205,25 @@ def fit_example_index(documents: DataFrame, labels: DataFrame, corpus: DataFrame
     found = found.toArrow().to_pandas().sort_values("id", ignore_index=True)
     toxic = (found["label"] == 1).to_numpy().astype(float)
     lengths = found["words"].str.len().to_numpy(np.int64)
-    words, place = np.unique(np.concatenate([np.empty(0, np.int64), *found["words"]]).view(np.uint64), return_inverse=True)
+    # the driver holds every word of the sample, so each array goes as soon as it is used up
+    counts = np.concatenate([np.empty(0, np.int32), *found.pop("counts")], dtype=np.int32)
+    place = np.concatenate([np.empty(0, np.int64), *found.pop("words")]).view(np.uint64)
+    words = np.unique(place)
+    place = np.searchsorted(words, place).astype(np.int32)
     holders, documents_in_all = _document_counts(corpus, words, text_col)
     share = _toxic_share(np.bincount(place, minlength=len(words)), np.bincount(place, np.repeat(toxic, lengths), minlength=len(words)),
                          toxic.mean() if len(toxic) else 0.0)
     vocabulary = Vocabulary(words, (np.log((documents_in_all + 1) / (holders + 1)) + 1e-3) * share)
-    vectors = [vocabulary.weigh(at, np.asarray(count))
-               for at, count in zip(np.split(place, np.cumsum(lengths)[:-1]), found["counts"])]
+    ends = np.cumsum(lengths)[:-1]
+    vectors = [(at, vocabulary.weigh(at, count)[1].astype(np.float32))
+               for at, count in zip(np.split(place, ends), np.split(counts, ends))]
     holds = [i for i, (at, _) in enumerate(vectors) if len(at)]
-    place = {i: k for k, i in enumerate(holds)}
     index = ExampleIndex.build(vocabulary, found["id"].to_numpy()[holds], toxic[holds], [vectors[i] for i in holds])
     spot = {x: k for k, x in enumerate(index.ids)}
     votes = np.zeros(len(found))
-    for i in place:
-        votes[i] = index.vote(*index.nearest(*vectors[i], but=spot[found["id"][i]]))
+    for i in holds:
+        at, weight = vectors[i]
+        votes[i] = index.vote(*index.nearest(at, weight.astype(float), but=spot[found["id"][i]]))
     index.curve = fit_sigmoid(votes, toxic) if len(found) else (1.0, 0.0)
     return index
 
@@ -226,11 +239,13 @@ def with_toxicity(documents: DataFrame, index: ExampleIndex, text_col: str = "te
     @F.pandas_udf(f"score double, evidence array<{id_type}>")
     def judge(texts: pd.Series) -> pd.DataFrame:
         votes, evidence = [], []
-        for text in texts:
+        copy_of, distinct = pd.factorize(texts.fillna(""))  # copies in a batch are judged once
+        for text in distinct:
             near, cosine = index.nearest(*index.vocabulary.vector(text))
             votes.append(index.vote(near, cosine))
             evidence.append(index.ids[near[index.toxic[near] == 1][:3]])
-        return pd.DataFrame({"score": sigmoid(np.array(votes), index.curve), "evidence": evidence})
+        scores = sigmoid(np.array(votes), index.curve)
+        return pd.DataFrame({"score": scores[copy_of], "evidence": [evidence[i] for i in copy_of]})
 
     # without this, Spark runs it a second time for a filter on its result
     judge = judge.asNondeterministic()
