@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -104,33 +105,10 @@ def _nearest_in_block(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.D
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
 
 
-def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10, trees: int = 16,
-                       leaf_rows: int = 400, max_sample: int = 20000, search_share: float = 1.5,
-                       block_rows: int = 20000, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """The ``k`` nearest rows found for every query: ``query_id``, ``rank`` from 1, the id and ``score``.
-
-    ``score`` is the Euclidean distance in double precision; ties go to the
-    smaller id, and a query never finds its own id.  ``queries`` has the columns
-    of ``embeddings``.  Null, zero and non-finite vectors take no part; all
-    others must have one length.  Repeated rows count once.
-
-    The planes come from at most ``max_sample`` rows, but every row is indexed.
-    ``search_share`` is how many vectors a query's leaves hold, summed over the
-    trees, as a multiple of all vectors.  1.5 finds about 98 of 100 true neighbours
-    even among unrelated random vectors; clustered ones need far less.  A task
-    holds about ``block_rows`` vectors at a time.
-    """
-    def taken(frame: DataFrame, name: str) -> DataFrame:
-        return frame.where(usable(F.col(vector_col))).select(
-            F.col(id_col).alias(name), F.col(vector_col).alias("vector")).distinct()
-
-    # of equal vectors only the k + 1 smallest ids can be among anyone's k nearest
-    alike = Window.partitionBy("vector").orderBy("id")
-    rows = checkpointed(taken(embeddings, "id").withColumn("copy", F.row_number().over(alike))
-                        .where(F.col("copy") <= k + 1).select("id", "vector"))
-    total, vector_type = rows.count(), dict(rows.dtypes)["vector"]
-    if not total:
-        return embeddings.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
+def _near_rows(rows: DataFrame, queries: DataFrame, total: int, k: int, trees: int, leaf_rows: int,
+               max_sample: int, search_share: float, block_rows: int) -> DataFrame:
+    """``(query_id, id, score)`` with the ``k`` nearest of each block, for ``total`` rows whose vectors have one length."""
+    vector_type = dict(rows.dtypes)["vector"]
     drawn = (rows.where(uniform("id") < 2 * max_sample / total).orderBy(uniform("id"), "id")
              .limit(max_sample).toArrow().to_pandas())
     # deep enough for leaves of leaf_rows, but with at least 8 sampled rows in each
@@ -168,13 +146,47 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10, t
             yield pd.DataFrame(found, columns=["query_id", "vector", "visits", "block", "part"])
 
     placed = rows.mapInPandas(place_rows, f"id long, vector {vector_type}, leaf long, block long, part long")
-    asked = taken(queries, "query_id").mapInPandas(
+    asked = queries.mapInPandas(
         place_queries, f"query_id long, vector {vector_type}, visits array<long>, block long, part long")
-    near = (placed.groupBy("block", "part").cogroup(asked.groupBy("block", "part"))
+    return (placed.groupBy("block", "part").cogroup(asked.groupBy("block", "part"))
             .applyInPandas(lambda left, right: _nearest_in_block(left, right, k) if len(left) and len(right)
                            else pd.DataFrame({"query_id": [], "id": [], "score": []}),
-                           "query_id long, id long, score double")
-            .groupBy("query_id", "id").agg(F.min("score").alias("score")))
+                           "query_id long, id long, score double"))
+
+
+def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10, trees: int = 16,
+                       leaf_rows: int = 400, max_sample: int = 20000, search_share: float = 1.5,
+                       block_rows: int = 20000, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """The ``k`` nearest rows found for every query: ``query_id``, ``rank`` from 1, the id and ``score``.
+
+    ``score`` is the Euclidean distance in double precision; ties go to the
+    smaller id, and a query never finds its own id.  ``queries`` has the columns
+    of ``embeddings``.  Null, zero and non-finite vectors take no part, and
+    only vectors of one length are compared: each length has a forest of its own.
+    Repeated rows count once.
+
+    The planes come from at most ``max_sample`` rows, but every row is indexed.
+    ``search_share`` is how many vectors a query's leaves hold, summed over the
+    trees, as a multiple of all vectors.  1.5 finds about 98 of 100 true neighbours
+    even among unrelated random vectors; clustered ones need far less.  A task
+    holds about ``block_rows`` vectors at a time.
+    """
+    def taken(frame: DataFrame, name: str) -> DataFrame:
+        return frame.where(usable(F.col(vector_col))).select(
+            F.col(id_col).alias(name), F.col(vector_col).alias("vector")).distinct()
+
+    # of equal vectors only the k + 1 smallest ids can be among anyone's k nearest
+    alike = Window.partitionBy("vector").orderBy("id")
+    rows = checkpointed(taken(embeddings, "id").withColumn("copy", F.row_number().over(alike))
+                        .where(F.col("copy") <= k + 1).select("id", "vector"))
+    totals = rows.groupBy(F.size("vector").alias("length")).count().collect()
+    if not totals:
+        return embeddings.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
+    asked = taken(queries, "query_id")
+    near = reduce(DataFrame.unionByName, [
+        _near_rows(rows.where(F.size("vector") == length), asked.where(F.size("vector") == length), total,
+                   k, trees, leaf_rows, max_sample, search_share, block_rows) for length, total in sorted(totals)])
+    near = near.groupBy("query_id", "id").agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "id")
     return (near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
