@@ -97,8 +97,11 @@ class TreeEncoder:
         return found.start() if found else len(text)
 
     def decode(self, ids) -> bytes:
-        """The bytes of all tokens, joined."""
-        return b"".join(map(self._bytes.__getitem__, ids))
+        """The bytes of all tokens: those of either half are decoded, then joined."""
+        if len(ids) <= self._leaf:
+            return b"".join(map(self._bytes.__getitem__, ids))
+        middle = len(ids) // 2
+        return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
 @lru_cache(maxsize=4)
