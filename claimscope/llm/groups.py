@@ -20,24 +20,29 @@ UNIT = ["__group", "__row_block", "__column_block"]
 
 
 def compare_within_groups(members: DataFrame, group: str, member: str, compare: Callable, schema: str,
-                          block: int = 512) -> DataFrame:
+                          block: int = 512, loads: DataFrame | None = None, most: int = 1 << 21) -> DataFrame:
     """Run ``compare(left, right)`` on pandas frames that together cover every pair of members once.
 
     ``members`` has one row per group and member.  ``right`` is ``None`` when
     all pairs inside ``left`` are meant; else every row of ``left`` meets every
     row of ``right``.  ``compare`` returns a frame of ``schema`` or ``None``.
     Each frame has about ``block`` rows at most; groups of one member are left out.
+
+    Members that can be large need ``loads``: one row per group and member with
+    its size as ``load``.  A frame then holds a load of about ``most``, or one
+    larger member.  Groups are measured on ``loads`` without making the members.
     """
-    sizes = (members.groupBy(F.col(group).alias("__group")).agg(F.count("*").alias("__size"))
-             .where("__size > 1"))
-    blocks = F.ceil(F.col("__size") / block)
+    sized = members.withColumn("load", F.lit(0)) if loads is None else loads
+    sizes = (sized.groupBy(F.col(group).alias("__group"))
+             .agg(F.count("*").alias("__size"), F.sum("load").alias("__load")).where("__size > 1"))
+    blocks = F.ceil(F.greatest(F.col("__size") / block, F.least(F.col("__load") / most, F.col("__size"))))
     own = F.pmod(F.xxhash64(member), blocks)
     placed = (members.join(sizes, F.col(group) == F.col("__group"))
               .withColumn("__block", own)
               .withColumn("__other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
               .withColumn("__row_block", F.least("__block", "__other"))
               .withColumn("__column_block", F.greatest("__block", "__other"))
-              .drop("__size", "__other"))
+              .drop("__size", "__load", "__other"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for unit in _units(batches):

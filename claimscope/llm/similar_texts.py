@@ -107,7 +107,7 @@ def similar_texts(documents: DataFrame, threshold: float = 0.8, width: int = 5,
             for text in batch["text"]:
                 shingles = shingle_hashes(text, width)
                 if not len(shingles):
-                    rows.append((None, None, None))
+                    rows.append((None, None, None, 0))
                     continue
                 least = min_hashes(shingles)
                 bands = np.arange(BANDS, dtype=np.uint64)
@@ -115,20 +115,20 @@ def similar_texts(documents: DataFrame, threshold: float = 0.8, width: int = 5,
                     bands = mix64(bands * np.uint64(31) + least[k::BAND_ROWS])
                 key = np.array([len(shingles), mix64(shingles).sum(), (shingles * shingles).sum()], np.uint64)
                 rows.append((key.tobytes(), (mix64(least.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8).tobytes(),
-                             bands.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["key", "signature", "bands"]).assign(
-                id=batch["id"].to_numpy(), doc=batch["doc"].to_numpy())[["id", "doc", "key", "signature", "bands"]]
+                             bands.view(np.int64), len(shingles)))
+            yield pd.DataFrame(rows, columns=["key", "signature", "bands", "load"]).assign(
+                id=batch["id"].to_numpy(), doc=batch["doc"].to_numpy())[["id", "doc", "key", "signature", "bands", "load"]]
 
     # "id" names a row from here on, and "doc" is the document's own id, which passes pandas as
     # text because a null beside it would turn numbers into floats
     texts = documents.select(row_key(id_col, text_col).alias("id"), F.col(id_col).cast("long").cast("string").alias("doc"),
                              F.col(text_col).alias("text"))
     sketches = checkpointed(
-        texts.mapInPandas(sketch, "id long, doc string, key binary, signature binary, bands array<long>")
+        texts.mapInPandas(sketch, "id long, doc string, key binary, signature binary, bands array<long>, load long")
         .withColumn("doc", F.col("doc").cast("long")))
     distinct = checkpointed(
         sketches.where("key IS NOT NULL").groupBy("key")
-        .agg(F.min(F.struct(F.isnull("doc").alias("nameless"), "doc", "id", "signature", "bands")).alias("first"),
+        .agg(F.min(F.struct(F.isnull("doc").alias("nameless"), "doc", "id", "signature", "bands", "load")).alias("first"),
              F.count("*").alias("copies"))
         .select("key", "copies", "first.*"))
 
@@ -152,7 +152,8 @@ def similar_texts(documents: DataFrame, threshold: float = 0.8, width: int = 5,
         for batch in batches:
             yield batch.assign(shingles=[shingle_hashes(t, width).view(np.int64) for t in batch["text"]]).drop(columns="text")
 
-    inside = (texts.drop("doc").join(groups.join(distinct.select("id", "copies"), F.col("node") == F.col("id")).drop("node"), "id")
+    grouped = groups.join(distinct.select("id", "copies", "load"), F.col("node") == F.col("id")).drop("node")
+    inside = (texts.drop("doc").join(grouped.drop("load"), "id")
               .select("id", "component", "copies", "text").dropDuplicates(["id"])
               .mapInPandas(split, "id long, component long, copies long, shingles array<long>"))
 
@@ -168,7 +169,7 @@ def similar_texts(documents: DataFrame, threshold: float = 0.8, width: int = 5,
         return pd.concat(found)
 
     verified = checkpointed(
-        compare_within_groups(inside, "component", "id", verify, "a long, b long, n long", block=256))
+        compare_within_groups(inside, "component", "id", verify, "a long, b long, n long", block=256, loads=grouped))
     classes = connected_components(verified.select("a", "b"))
     links = verified.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     leaders = (classes.join(distinct.select("id", "doc", "nameless"), F.col("node") == F.col("id"))

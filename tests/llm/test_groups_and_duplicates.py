@@ -42,8 +42,17 @@ def test_every_pair_of_a_group_meets_once(corpus):
         met = [(x, y) for k, x in enumerate(a) for y in (a[k + 1:] if right is None else right["i"])]
         return pd.DataFrame([(int(left["g"].iat[0]), min(p), max(p)) for p in met], columns=["g", "a", "b"])
 
-    found = [tuple(r) for r in compare_within_groups(members, "g", "i", pairs, "g long, a long, b long", block=16).collect()]
-    assert sorted(found) == sorted([(1, a, b) for a in range(90) for b in range(a + 1, 90)] + [(2, 0, 1)])
+    every = sorted([(1, a, b) for a in range(90) for b in range(a + 1, 90)] + [(2, 0, 1)])
+    schema = "g long, a long, b long"
+    found = [tuple(r) for r in compare_within_groups(members, "g", "i", pairs, schema, block=16).collect()]
+    assert sorted(found) == every
+
+    def small_pairs(left, right):
+        assert len(left) < 40 and (right is None or len(right) < 40)
+        return pairs(left, right)
+
+    found = compare_within_groups(members, "g", "i", small_pairs, schema, loads=members.selectExpr("*", "10 AS load"), most=100)
+    assert sorted(map(tuple, found.collect())) == every
 
 
 def test_spanning_edges_connect_what_links_connect():
@@ -196,6 +205,18 @@ def test_neighbours_equal_brute_force(vectors):
     assert right >= 0.9 * 10 * len(by_query)
 
 
+def test_neighbours_have_the_length_of_the_query(corpus):
+    draw = np.random.default_rng(4)
+    rows = [(i, draw.standard_normal(8 if i % 3 else 12).tolist(), 0) for i in range(40)]
+    frame = corpus.createDataFrame(rows, EMBEDDING)
+    found = nearest_neighbours(frame, frame, k=5).collect()
+    assert len(found) == 5 * len(rows)
+    for i, vector, _ in rows:
+        far = sorted((np.sqrt(((np.array(v) - np.array(vector)) ** 2).sum()), j)
+                     for j, v, _ in rows if j != i and len(v) == len(vector))
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == i] == [j for _, j in far[:5]]
+
+
 def test_embedding_jobs_take_empty_tables(vectors):
     none = vectors.limit(0)
     assert near_duplicate_embeddings(none).count() == 0
