@@ -29,7 +29,7 @@ from claimscope.plans import fraud as fr
 from claimscope.plans import quality as qa
 from claimscope.plans import reports as rep
 from claimscope.plans import reviews
-from claimscope.session import checkpointed, work_path
+from claimscope.session import checkpointed, task_count, work_path
 from claimscope.sources import sinks
 from claimscope.sources.schemas import SCORING_ROWS, TRAINING_ROWS
 from claimscope.sources.tables import (
@@ -439,10 +439,11 @@ def customer_segment_moves(spark: SparkSession, data_dir: str, earlier: _dt.date
                            later: _dt.date = _dt.date(2024, 12, 31)) -> DataFrame:
     """Customers whose segment differs between the book of one date and that of another."""
     b, segmented, insured = _book(spark, data_dir), [], None
+    tasks = task_count(b.claims)
     for date in (earlier, later):
         policies, claims, fraud = reviews.book_as_of(b.policies, b.claims, b.fraud_detection, date)
         insured = policies if insured is None else insured
-        features = cust.customer_features(b.customers, policies, claims, fraud, date)
+        features = cust.customer_features(b.customers, policies, claims, fraud, date, tasks)
         segmented.append(cust.segment_valued(checkpointed(cust.value_columns(features))))
     return reviews.segment_moves(*segmented, insured)
 

@@ -13,8 +13,8 @@ Semantics kept on purpose:
 ``customer_master`` materialises that row-level join.  The per-customer
 features never build it: fraud checks are first counted per claim, claims
 summed per policy and policies per customer, which gives the same numbers
-while every shuffle carries pre-aggregated rows, so no task ever holds a fleet
-customer's claims.
+while no task ever holds a fleet customer's claims.  Claims and checks meet in
+tasks of a bounded number of rows, however large the book is.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import iso_date, safe_divide
+from claimscope.session import task_count
 
 SEGMENT_COLUMNS = ("customer_id", "lifetime_value", "loss_ratio", "risk_score", "segment")
 DEFAULT_AS_OF = _dt.date(2025, 8, 11)
@@ -70,19 +71,27 @@ def active_premium_by_customer(policies: DataFrame) -> DataFrame:
 
 
 def customer_features(customers: DataFrame, policies: DataFrame, claims: DataFrame,
-                      fraud: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Per customer: first start, claims, claim total, fraud rows, tenure, active premium."""
-    checks = fraud.groupBy("claim_id").agg(
+                      fraud: DataFrame, as_of: _dt.date = DEFAULT_AS_OF, tasks: int | None = None) -> DataFrame:
+    """Per customer: first start, claims, claim total, fraud rows, tenure, active premium.
+
+    Claims and checks meet in ``tasks`` tasks, by default as many as the claims fill.
+    """
+    tasks = tasks or task_count(claims)
+    checks = fraud.select("claim_id", "is_fraudulent").repartition(tasks, "claim_id").groupBy("claim_id").agg(
         F.count(F.lit(1)).alias("_checks"), F.count_if(F.col("is_fraudulent")).alias("_frauds"))
-    rows = claims.select("claim_id", "policy_id", "claim_amount").join(checks, "claim_id", "left")
+    # a hash join holds only the checks in memory and needs no sorted claims
+    rows = (claims.select("claim_id", "policy_id", "claim_amount").repartition(tasks, "claim_id")
+            .join(checks.hint("shuffle_hash"), "claim_id", "left"))
     fan_out = F.greatest(F.coalesce("_checks", F.lit(0)), F.lit(1))
-    per_policy = rows.groupBy("policy_id").agg(
-        F.count_distinct("claim_id").alias("_claims"),
+    # copies of a claim lie in one task already, so this needs no shuffle
+    per_claim = rows.groupBy("claim_id", "policy_id").agg(
         F.sum(F.col("claim_amount") * fan_out).alias("_amount"),
         F.sum(F.coalesce("_frauds", F.lit(0))).alias("_frauds"))
+    per_policy = per_claim.groupBy("policy_id").agg(
+        F.count("claim_id").alias("_claims"), F.sum("_amount").alias("_amount"), F.sum("_frauds").alias("_frauds"))
     pol = policies.select("policy_id", "customer_id", iso_date("start_date").alias("_start"),
                           "status", "annual_premium")
-    per_customer = (pol.join(per_policy, "policy_id", "left")
+    per_customer = (pol.join(per_policy.hint("shuffle_hash"), "policy_id", "left")
                     .groupBy("customer_id")
                     .agg(F.min("_start").alias("first_policy_start"),
                          F.sum("_claims").alias("_claims"),

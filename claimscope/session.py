@@ -79,6 +79,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+ROWS_PER_TASK = 250_000
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks a table's rows fill, to repartition it by a key that many rows don't share.
+
+    Spark would join partitions until a task reads 64 MB of compressed rows, which
+    may be millions that take gigabytes to sort or group.
+    """
+    return 1 + rows.count() // ROWS_PER_TASK
+
+
 def saved(df: DataFrame) -> DataFrame:
     """A small table written to the shared folder and read back.
 
