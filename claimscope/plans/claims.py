@@ -39,19 +39,24 @@ REPORT_COLUMNS = ("claim_id", "risk_score", "is_outlier", "anomaly_reasons")
 
 
 def claims_with_policy(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """Claim rows left-joined to their policy, numeric gaps zero-filled, dates parsed."""
+    """Claim rows left-joined to their policy, numeric gaps zero-filled, dates parsed.
+
+    A hash join holds only policies in memory: a fleet policy's claims pass by
+    one after the other and are never sorted.
+    """
     pol = policies.select(
         "policy_id", "customer_id", "policy_type", "coverage_amount", "annual_premium",
-        F.col("start_date").alias("_start_text"), F.col("status").alias("policy_status"))
+        F.col("start_date").alias("_start_text"), F.col("status").alias("policy_status"),
+        *[c for c in ("age",) if c in policies.columns])
     zero = F.lit(0).cast("decimal(18,2)")
-    return claims.join(pol, "policy_id", "left").select(
+    return claims.join(pol.hint("shuffle_hash"), "policy_id", "left").select(
         "claim_id", "policy_id", "customer_id", "policy_number", "policy_type",
         iso_date("claim_date").alias("claim_date"),
         iso_date("_start_text").alias("start_date"),
         F.coalesce("claim_amount", zero).alias("claim_amount"),
         F.coalesce("coverage_amount", zero).alias("coverage_amount"),
         F.coalesce("annual_premium", zero).alias("annual_premium"),
-        F.col("status").alias("claim_status"), "policy_status")
+        F.col("status").alias("claim_status"), *pol.columns[6:])
 
 
 def enriched_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame) -> DataFrame:
@@ -60,9 +65,10 @@ def enriched_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame
     Left joins keep orphans (their policy and customer columns are NULL).
     Missing amounts, coverage and premium become 0; keys and policy type stay
     NULL.  Dates are parsed from exact ISO text, other text becomes NULL.
+    Policies meet their customers first, so claims are shuffled once.
     """
-    cus = customers.select("customer_id", "age")
-    return claims_with_policy(claims, policies).join(cus, "customer_id", "left").select(
+    held = policies.join(customers.select("customer_id", "age"), "customer_id", "left")
+    return claims_with_policy(claims, held).select(
         "claim_id", "policy_id", "customer_id", "policy_number", "policy_type", "claim_date",
         "start_date", "claim_amount", "coverage_amount", "annual_premium", "claim_status",
         "policy_status", "age")
@@ -155,7 +161,8 @@ def history_columns(enriched: DataFrame, per_claim: int = 5, cap: int = 20,
     if counts is None:
         counts = customer_claim_counts(enriched)
     counts = counts.withColumnRenamed("customer_id", "_cust")
-    joined = enriched.join(counts, enriched["customer_id"].eqNullSafe(counts["_cust"]), "left")
+    # a hash join holds only the counts in memory, never a fleet customer's claims
+    joined = enriched.join(counts.hint("shuffle_hash"), enriched["customer_id"].eqNullSafe(counts["_cust"]), "left")
     return joined.drop("_cust").withColumn(
         "score_history",
         clip((F.col("customer_claims") - 1) * per_claim, 0, cap).cast("int"))

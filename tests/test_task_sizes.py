@@ -4,7 +4,11 @@ import datetime as dt
 from decimal import Decimal
 
 from claimscope import session
+from claimscope.plans import claims as claim_plans
 from claimscope.plans import customers as cust
+from claimscope.plans import quality, reviews
+from claimscope.sources.schemas import BOOK_SCHEMAS
+from claimscope.streaming import incremental
 
 POLICIES = "policy_id long, customer_id long, start_date string, status string, annual_premium decimal(18,2)"
 
@@ -20,3 +24,13 @@ def test_customer_features_deal_claims_over_tasks_by_their_number(spark, monkeyp
     assert plan.count("RepartitionByExpression [claim_id") == 2 and ", 3" in plan.split("RepartitionByExpression [claim_id")[1].split("\n")[0]
     found = {r.customer_id: (r.total_claims, r.total_claim_amount, r.fraud_claims, r.annual_premium_sum) for r in features.collect()}
     assert found == {7: (3, Decimal(27), 2, Decimal(100)), 8: (0, Decimal(0), 0, Decimal(0))}
+
+
+def physical(frame):
+    return frame._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_enriched_claims_are_never_sorted(spark):
+    empty = {name: spark.createDataFrame([], schema) for name, schema in BOOK_SCHEMAS.items()}
+    plan = physical(claim_plans.enriched_claims(empty["claims"], empty["policies"], empty["customers"]))
+    assert "ShuffledHashJoin [policy_id" in plan
