@@ -110,10 +110,11 @@ def repaired_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
     ``unresolved``.  Only lost claims are compared by number.
     """
     known = policies.select("policy_id").distinct().withColumn("known", F.lit(True))
-    marked = checkpointed(claims.join(known, "policy_id", "left").withColumn("stored_policy_id", F.col("policy_id")))
+    # a hash join holds only policy ids in memory, never a fleet policy's claims
+    marked = checkpointed(claims.join(known.hint("shuffle_hash"), "policy_id", "left").withColumn("stored_policy_id", F.col("policy_id")))
     numbers = (policies.where("policy_number IS NOT NULL").groupBy("policy_number")
                .agg(F.min("policy_id").alias("found"), F.count("*").alias("n")).where("n = 1").drop("n"))
-    lost = marked.where("known IS NULL").join(numbers, "policy_number", "left").withColumns({
+    lost = marked.where("known IS NULL").join(numbers.hint("shuffle_hash"), "policy_number", "left").withColumns({
         "policy_id": F.coalesce("found", "policy_id"),
         "outcome": F.when(F.col("found").isNotNull(), "repaired").otherwise("unresolved")})
     columns = [*claims.columns, "stored_policy_id", "outcome"]

@@ -34,3 +34,8 @@ def test_enriched_claims_are_never_sorted(spark):
     empty = {name: spark.createDataFrame([], schema) for name, schema in BOOK_SCHEMAS.items()}
     plan = physical(claim_plans.enriched_claims(empty["claims"], empty["policies"], empty["customers"]))
     assert "ShuffledHashJoin [policy_id" in plan
+
+
+def test_lost_claims_are_matched_by_number_without_sorting(spark):
+    empty = {name: spark.createDataFrame([], schema) for name, schema in BOOK_SCHEMAS.items()}
+    assert "ShuffledHashJoin [policy_number" in physical(quality.repaired_claims(empty["claims"], empty["policies"]))
