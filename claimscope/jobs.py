@@ -424,7 +424,8 @@ def detection_confidence_calibration(spark: SparkSession, data_dir: str) -> Data
 
 def anomaly_reason_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims, checks and frauds behind each anomaly reason."""
-    return reviews.anomaly_reason_backtest(_scored(spark, data_dir), _book(spark, data_dir).fraud_detection)
+    b = _book(spark, data_dir)
+    return reviews.anomaly_reason_backtest(_scored(spark, data_dir), b.fraud_detection, task_count(b.claims))
 
 
 def high_risk_customer_review(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from claimscope.functions.columns import blank_to, iso_date
 from claimscope.plans import claims as claim_plans
 from claimscope.plans.fraud import DEFAULT_METHOD
-from claimscope.session import checkpointed
+from claimscope.session import checkpointed, task_count
 
 REASONS = (claim_plans.REASON_HISTORY, claim_plans.REASON_COVERAGE, claim_plans.REASON_TIMING,
            claim_plans.REASON_OUTLIER, claim_plans.NORMAL)
+# every text that ``anomaly_reasons`` can hold
+COMBINATIONS = sorted([claim_plans.NORMAL, *(", ".join(c) for n in range(1, 5) for c in combinations(REASONS[:4], n))])
 
 
 def city_key(city: str) -> Column:
@@ -53,21 +56,25 @@ def detection_confidence_calibration(fraud: DataFrame) -> DataFrame:
             .withColumn("fraud_share", F.col("frauds") / F.col("checks")))
 
 
-def anomaly_reason_backtest(scored: DataFrame, fraud: DataFrame) -> DataFrame:
+def anomaly_reason_backtest(scored: DataFrame, fraud: DataFrame, tasks: int | None = None) -> DataFrame:
     """How many claims with each anomaly reason were checked and found to be fraud.
 
     Copies of a claim are one claim.  ``fraud_share`` is the part of the checked
     claims that are fraud, ``fraud_found`` the part of all frauds that have the
-    reason; both are NULL where there is nothing to divide by.
+    reason; both are NULL where there is nothing to divide by.  Claims and checks
+    meet in ``tasks`` tasks, by default as many as the claims fill.
     """
-    verdicts = (fraud.where("is_fraudulent IS NOT NULL").groupBy("claim_id")
-                .agg(F.max("is_fraudulent").alias("is_fraud")))
-    # at most sixteen combinations of reasons are left after this aggregation
-    combined = (scored.groupBy("claim_id").agg(F.max("anomaly_reasons").alias("reasons"))
-                .join(verdicts, "claim_id", "left").groupBy("reasons")
+    tasks = tasks or task_count(scored)
+    verdicts = (fraud.where("is_fraudulent IS NOT NULL").select("claim_id", "is_fraudulent").repartition(tasks, "claim_id")
+                .groupBy("claim_id").agg(F.max("is_fraudulent").alias("is_fraud")))
+    # claims are grouped with the number of their combination in text order: numbers need no sorting, unlike texts
+    texts = F.array(*[F.lit(c) for c in COMBINATIONS])
+    combined = (scored.select("claim_id", F.array_position(texts, F.col("anomaly_reasons")).alias("combination"))
+                .repartition(tasks, "claim_id").groupBy("claim_id").agg(F.max("combination").alias("combination"))
+                .join(verdicts.hint("shuffle_hash"), "claim_id", "left").groupBy("combination")
                 .agg(F.count("*").alias("claims"), F.count("is_fraud").alias("checked"),
                      F.count_if("is_fraud").alias("frauds")))
-    combined = checkpointed(combined)
+    combined = checkpointed(combined.withColumn("reasons", F.element_at(texts, F.col("combination").cast("int"))))
     counts = (combined.withColumn("reason", F.explode(F.split("reasons", ", "))).groupBy("reason")
               .agg(*[F.sum(c).alias(c) for c in ("claims", "checked", "frauds")]))
     every = combined.select(F.sum("frauds"))

@@ -39,3 +39,14 @@ def test_enriched_claims_are_never_sorted(spark):
 def test_lost_claims_are_matched_by_number_without_sorting(spark):
     empty = {name: spark.createDataFrame([], schema) for name, schema in BOOK_SCHEMAS.items()}
     assert "ShuffledHashJoin [policy_number" in physical(quality.repaired_claims(empty["claims"], empty["policies"]))
+
+
+def test_anomaly_reasons_are_grouped_by_claim_without_sorting(spark, monkeypatch):
+    grouped = []
+    monkeypatch.setattr(reviews, "checkpointed", lambda frame: grouped.append(frame) or frame)
+    scored = spark.createDataFrame([(1, "Normal"), (1, "Normal"), (2, ", ".join(reviews.REASONS[:4])), (3, reviews.REASONS[1])],
+                                   "claim_id long, anomaly_reasons string")
+    checks = spark.createDataFrame([(1, False), (2, True), (2, False), (3, None)], "claim_id long, is_fraudulent boolean")
+    found = {r.reason: (r.claims, r.checked, r.frauds) for r in reviews.anomaly_reason_backtest(scored, checks).collect()}
+    assert found == {"Normal": (1, 1, 0), reviews.REASONS[1]: (2, 1, 1), **{r: (1, 1, 1) for r in (reviews.REASONS[0], *reviews.REASONS[2:4])}}
+    assert "SortAggregate" not in grouped[0]._jdf.queryExecution().executedPlan().toString()
