@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimscope.functions.columns import iso_date, nan_to_null
 from claimscope.operators.components import connected_components
-from claimscope.session import checkpointed
+from claimscope.session import checkpointed, task_count
 
 FOLDS = 3
 UNKNOWN = -1e6  # a missing feature: below any real value, so that a tree can set it apart
@@ -87,9 +87,12 @@ def claim_fraud_scores(claims: DataFrame, policies: DataFrame, customers: DataFr
 
 def customer_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Each dated claim once, with the customer of its policy; others are left out."""
-    dated = claims.dropDuplicates(["claim_id"]).select("claim_id", "policy_id", iso_date("claim_date").alias("claim_date"), "claim_amount")
+    # dates, unlike texts, are grouped without sorting
+    dated = (claims.select("claim_id", "policy_id", iso_date("claim_date").alias("claim_date"), "claim_amount")
+             .repartition(task_count(claims), "claim_id").dropDuplicates(["claim_id"]))
     held = policies.where("customer_id IS NOT NULL").select("policy_id", "customer_id")
-    return dated.where("claim_date IS NOT NULL").join(held, "policy_id")
+    # a hash join holds only policies in memory, never a fleet policy's claims
+    return dated.where("claim_date IS NOT NULL").join(held.hint("shuffle_hash"), "policy_id")
 
 
 def claim_bursts(claims: DataFrame, policies: DataFrame, fraud: DataFrame, gap_days: int = 30, least: int = 3) -> DataFrame:

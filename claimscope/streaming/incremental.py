@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimscope.functions.columns import iso_date
 from claimscope.plans.investigation import customer_claims
 from claimscope.plans.reports import frequent_claimants_from_policies
-from claimscope.session import checkpointed
+from claimscope.session import checkpointed, task_count
 from claimscope.sources.schemas import BOOK_SCHEMAS
 from claimscope.sources.tables import typed_claims
 
@@ -92,11 +92,12 @@ def burst_alerts(claims: DataFrame, days: int = PERIOD_DAYS, least: int = 3) ->
     Counted over a customer's distinct claim days, so a fleet customer's claims
     never meet in one window.
     """
-    daily = claims.groupBy("customer_id", "claim_date").agg(F.count("*").alias("n"), F.sum("claim_amount").alias("amount"))
+    daily = (claims.groupBy("customer_id", "claim_date").agg(F.count("*").alias("n"), F.sum("claim_amount").alias("amount"))
+             .repartition(task_count(claims), "customer_id"))
     recent = Window.partitionBy("customer_id").orderBy(F.datediff("claim_date", F.lit("1970-01-01"))).rangeBetween(1 - days, 0)
     counted = daily.select("customer_id", "claim_date", F.sum("n").over(recent).alias("recent_claims"),
                            F.sum("amount").over(recent).cast("decimal(38,2)").alias("recent_amount")).where(F.col("recent_claims") >= least)
-    return claims.join(counted, ["customer_id", "claim_date"]).select(
+    return claims.join(counted.hint("shuffle_hash"), ["customer_id", "claim_date"]).select(
         "customer_id", "claim_id", "claim_date", "recent_claims", "recent_amount")
 
 
@@ -112,7 +113,9 @@ def raise_burst_alerts(stream: DataFrame, policies: DataFrame, base: str, checkp
     def write(batch: DataFrame, number: int) -> None:
         period = F.floor(F.datediff("claim_date", F.lit("1970-01-01")) / PERIOD_DAYS).cast("int")
         arrived = checkpointed(customer_claims(batch, policies).withColumn("period", period))
-        (arrived.repartition("period", F.pmod(F.xxhash64("claim_id"), F.lit(8)))  # the busiest periods may fill several files
+        tasks = task_count(arrived)
+        files = 8 + tasks // 50  # of each period at most, so that the busiest ones don't fill a task
+        (arrived.repartition(tasks, "period", F.pmod(F.xxhash64("claim_id"), F.lit(files)))
          .write.mode("overwrite").partitionBy("period").parquet(f"{base}/claims/batch={number}"))
         # at most one row per month of the calendar
         touched = sorted({p + k for (p,) in arrived.select("period").distinct().collect() for k in (0, 1)})
@@ -120,7 +123,8 @@ def raise_burst_alerts(stream: DataFrame, policies: DataFrame, base: str, checkp
         if touched:
             stored = spark.read.parquet(f"{base}/claims").where(F.col("batch") <= number)
             near = (stored.where(F.col("period").isin(sorted({p - k for p in touched for k in (0, 1)})))
-                    .join(arrived.select("customer_id").distinct(), "customer_id", "left_semi").dropDuplicates(["claim_id"]))
+                    .join(arrived.select("customer_id").distinct().hint("shuffle_hash"), "customer_id", "left_semi"))
+            near = near.repartition(task_count(stored), "claim_id").dropDuplicates(["claim_id"])
         changed = burst_alerts(checkpointed(near)).where(
             F.floor(F.datediff("claim_date", F.lit("1970-01-01")) / PERIOD_DAYS).isin(touched))
         changed.write.mode("overwrite").parquet(f"{base}/alerts/batch={number}")
@@ -131,5 +135,5 @@ def raise_burst_alerts(stream: DataFrame, policies: DataFrame, base: str, checkp
 def current_alerts(batches: DataFrame) -> DataFrame:
     """The newest state of each alert."""
     columns = [c for c in batches.columns if c not in ("claim_id", "batch")]
-    return (batches.groupBy("claim_id").agg(F.max_by(F.struct(*columns), "batch").alias("newest"))
+    return (batches.repartition(task_count(batches), "claim_id").groupBy("claim_id").agg(F.max_by(F.struct(*columns), "batch").alias("newest"))
             .select("newest.customer_id", "claim_id", *[f"newest.{c}" for c in columns if c != "customer_id"]))

@@ -50,3 +50,12 @@ def test_anomaly_reasons_are_grouped_by_claim_without_sorting(spark, monkeypatch
     found = {r.reason: (r.claims, r.checked, r.frauds) for r in reviews.anomaly_reason_backtest(scored, checks).collect()}
     assert found == {"Normal": (1, 1, 0), reviews.REASONS[1]: (2, 1, 1), **{r: (1, 1, 1) for r in (reviews.REASONS[0], *reviews.REASONS[2:4])}}
     assert "SortAggregate" not in grouped[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_alerts_are_dealt_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    alerts = spark.createDataFrame([(7, c, dt.date(2024, 1, 1), 3 + b, Decimal(9), b) for c in (1, 2, 3) for b in (0, 1)],
+                                   "customer_id long, claim_id long, claim_date date, recent_claims long, recent_amount decimal(38,2), batch int")
+    current = incremental.current_alerts(alerts)
+    assert {(r.claim_id, r.recent_claims) for r in current.collect()} == {(1, 4), (2, 4), (3, 4)}
+    assert "RepartitionByExpression [claim_id" in current._jdf.queryExecution().optimizedPlan().toString()
