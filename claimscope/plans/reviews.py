@@ -103,7 +103,10 @@ def high_risk_customer_review(top: DataFrame, policies: DataFrame, scored: DataF
         F.max("risk_score").alias("claim_risk_score"), F.max("anomaly_reasons").alias("anomaly_reasons"))
     checks = fraud.join(theirs, "claim_id", "left_semi").groupBy("claim_id").agg(
         F.count("*").alias("checks"), F.count_if("is_fraudulent").alias("frauds"))
-    return (top.join(held.drop("risk_rank"), "customer_id", "left").join(history, "policy_id", "left")
+    # an inner join and the policies it drops: a left join would sort a fleet policy's claims in one task
+    insured = top.join(held.drop("risk_rank"), "customer_id", "left")
+    unclaimed = insured.join(history.select("policy_id").distinct(), "policy_id", "left_anti")
+    return (history.join(insured, "policy_id").unionByName(unclaimed, allowMissingColumns=True)
             .join(scores, "claim_id", "left").join(checks, "claim_id", "left")
             .select("risk_rank", "customer_id", "policy_id", "policy_type", "policy_status", "claim_id", "claim_date",
                     "claim_amount", "claim_status", "claim_risk_score", "anomaly_reasons",

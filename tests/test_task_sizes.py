@@ -59,3 +59,18 @@ def test_alerts_are_dealt_over_tasks_by_their_number(spark, monkeypatch):
     current = incremental.current_alerts(alerts)
     assert {(r.claim_id, r.recent_claims) for r in current.collect()} == {(1, 4), (2, 4), (3, 4)}
     assert "RepartitionByExpression [claim_id" in current._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_reviewed_claims_meet_their_policy_in_a_join_that_can_be_split(spark):
+    top = spark.createDataFrame([(7, 1), (8, 2)], "customer_id long, risk_rank int")
+    policies = spark.createDataFrame([(10, 7, "AUTO", "ACTIVE"), (11, 7, None, "EXPIRED"), (12, 9, "AUTO", "ACTIVE")],
+                                     "policy_id long, customer_id long, policy_type string, status string")
+    claims = spark.createDataFrame([(1, 10, "2024-01-01", Decimal(5), "PENDING")] * 2 + [(2, 10, None, None, "DENIED"), (3, 12, None, None, "DENIED")],
+                                   "claim_id long, policy_id long, claim_date string, claim_amount decimal(18,2), status string")
+    scored = claims.selectExpr("claim_id", "5D AS risk_score", "'Normal' AS anomaly_reasons")
+    checks = spark.createDataFrame([(1, True), (1, False)], "claim_id long, is_fraudulent boolean")
+    review = reviews.high_risk_customer_review(top, policies, scored, claims, checks)
+    assert {(r.risk_rank, r.customer_id, r.policy_id, r.claim_id, r.checks, r.frauds) for r in review.collect()} == {
+        (1, 7, 10, 1, 2, 1), (1, 7, 10, 2, 0, 0), (1, 7, 11, None, 0, 0), (2, 8, None, None, 0, 0)}
+    joins = review._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner, (policy_id" in joins and "Join LeftOuter, (policy_id" not in joins
