@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import iso_date, nan_to_null
 from claimscope.operators.components import connected_components
+from claimscope.operators.forests import fit_forests
 from claimscope.session import checkpointed, task_count
 
 FOLDS = 3
@@ -22,38 +19,41 @@ def verdicts(fraud: DataFrame) -> DataFrame:
     return fraud.where("is_fraudulent IS NOT NULL").groupBy("claim_id").agg(F.max("is_fraudulent").alias("is_fraud"))
 
 
-def claim_features(claims: DataFrame, policies: DataFrame, customers: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One row per claim id with numeric features of the claim, its policy and its customer.
+def claim_features(claims: DataFrame, policies: DataFrame, customers: DataFrame, fraud: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per claim id with its verdict and numeric features of the claim, its policy and its customer.
 
     An amount is also set against those of its claim type, since what is normal
     differs by type.  Missing and absurd values become a number of their own.
     """
-    one = claims.dropDuplicates(["claim_id"]).select(
-        "claim_id", "policy_id", "claim_type", F.col("status").alias("claim_status"), iso_date("claim_date").alias("claim_date"),
+    def code(text: str) -> Column:
+        return F.pmod(F.xxhash64(F.upper(F.trim(text))), F.lit(32))
+
+    # numbers and dates, unlike texts, are grouped without sorting
+    one = (claims.select(
+        "claim_id", "policy_id", F.xxhash64("claim_type").alias("type"), code("claim_type").alias("claim_type"),
+        code("status").alias("claim_status"), iso_date("claim_date").alias("claim_date"),
         F.when(F.col("claim_amount") > 0, F.log(F.col("claim_amount").cast("double"))).alias("amount"))
-    # a few rows, one per claim type
-    usual = one.groupBy("claim_type").agg(F.avg("amount").alias("mean"), F.stddev_pop("amount").alias("spread"))
-    usual = usual.withColumnRenamed("claim_type", "_type")
+        .repartition(task_count(claims), "claim_id").dropDuplicates(["claim_id"]))
     # counted per policy before it meets the claims
     often = claims.groupBy("policy_id").agg(F.count_distinct("claim_id").alias("policy_claims"))
     held = policies.join(often, "policy_id", "left").join(customers.select("customer_id", "age"), "customer_id", "left").select(
-        "policy_id", "policy_type", "annual_premium", "coverage_amount", iso_date("start_date").alias("start_date"), "policy_claims", "age")
-    joined = one.join(held, "policy_id", "left").join(usual, F.col("claim_type").eqNullSafe(F.col("_type")), "left")
-
-    def code(text: str) -> Column:
-        return F.pmod(F.xxhash64(F.upper(F.trim(text))), F.lit(32))
-
+        "policy_id", code("policy_type").alias("policy_type"), F.col("annual_premium").cast("double").alias("premium"),
+        F.when(F.col("coverage_amount") > 0, F.log(F.col("coverage_amount").cast("double"))).alias("coverage"),
+        iso_date("start_date").alias("start_date"), "policy_claims", F.when(F.col("age").between(18, 110), F.col("age")).alias("age"))
+    # hash joins hold only verdicts and policies in memory, never a fleet policy's claims
+    joined = checkpointed(one.join(verdicts(fraud).hint("shuffle_hash"), "claim_id", "left").join(held.hint("shuffle_hash"), "policy_id", "left").select(
+        "claim_id", "is_fraud", "type", "claim_type", "claim_status", "policy_type", "amount", "coverage", "premium",
+        F.datediff("claim_date", "start_date").alias("days_insured"), "policy_claims", "age"))
+    # a few rows, one per claim type
+    usual = joined.groupBy("type").agg(F.avg("amount").alias("mean"), F.stddev_pop("amount").alias("spread"))
     features = {
         "amount": F.col("amount"),
         "amount_for_type": F.try_divide(F.col("amount") - F.col("mean"), F.col("spread")),
-        "amount_to_coverage": F.col("amount") - F.when(F.col("coverage_amount") > 0, F.log(F.col("coverage_amount").cast("double"))),
-        "premium": F.col("annual_premium"),
-        "days_insured": F.datediff("claim_date", "start_date"),
-        "policy_claims": F.col("policy_claims"),
-        "age": F.when(F.col("age").between(18, 110), F.col("age")),
-        "claim_type": code("claim_type"), "claim_status": code("claim_status"), "policy_type": code("policy_type"),
+        "amount_to_coverage": F.col("amount") - F.col("coverage"),
+        **{n: F.col(n) for n in ("premium", "days_insured", "policy_claims", "age", "claim_type", "claim_status", "policy_type")},
     }
-    return joined.select("claim_id", *[F.coalesce(nan_to_null(c), F.lit(UNKNOWN)).alias(f"f_{n}") for n, c in features.items()]), [
+    return joined.join(F.broadcast(usual), "type").select(
+        "claim_id", "is_fraud", *[F.coalesce(nan_to_null(c.cast("double")), F.lit(UNKNOWN)).alias(f"f_{n}") for n, c in features.items()]), [
         f"f_{n}" for n in features]
 
 
@@ -65,24 +65,10 @@ def claim_fraud_scores(claims: DataFrame, policies: DataFrame, customers: DataFr
     no claim is scored by a model that saw it.  Where those hold one class or
     none, the score is their share of frauds, 0 without any.
     """
-    features, names = claim_features(claims, policies, customers)
-    rows = checkpointed(features.join(verdicts(fraud), "claim_id", "left")
-                        .withColumns({"fold": F.pmod(F.xxhash64("claim_id"), F.lit(FOLDS)), "label": F.col("is_fraud").cast("double")}))
-    counts = {(r.fold, r.label): r["count"] for r in rows.where("label IS NOT NULL").groupBy("fold", "label").count().collect()}
-    scored = None
-    for fold in range(FOLDS):
-        here = rows.where(F.col("fold") == fold)
-        frauds, others = (sum(n for (f, label), n in counts.items() if f != fold and label == kind) for kind in (1.0, 0.0))
-        if frauds and others:
-            forest = RandomForestClassifier(numTrees=60, maxDepth=7, minInstancesPerNode=20, subsamplingRate=0.7, maxBins=64, seed=42)
-            model = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), forest]).fit(
-                rows.where((F.col("fold") != fold) & F.col("label").isNotNull()))
-            here = model.transform(here).withColumn("fraud_probability", vector_to_array("probability")[1])
-        else:
-            here = here.withColumn("fraud_probability", F.lit(float(frauds > 0)))
-        here = here.select("claim_id", "fraud_probability", "is_fraud")
-        scored = here if scored is None else scored.unionByName(here)
-    return scored
+    features, names = claim_features(claims, policies, customers, fraud)
+    rows = features.withColumns({"fold": F.pmod(F.xxhash64("claim_id"), F.lit(FOLDS)).cast("int"), "label": F.col("is_fraud").cast("int")})
+    forests = fit_forests(rows, names, key="claim_id", fold="fold", label="label", folds=FOLDS)
+    return rows.select("claim_id", forests.score("fold", names).alias("fraud_probability"), "is_fraud")
 
 
 def customer_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
