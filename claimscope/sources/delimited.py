CSV book import: send file headers to the records instead of sorting records by file

Symptom: csv_book_import spilled to disk, since all records of a file were gathered and sorted in one task to meet the file's header.
Evidence: Over 4 million claims (local, 6 cores, 1 GB heap) the join with the headers shuffled 273.5 MB and spilled 132.6 MB; with 3 GB of heap a task held up to 235 MB. Over 0.01 GB on three executors it shuffled 26 MB.
Fix: Broadcast the headers, one line per file, so that records stay where they were read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2010 -> 1729 s, shuffle 2.75 -> 0.00 GB, spill 1.40 -> 0.00 GB, read 5.64 -> 5.64 GB, longest task 41 -> 19 s, peak JVM execution memory of a task 872 -> 34 MB; at 6 GB of input CPU 10316 -> 8512 s, shuffle 16.48 -> 0.00 GB, spill 1.48 -> 0.00 GB, read 34.83 -> 34.83 GB, longest task 55 -> 21 s, peak JVM execution memory of a task 1107 -> 34 MB; with hot keys, at 1 GB of input CPU 1931 -> 1713 s, shuffle 2.75 -> 0.00 GB, spill 1.40 -> 0.00 GB, read 5.64 -> 5.64 GB, longest task 41 -> 17 s, peak JVM execution memory of a task 872 -> 34 MB.

@@ -74,8 +74,9 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
                 .withColumn("start", F.sum(F.when(F.col("kind") == BEGIN, 1).otherwise(0)).over(in_file))
                 .groupBy("file", "start").agg(F.sort_array(F.collect_list(F.struct("block", "record"))).alias("parts"))
                 .select("file", F.array_join("parts.record", "\n").alias("record")))
+    # one line per file; sent to the records, which would else be gathered and sorted by file, in one task for each
     headers = parts.where(F.col("kind") == HEADER).select("file", F.col("record").alias("header"))
-    return parts.where(F.col("kind") == WHOLE).select("file", "record").unionByName(crossing).join(headers, "file")
+    return parts.where(F.col("kind") == WHOLE).select("file", "record").unionByName(crossing).join(F.broadcast(headers), "file")
 
 
 def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ",",

@@ -47,6 +47,19 @@ def test_only_bare_tokens_are_missing(spark, tmp_path):
         i: (None if t in MISSING_TEXTS else t, t) for i, t in enumerate(tokens)}
 
 
+def test_records_find_their_header_without_being_gathered_by_file(spark, tmp_path):
+    for name, text in {"empty": "", "bare": "a,b\n", "first": "a,b\n1,x\n1,x\n,\n", "second": "b,a\ny,2\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        found = read_delimited(spark, str(tmp_path), ["a", "b"])
+        assert sorted(tuple(r) for r in found.fillna("-").collect()) == [("-", "-"), ("1", "x"), ("1", "x"), ("2", "y")]
+        assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
 def test_columns_are_found_by_name_and_absent_ones_fail(spark, tmp_path):
     claims = Book(spark, book_dir("sf0.001")).claims
     path = str(tmp_path / "claims.tsv")
