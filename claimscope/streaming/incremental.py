Claim burst alerts: look up only the claims of earlier batches

Symptom: claim_burst_alerts shuffled several times what it read: each batch wrote its claims, read them back, matched them to their own customers and removed copies again.
Evidence: Over 4 million claims in one batch, 675 MB were shuffled; about 205 MB of that went into reading the batch's own claims back.
Fix: Use the arrived claims as they are, and look up only what earlier batches stored. Claims are stored without their policy, which no alert needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1189 -> 1017 s, shuffle 7.11 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 1.47 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6165 -> 4900 s, shuffle 53.19 -> 36.02 GB, spill 0.00 -> 0.00 GB, read 20.33 -> 13.53 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 2351 -> 1879 MB; with hot keys, at 1 GB of input CPU 1267 -> 882 s, shuffle 7.12 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 1.47 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -104,15 +104,15 @@ def burst_alerts(claims: DataFrame, days: int = PERIOD_DAYS, least: int = 3) ->
 def raise_burst_alerts(stream: DataFrame, policies: DataFrame, base: str, checkpoint: str) -> None:
     """Store arriving claims by the period of their date and raise the alerts that they change.
 
-    A claim changes alerts of its own and the next period only.  Of the stored
-    claims, a batch reads those periods and the one before, and of these the
-    customers that have new claims.
+    A claim changes alerts of its own and the next period only.  Of the claims
+    stored by earlier batches, a batch reads those periods and the one before, and
+    of these the customers that have new claims.
     """
     spark = stream.sparkSession
 
     def write(batch: DataFrame, number: int) -> None:
         period = F.floor(F.datediff("claim_date", F.lit("1970-01-01")) / PERIOD_DAYS).cast("int")
-        arrived = checkpointed(customer_claims(batch, policies).withColumn("period", period))
+        arrived = checkpointed(customer_claims(batch, policies).select("claim_id", "customer_id", "claim_date", "claim_amount", period.alias("period")))
         tasks = task_count(arrived)
         files = 8 + tasks // 50  # of each period at most, so that the busiest ones don't fill a task
         (arrived.repartition(tasks, "period", F.pmod(F.xxhash64("claim_id"), F.lit(files)))
@@ -120,12 +120,13 @@ def raise_burst_alerts(stream: DataFrame, policies: DataFrame, base: str, checkp
         # at most one row per month of the calendar
         touched = sorted({p + k for (p,) in arrived.select("period").distinct().collect() for k in (0, 1)})
         near = arrived
-        if touched:
-            stored = spark.read.parquet(f"{base}/claims").where(F.col("batch") <= number)
-            near = (stored.where(F.col("period").isin(sorted({p - k for p in touched for k in (0, 1)})))
-                    .join(arrived.select("customer_id").distinct().hint("shuffle_hash"), "customer_id", "left_semi"))
-            near = near.repartition(task_count(stored), "claim_id").dropDuplicates(["claim_id"])
-        changed = burst_alerts(checkpointed(near)).where(
+        if touched and number:  # nothing is stored before the first batch, whose claims are distinct already
+            stored = spark.read.parquet(f"{base}/claims")
+            earlier = (stored.where((F.col("batch") < number) & F.col("period").isin(sorted({p - k for p in touched for k in (0, 1)})))
+                       .join(arrived.select("customer_id").distinct().hint("shuffle_hash"), "customer_id", "left_semi"))
+            near = arrived.unionByName(earlier.select(*arrived.columns))
+            near = checkpointed(near.repartition(task_count(stored), "claim_id").dropDuplicates(["claim_id"]))
+        changed = burst_alerts(near).where(
             F.floor(F.datediff("claim_date", F.lit("1970-01-01")) / PERIOD_DAYS).isin(touched))
         changed.write.mode("overwrite").parquet(f"{base}/alerts/batch={number}")
 

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimscope import jobs
+from claimscope.session import checkpointed
 from claimscope.sources import sinks
-from claimscope.sources.schemas import CLAIMS
+from claimscope.sources.schemas import CLAIMS, POLICIES
 from claimscope.sources.tables import MISSING_TEXTS, Book, read_table, typed_claims
+from claimscope.streaming import incremental
 from claimscope.streaming import jobs as stream_jobs
 from book_testing import assert_same_rows, book_dir
 
@@ -81,6 +83,24 @@ def test_burst_alerts_follow_late_claims(spark, growing_book):
         deliver()
 
 
+def test_first_claims_are_not_looked_up_and_later_copies_count_once(spark, tmp_path, monkeypatch):
+    folder, looked_up = str(tmp_path), []
+    monkeypatch.setattr(incremental, "checkpointed", lambda frame: looked_up.append(
+        "LeftSemi" in frame._jdf.queryExecution().optimizedPlan().toString()) or checkpointed(frame))
+    policies = [(policy, customer, *[None] * 6) for policy, customer in ((1, 7), (2, 7), (3, None))]
+    spark.createDataFrame(policies, POLICIES).write.parquet(f"{folder}/policies.parquet")
+
+    def alerts(*claims):
+        rows = [(claim, policy, None, day, Decimal(5) if claim != 2 else None, None, "PENDING") for claim, policy, day in claims]
+        spark.createDataFrame(rows, CLAIMS).coalesce(1).write.mode("append").parquet(f"{folder}/claims.parquet")
+        return {(r.claim_id, r.recent_claims, r.recent_amount) for r in stream_jobs.claim_burst_alerts(spark, folder).collect()}
+
+    first = [(1, 1, "2024-01-01"), (1, 1, "2024-01-01"), (2, 2, "2024-01-20"), (8, 3, "2024-01-20"), (9, None, "2024-01-20"), (10, 1, None)]
+    assert alerts(*first) == set() and not any(looked_up)
+    assert alerts(first[0], (3, 1, "2024-01-30"), (4, 1, "2024-02-19")) == {(3, 3, Decimal(10))} and any(looked_up)
+    assert alerts((5, 2, "2024-01-30")) == {(3, 4, Decimal(15)), (5, 4, Decimal(15)), (4, 3, Decimal(15))}
+
+
 def test_size_trend_has_quartiles_of_the_last_twelve_months(spark, growing_book):
     folder, deliver = growing_book
     for _ in range(2):
