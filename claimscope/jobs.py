High-risk customer review: score and look up only the reviewed customers' claims

Symptom: high_risk_customer_review shuffled several times what it read, although it lists three customers.
Evidence: Over 4 million claims on three executors 620 MB were shuffled: all claims were sent to meet a handful of policies, and all were scored, with texts that no score reads.
Fix: Save the few policies so that Spark knows their size and sends them to the claims while they are small; keep only the columns that scores need; score only these customers' claims, still against the whole book.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1355 -> 1029 s, shuffle 6.33 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.85 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 973 -> 496 MB; at 6 GB of input CPU 6451 -> 4804 s, shuffle 38.91 -> 20.72 GB, spill 0.47 -> 0.00 GB, read 12.36 -> 11.13 GB, longest task 55 -> 11 s, peak JVM execution memory of a task 3657 -> 864 MB; with hot keys, at 1 GB of input CPU 1364 -> 1037 s, shuffle 6.33 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.85 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 973 -> 496 MB.

@@ -433,7 +433,9 @@ def high_risk_customer_review(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _book(spark, data_dir)
     ids = [r.customer_id for r in top_risk_customers(spark, data_dir).collect()]
     top = spark.createDataFrame([(c, i + 1) for i, c in enumerate(ids)], "customer_id long, risk_rank int")
-    return reviews.high_risk_customer_review(top, b.policies, _scored(spark, data_dir), b.claims, b.fraud_detection)
+    # scores compare a claim with the whole book, but only the claims of these customers are scored
+    scored = _scored(spark, data_dir).where(F.col("customer_id").isin(ids))
+    return reviews.high_risk_customer_review(top, b.policies, scored, b.claims, b.fraud_detection)
 
 
 def customer_segment_moves(spark: SparkSession, data_dir: str, earlier: _dt.date = _dt.date(2023, 12, 31),

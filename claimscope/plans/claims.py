@@ -35,6 +35,8 @@ REASON_TIMING = "Early claim after policy start"
 REASON_OUTLIER = "Statistical outlier in claim amount"
 NORMAL = "Normal"
 
+# what the scores are computed from
+SCORED_COLUMNS = ("claim_id", "policy_id", "customer_id", "policy_type", "claim_date", "start_date", "claim_amount", "coverage_amount")
 REPORT_COLUMNS = ("claim_id", "risk_score", "is_outlier", "anomaly_reasons")
 
 
@@ -191,8 +193,8 @@ def risk_column(scored: DataFrame, per_reason: int = 5) -> DataFrame:
 
 
 def joined_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """Claims with their policy, joined once and checkpointed for all that is computed from them."""
-    return checkpointed(claims_with_policy(claims, policies))
+    """Claims with what scores need of their policy, joined once and checkpointed for all that is computed from them."""
+    return checkpointed(claims_with_policy(claims, policies).select(*SCORED_COLUMNS))
 
 
 def saved_fences(joined: DataFrame, exact: bool = True) -> DataFrame:

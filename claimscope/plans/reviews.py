@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimscope.functions.columns import blank_to, iso_date
 from claimscope.plans import claims as claim_plans
 from claimscope.plans.fraud import DEFAULT_METHOD
-from claimscope.session import checkpointed, task_count
+from claimscope.session import checkpointed, saved, task_count
 
 REASONS = (claim_plans.REASON_HISTORY, claim_plans.REASON_COVERAGE, claim_plans.REASON_TIMING,
            claim_plans.REASON_OUTLIER, claim_plans.NORMAL)
@@ -95,16 +95,17 @@ def high_risk_customer_review(top: DataFrame, policies: DataFrame, scored: DataF
     # the few customers' policies first, then the claims of these policies, then the checks of these claims
     held = checkpointed(policies.join(F.broadcast(top), "customer_id").select(
         "risk_rank", "customer_id", "policy_id", "policy_type", F.col("status").alias("policy_status")))
+    # saved, so that Spark knows its size: while it is small, claims needn't be shuffled to meet it
+    insured = saved(top.join(held.drop("risk_rank"), "customer_id", "left"))
     history = checkpointed(claims.select("claim_id", "policy_id", iso_date("claim_date").alias("claim_date"), "claim_amount",
                                          F.col("status").alias("claim_status"))
-                           .join(held.select("policy_id"), "policy_id", "left_semi").dropDuplicates(["claim_id", "policy_id"]))
+                           .join(insured.select("policy_id"), "policy_id", "left_semi").dropDuplicates(["claim_id", "policy_id"]))
     theirs = history.select("claim_id").distinct()
     scores = scored.join(theirs, "claim_id", "left_semi").groupBy("claim_id").agg(
         F.max("risk_score").alias("claim_risk_score"), F.max("anomaly_reasons").alias("anomaly_reasons"))
     checks = fraud.join(theirs, "claim_id", "left_semi").groupBy("claim_id").agg(
         F.count("*").alias("checks"), F.count_if("is_fraudulent").alias("frauds"))
     # an inner join and the policies it drops: a left join would sort a fleet policy's claims in one task
-    insured = top.join(held.drop("risk_rank"), "customer_id", "left")
     unclaimed = insured.join(history.select("policy_id").distinct(), "policy_id", "left_anti")
     return (history.join(insured, "policy_id").unionByName(unclaimed, allowMissingColumns=True)
             .join(scores, "claim_id", "left").join(checks, "claim_id", "left")

@@ -74,3 +74,22 @@ def test_reviewed_claims_meet_their_policy_in_a_join_that_can_be_split(spark):
         (1, 7, 10, 1, 2, 1), (1, 7, 10, 2, 0, 0), (1, 7, 11, None, 0, 0), (2, 8, None, None, 0, 0)}
     joins = review._jdf.queryExecution().optimizedPlan().toString()
     assert "Join Inner, (policy_id" in joins and "Join LeftOuter, (policy_id" not in joins
+
+
+def test_claims_meet_the_few_reviewed_policies_without_a_shuffle(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(reviews, "checkpointed", lambda frame: kept.append(physical(frame)) or session.checkpointed(frame))
+    book = {name: spark.createDataFrame([], schema) for name, schema in BOOK_SCHEMAS.items()}
+    claims = spark.createDataFrame([(1, None, None, None, None, None, "DENIED")], book["claims"].schema)
+    top = spark.createDataFrame([(7, 1)], "customer_id long, risk_rank int")
+    scored = claims.selectExpr("claim_id", "5D AS risk_score", "'Normal' AS anomaly_reasons")
+    review = reviews.high_risk_customer_review(top, book["policies"], scored, claims, book["fraud_detection"])
+    assert [(r.customer_id, r.policy_id, r.claim_id, r.checks) for r in review.collect()] == [(7, None, None, 0)]
+    assert "BroadcastHashJoin [policy_id" in kept[-1]
+
+
+def test_scored_claims_carry_no_texts_that_no_score_reads(spark):
+    empty = {name: spark.createDataFrame([], schema) for name, schema in BOOK_SCHEMAS.items()}
+    columns = claim_plans.score_claims(empty["claims"], empty["policies"]).columns
+    assert {"claim_id", "customer_id", "risk_score", "anomaly_reasons"} <= set(columns)
+    assert not {"policy_number", "claim_status", "policy_status"} & set(columns)
